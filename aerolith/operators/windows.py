@@ -60,3 +60,20 @@ def first_n_per_group(df: DataFrame, keys: Sequence[str], n: int, order_by: Sequ
     col = rank_name or "_first_n_rn"
     out = df.withColumn(col, rn).where(F.col(col) <= n)
     return out if rank_name else out.drop(col)
+
+
+def with_ordered_index(df: DataFrame, name: str, first_key: str, rest_keys: Sequence[str] = ()) -> DataFrame:
+    """Number rows 1..n in (first_key, rest_keys...) order without a single-partition window.
+
+    Rows are numbered inside each ``first_key`` group and shifted by the sizes of the smaller
+    groups; the group-size table has one row per distinct ``first_key``.
+    """
+    sizes = df.groupBy(F.col(first_key).alias("_oi_key")).agg(F.count(F.lit(1)).alias("_oi_n"))
+    offsets = sizes.select("_oi_key", F.coalesce(F.sum("_oi_n").over(
+        Window.orderBy(F.col("_oi_key").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_oi_off"))
+    rn = F.row_number().over(Window.partitionBy(first_key).orderBy(*rest_keys))
+    numbered = df.withColumn("_oi_rn", rn)
+    joined = numbered.join(offsets,
+                           on=numbered[first_key].eqNullSafe(offsets["_oi_key"]))
+    return joined.select(*df.columns, (F.col("_oi_off") + F.col("_oi_rn")).cast("bigint").alias(name))
