@@ -51,3 +51,22 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for pandas UDFs and ``applyInPandas``).
+
+    Zips the installed package once per Spark context and registers it with ``addPyFile``,
+    as ``--py-files`` would; Spark serves the file to every executor.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_aerolith_shipped", False):
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="aerolith-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "aerolith"), "zip", os.path.dirname(pkg_dir),
+                                  os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    sc._aerolith_shipped = True
