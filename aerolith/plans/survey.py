@@ -142,3 +142,75 @@ def csv_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     path = scratch_path(spark, "survey_csv")
     write_csv(df, path)
     return read_csv(spark, path, df.schema).select(*df.columns)
+
+
+# ---- reference SQL (DuckDB dialect) ------------------------------------------------------------
+
+STUDY_HOURS_BY_SLEEP_SQL = """
+SELECT sleep_duration, avg(study_hours) AS mean_study_hours, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(study_hours) AS BIGINT) AS n_used
+FROM survey_responses GROUP BY 1
+"""
+
+SURVEY_ANSWER_COUNTS_SQL = """
+WITH long AS (
+  SELECT 'gender' AS "column", gender AS answer FROM survey_responses
+  UNION ALL SELECT 'sleep_duration', sleep_duration FROM survey_responses
+  UNION ALL SELECT 'dietary_habits', dietary_habits FROM survey_responses
+  UNION ALL SELECT 'have_you_ever_had_suicidal_thoughts', have_you_ever_had_suicidal_thoughts FROM survey_responses
+  UNION ALL SELECT 'family_history_of_mental_illness', family_history_of_mental_illness FROM survey_responses
+  UNION ALL SELECT 'depression', depression FROM survey_responses)
+SELECT "column", answer, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(DISTINCT answer) OVER (PARTITION BY "column") AS BIGINT) AS n_distinct
+FROM long GROUP BY 1, 2
+"""
+
+FLAG_YES_ANSWERS_SQL = """
+SELECT have_you_ever_had_suicidal_thoughts AS suicidal,
+       CAST(have_you_ever_had_suicidal_thoughts = 'Yes' AS INTEGER) AS suicidal_flag,
+       family_history_of_mental_illness AS family, CAST(family_history_of_mental_illness = 'Yes' AS INTEGER) AS family_flag,
+       depression, CAST(depression = 'Yes' AS INTEGER) AS depression_flag
+FROM survey_responses
+"""
+
+EXPAND_SLEEP_COUNTS_SQL = """
+SELECT sleep_duration, dietary_habits, CAST(c AS BIGINT) AS copy
+FROM (SELECT sleep_duration, dietary_habits, count(*) AS n FROM survey_responses GROUP BY 1, 2),
+     LATERAL (SELECT unnest(range(1, n + 1)) AS c)
+"""
+
+MISSING_ROWS_BY_COLUMN_SET_SQL = """
+SELECT CAST(k AS INTEGER) AS k, CAST(count(*) AS BIGINT) AS "rows" FROM (
+  SELECT (gender IS NULL)::INT + (age IS NULL OR isnan(age))::INT + (academic_pressure IS NULL OR isnan(academic_pressure))::INT
+       + (study_satisfaction IS NULL OR isnan(study_satisfaction))::INT + (sleep_duration IS NULL)::INT
+       + (dietary_habits IS NULL)::INT + (have_you_ever_had_suicidal_thoughts IS NULL)::INT
+       + (study_hours IS NULL OR isnan(study_hours))::INT + (financial_stress IS NULL OR isnan(financial_stress))::INT
+       + (family_history_of_mental_illness IS NULL)::INT + (depression IS NULL)::INT AS k
+  FROM survey_responses) GROUP BY 1
+"""
+
+TYPED_SURVEY_SQL = """
+SELECT gender, TRY_CAST(trunc(age) AS INTEGER) AS age, TRY_CAST(trunc(academic_pressure) AS INTEGER) AS academic_pressure,
+       TRY_CAST(trunc(study_hours) AS INTEGER) AS study_hours, TRY_CAST(trunc(financial_stress) AS INTEGER) AS financial_stress,
+       CASE depression WHEN 'Yes' THEN true WHEN 'No' THEN false END AS depression
+FROM survey_responses
+"""
+
+STUDENTS_ABOVE_MEAN_AGE_SQL = """
+SELECT gender, age, CASE WHEN age >= 30 THEN '30+' ELSE CAST(CAST(trunc(age) AS BIGINT) AS VARCHAR) END AS age_label,
+       depression
+FROM survey_responses WHERE age > (SELECT avg(age) FROM survey_responses)
+"""
+
+SURVEY_COLUMN_STATS_SQL = """
+WITH long AS (
+  SELECT 'age' AS "column", age AS v FROM survey_responses
+  UNION ALL SELECT 'academic_pressure', academic_pressure FROM survey_responses
+  UNION ALL SELECT 'study_satisfaction', study_satisfaction FROM survey_responses
+  UNION ALL SELECT 'study_hours', study_hours FROM survey_responses
+  UNION ALL SELECT 'financial_stress', financial_stress FROM survey_responses)
+SELECT "column", CAST(count(v) AS BIGINT) AS n, CAST(count(*) - count(v) AS BIGINT) AS n_null, sum(v) AS sum,
+       avg(v) AS mean, var_samp(v) AS var, stddev_samp(v) AS sd, quantile_cont(v, 0.5) AS median, min(v) AS min,
+       max(v) AS max
+FROM long GROUP BY 1
+"""

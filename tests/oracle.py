@@ -21,6 +21,12 @@ def duck_rows(tables: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
+    if isinstance(v, dict):
+        return tuple((k, _norm(x)) for k, x in v.items())
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -36,7 +42,8 @@ def _norm(v):
 
 def normalized(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) if not isinstance(x, tuple)
+                                           else (False, "tuple", repr(x)) for x in r))
 
 
 def assert_same(spark_df, tables: str, sql: str) -> None:
