@@ -14,6 +14,7 @@ from tests.oracle import assert_same
 CASES = [
     (rd.valid_pm25_readings, rd.VALID_PM25_READINGS_SQL),
     (rd.cleaning_stage_counts, rd.CLEANING_STAGE_COUNTS_SQL),
+    (rd.missing_audit, rd.MISSING_AUDIT_SQL),
     (aq.country_pm25_ranking, aq.COUNTRY_PM25_RANKING_SQL),
     (aq.yearly_pm25_trend, aq.YEARLY_PM25_TREND_SQL),
     (aq.monthly_pm25_by_location, aq.MONTHLY_PM25_BY_LOCATION_SQL),
