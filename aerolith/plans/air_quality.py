@@ -14,13 +14,13 @@ from aerolith.functions.numeric import threshold_status
 from aerolith.functions.text import format_number_label, format_percent, format_thousands
 from aerolith.operators.relational import head, keep_top_groups, top_k_by_count
 from aerolith.operators.windows import rank_average, share_within
-from aerolith.plans.readings import CLEAN_READINGS_CTE, clean_readings, raw_readings, valid_pm25
+from aerolith.plans.readings import CLEAN_READINGS_CTE, clean_table, valid_pm25
 
 WHO_PM25_LIMIT = 15.0
 
 
 def _clean(spark: SparkSession, tables: str) -> DataFrame:
-    return clean_readings(raw_readings(spark, tables))
+    return clean_table(spark, tables)
 
 
 def _valid(spark: SparkSession, tables: str) -> DataFrame:

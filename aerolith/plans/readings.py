@@ -8,6 +8,8 @@ PM2.5 rows inside the plausible range that distributions, tests, trends and fore
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from aerolith.functions.text import normalize_label
 from aerolith.operators.aggregates import missing_audit as audit_columns
 from aerolith.operators.aggregates import stage_counts
 from aerolith.operators.windows import with_row_id
-from aerolith.session import materialize, read_table
+from aerolith.session import read_table, scratch_path
 
 # Columns a raw reading carries once the arrival time is set aside; copies are equal in all of them.
 READING_COLUMNS = ["sensor_id", "location_name", "country", "parameter_name", "parameter_units", "value",
@@ -70,10 +72,41 @@ def valid_pm25(clean: DataFrame, low: float = PLAUSIBLE_PM25[0], high: float = P
         "sensor_id", "location_name", "country", "value", "datetime_clean", "Year", "Month", "AQI_Category")
 
 
+# Written clean tables of this application, by (application id, raw table path, raw files' fingerprint).
+_CLEAN_TABLES: dict[tuple[str, str, str], str] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    """Sizes and modification times of the files under ``path`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(p, True)
+    parts = []
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join(sorted(parts))
+
+
+def clean_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The clean readings, written once per application and input version and read by every analysis.
+
+    Rows are sorted by pollutant within each file, so filters on ``Pollutant`` skip row groups
+    through Parquet statistics. A changed raw table (other files, sizes or times) is cleaned again.
+    """
+    raw_path = os.path.join(tables, "aq_readings.parquet")
+    key = (spark.sparkContext.applicationId, os.path.abspath(raw_path), _fingerprint(spark, raw_path))
+    if key not in _CLEAN_TABLES:
+        path = scratch_path(spark, "clean_readings")
+        clean_readings(raw_readings(spark, tables)).sortWithinPartitions("Pollutant").write.mode("error").parquet(path)
+        _CLEAN_TABLES[key] = path
+    return spark.read.parquet(_CLEAN_TABLES[key])
+
+
 def clean_with_row_ids(spark: SparkSession, tables: str) -> DataFrame:
-    """The clean readings written to the checkpoint folder, numbered 1..n with ``RowID`` first."""
-    written = materialize(clean_readings(raw_readings(spark, tables)), spark, "clean_air_readings")
-    return with_row_id(written, "RowID", order_by=READING_COLUMNS)
+    """The clean readings numbered 1..n with ``RowID`` first."""
+    return with_row_id(clean_table(spark, tables), "RowID", order_by=READING_COLUMNS)
 
 
 # ---- jobs over the named tables -------------------------------------------------------------
@@ -85,7 +118,7 @@ def clean_air_readings(spark: SparkSession, tables: str) -> DataFrame:
 
 def valid_pm25_readings(spark: SparkSession, tables: str) -> DataFrame:
     """In-range PM2.5 rows of the clean readings."""
-    return valid_pm25(clean_readings(raw_readings(spark, tables)))
+    return valid_pm25(clean_table(spark, tables))
 
 
 def cleaning_stage_counts(spark: SparkSession, tables: str) -> DataFrame:
