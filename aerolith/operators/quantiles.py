@@ -22,16 +22,33 @@ def long_values(df: DataFrame, cols: Sequence[str], name: str = "column", value:
     return long.withColumn(value, F.when(~F.isnan(value), F.col(value)))
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
+                    buckets: int = 64) -> DataFrame:
     """One row per group and probability: ``by..., prob, quantile, n`` over non-null values.
 
-    Groups without values are absent; callers left-join when they need them.
+    Distinct values are split into ``buckets`` value ranges per group (boundaries from an
+    approximate percentile of the distinct values, which only balances the work); bucket
+    sizes give each bucket's starting rank, and values are ranked exactly inside each bucket,
+    so no single task sorts a whole group. Groups without values are absent.
     """
-    v = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    out_keys = list(by)
+    by = out_keys or ["_all"]
+    v = df.select(*[F.col(c) for c in out_keys] or [F.lit(0).alias("_all")],
+                  F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = v.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = (counts.withColumn("_hi", F.sum("_c").over(w))
-           .withColumn("_n", F.sum("_c").over(Window.partitionBy(*by)))
+    fracs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    bounds = counts.groupBy(*by).agg(F.percentile_approx("_v", fracs, 10000).alias("_bounds"))
+    # Without groups the boundary table is a single row, so it is broadcast.
+    keyed = counts.join(bounds if out_keys else F.broadcast(bounds), by)
+    bucketed = keyed.withColumn("_b", F.size(F.filter("_bounds", lambda x: x < F.col("_v")))).drop("_bounds")
+    sizes = bucketed.groupBy(*by, "_b").agg(F.sum("_c").alias("_bn"))
+    # At most ``buckets`` rows per group: the prefix sums over bucket sizes are small windows.
+    starts = (sizes.withColumn("_start", F.coalesce(F.sum("_bn").over(
+        Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .withColumn("_n", F.sum("_bn").over(Window.partitionBy(*by))).drop("_bn"))
+    within = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = (bucketed.join(starts, [*by, "_b"])
+           .withColumn("_hi", F.col("_start") + F.sum("_c").over(within))
            .withColumn("_lo", F.col("_hi") - F.col("_c")))
     prob_arr = F.array(*[F.lit(float(p)) for p in probs])
     exploded = cum.withColumn("prob", F.explode(prob_arr))
@@ -48,7 +65,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
         F.first("_n").alias("n"),
     )
     q = F.col("_x0") + (F.col("_h") - F.floor("_h")) * (F.col("_x1") - F.col("_x0"))
-    return agg.select(*by, "prob", q.alias("quantile"), "n")
+    return agg.select(*out_keys, "prob", q.alias("quantile"), "n")
 
 
 def quantile_columns(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
