@@ -212,3 +212,41 @@ SELECT location_name, CAST(h AS INTEGER) AS h, CAST(last + to_months(h) AS DATE)
 FROM (SELECT location_name, max(date_trunc('month', datetime_clean)) AS last FROM valid GROUP BY 1),
      range(1, 25) t(h)
 """
+
+
+# ---- further analyses --------------------------------------------------------------------------
+
+def pm25_exceedance_days(spark: SparkSession, tables: str, limit: float = WHO_PM25_LIMIT) -> DataFrame:
+    """Per location and year: days with in-range PM2.5 readings, days whose daily mean exceeds ``limit``, and the share."""
+    utc_day = F.to_date(F.to_utc_timestamp("datetime_clean", F.current_timezone()))
+    valid = _valid(spark, tables).withColumn("day", utc_day)
+    daily = valid.groupBy("location_name", "Year", "day").agg(F.avg("value").alias("daily_mean"))
+    return daily.groupBy("location_name", "Year").agg(
+        F.count(F.lit(1)).alias("days_with_readings"),
+        F.count_if(F.col("daily_mean") > limit).alias("exceedance_days")).withColumn(
+        "exceedance_share", F.col("exceedance_days") / F.col("days_with_readings"))
+
+
+def country_pm25_trend_slope(spark: SparkSession, tables: str, since: int = 2015) -> DataFrame:
+    """Per country: least-squares slope and intercept of yearly mean in-range PM2.5 on year, with R squared."""
+    yearly = yearly_pm25_trend(spark, tables, since)
+    return yearly.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_years"), F.regr_slope("avg_pm25", "Year").alias("slope"),
+        F.regr_intercept("avg_pm25", "Year").alias("intercept"), F.regr_r2("avg_pm25", "Year").alias("r2"))
+
+
+PM25_EXCEEDANCE_DAYS_SQL = CLEAN_READINGS_CTE + r"""
+, daily AS (SELECT location_name, "Year", CAST(datetime_clean AS DATE) AS day, avg(value) AS daily_mean
+            FROM valid GROUP BY 1, 2, 3)
+SELECT location_name, "Year", CAST(count(*) AS BIGINT) AS days_with_readings,
+       CAST(count(*) FILTER (WHERE daily_mean > 15) AS BIGINT) AS exceedance_days,
+       count(*) FILTER (WHERE daily_mean > 15) / count(*) AS exceedance_share
+FROM daily GROUP BY 1, 2
+"""
+
+COUNTRY_PM25_TREND_SLOPE_SQL = CLEAN_READINGS_CTE + r"""
+, y AS (SELECT country, "Year", avg(value) AS avg_pm25 FROM valid WHERE "Year" >= 2015 GROUP BY 1, 2)
+SELECT country, CAST(count(*) AS BIGINT) AS n_years, regr_slope(avg_pm25, "Year") AS slope,
+       regr_intercept(avg_pm25, "Year") AS intercept, regr_r2(avg_pm25, "Year") AS r2
+FROM y GROUP BY 1
+"""

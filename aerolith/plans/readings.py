@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions.aqi import aqi_category
 from aerolith.functions.dates import month_abbreviation, parse_utc, utc_month_number, utc_year
 from aerolith.functions.text import normalize_label
 from aerolith.operators.aggregates import missing_audit as audit_columns
-from aerolith.operators.aggregates import stage_counts
 from aerolith.operators.windows import with_row_id
 from aerolith.session import read_table, scratch_path
 
@@ -122,15 +121,30 @@ def valid_pm25_readings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cleaning_stage_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows after each cleaning step and rows each step removed."""
+    """Rows after each cleaning step and rows each step removed.
+
+    The first three stages are counted in one pass over the raw rows; the de-duplicated and
+    in-range stages are counted on the written clean table.
+    """
     raw = raw_readings(spark, tables)
-    complete = complete_rows(raw.select(*READING_COLUMNS))
-    parsed = with_parsed_period(complete)
-    distinct = parsed.dropDuplicates(READING_COLUMNS)
-    labelled = add_reading_labels(distinct)
-    in_range = labelled.where((F.col("Pollutant") == "PM25") & F.col("value").between(*PLAUSIBLE_PM25))
-    return stage_counts([("raw", raw), ("complete", complete), ("parsed", parsed),
-                         ("distinct", distinct), ("pm25_in_range", in_range)])
+    complete = (F.col("value").isNotNull() & F.col("location_name").isNotNull()
+                & F.col("parameter_name").isNotNull())
+    parsed = complete & parse_utc("period_datetimeFrom_utc").isNotNull()
+    first = raw.agg(F.count(F.lit(1)).alias("raw"), F.count_if(complete).alias("complete"),
+                    F.count_if(parsed).alias("parsed"))
+    later = clean_table(spark, tables).agg(
+        F.count(F.lit(1)).alias("distinct"),
+        F.count_if((F.col("Pollutant") == "PM25") & F.col("value").between(*PLAUSIBLE_PM25)).alias("pm25_in_range"))
+    names = ["raw", "complete", "parsed", "distinct", "pm25_in_range"]
+    counts = first.select(F.inline(F.array(*[F.struct(F.lit(i + 1).alias("stage_no"), F.lit(n).alias("stage"),
+                                                       F.col(n).alias("rows_after")) for i, n in enumerate(names[:3])])))
+    counts = counts.unionByName(later.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 4).alias("stage_no"), F.lit(n).alias("stage"), F.col(n).alias("rows_after"))
+        for i, n in enumerate(names[3:])]))))
+    prev = F.lag("rows_after").over(Window.orderBy("stage_no"))
+    # Five rows: the window that takes differences between stages is bounded.
+    return counts.select(F.col("stage_no").cast("int"), "stage", F.col("rows_after").cast("bigint"),
+                         F.coalesce(prev - F.col("rows_after"), F.lit(0)).cast("bigint").alias("removed"))
 
 
 def missing_audit(spark: SparkSession, tables: str) -> DataFrame:

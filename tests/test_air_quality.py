@@ -26,6 +26,8 @@ CASES = [
     (aq.sensor_reading_counts, aq.SENSOR_READING_COUNTS_SQL),
     (aq.month_series, aq.MONTH_SERIES_SQL),
     (aq.forecast_months, aq.FORECAST_MONTHS_SQL),
+    (aq.pm25_exceedance_days, aq.PM25_EXCEEDANCE_DAYS_SQL),
+    (aq.country_pm25_trend_slope, aq.COUNTRY_PM25_TREND_SLOPE_SQL),
 ]
 
 
