@@ -44,7 +44,7 @@ def labelled_rows(spark: SparkSession, tables: str) -> DataFrame:
     coded = (rows.join(loc, "location_name").join(F.broadcast(mon), "Month")
              .withColumn("label", (F.array_position(bands, F.col("AQI_Category")) - 1).cast("int")))
     n = coded.count()
-    return take_first_by_hash(coded, int(n * 0.8 // 1), SEED, key=["RowID"], flag="train")
+    return take_first_by_hash(coded, (n * 4) // 5, SEED, key=["RowID"], flag="train")
 
 
 def _split(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolith.functions.text import trim_unicode
+
 NULL_TOKEN = "NA"
 
 
@@ -33,7 +35,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     exprs = []
     for name in text.columns:
-        trimmed = F.trim(F.col(f"`{name}`"))
+        trimmed = trim_unicode(F.col(f"`{name}`"))
         cleaned = F.when(~trimmed.isin(*null_values), trimmed)
         target = schema[name].dataType if schema is not None and name in schema.fieldNames() else T.StringType()
         exprs.append((cleaned if isinstance(target, T.StringType) else cleaned.try_cast(target)).alias(name))
