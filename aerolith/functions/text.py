@@ -41,3 +41,9 @@ def format_number_label(col: Column | str) -> Column:
     """Integer text for a whole number, else the number with one decimal: 3.0 -> '3', 2.5 -> '2.5'."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c == F.floor(c), c.cast("bigint").cast("string")).otherwise(F.format_string("%.1f", c))
+
+
+def default_if_blank(col: Column | str, default: str) -> Column:
+    """``default`` when the text is null or empty, else the text unchanged."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.isNull() | (c == ""), F.lit(default)).otherwise(c)

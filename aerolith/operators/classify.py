@@ -86,3 +86,20 @@ def split_importance(nodes: DataFrame, feature_names: Sequence[str], regression_
         F.sum(F.col("gain") * F.col("wcount")).alias("gain_total"),
         F.sum("wcount").alias("cover_total"),
         F.count(F.lit(1)).alias("splits"))
+
+
+def accuracy(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = (), digits: int = 4) -> DataFrame:
+    """Share of rows whose prediction equals the actual label, per ``by`` group, rounded half to even."""
+    hit = (F.col(actual) == F.col(predicted)).cast("double")
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_test"), F.bround(F.avg(hit), digits).alias("accuracy"))
+
+
+def confusion_matrix(df: DataFrame, actual: str, predicted: str, labels: Sequence) -> DataFrame:
+    """Counts for every (predicted, actual) pair of ``labels``, zero cells included."""
+    spark = df.sparkSession
+    counts = df.groupBy(F.col(predicted).alias("predicted"), F.col(actual).alias("actual")).agg(
+        F.count(F.lit(1)).alias("n"))
+    grid = spark.createDataFrame([(p, a) for p in labels for a in labels],
+                                 counts.select("predicted", "actual").schema)
+    return grid.join(counts, ["predicted", "actual"], "left").select(
+        "predicted", "actual", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))

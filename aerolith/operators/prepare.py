@@ -89,6 +89,12 @@ def min_max_scale(df: DataFrame, col: str, out: str, bounds: tuple | None = None
     return df.withColumn(out, (F.col(col) - F.lit(lo)) / F.lit(hi - lo))
 
 
+def flag_above_median(df: DataFrame, col: str, out: str) -> DataFrame:
+    """1 where ``col`` is strictly above its exact median, else 0."""
+    med = fit_medians(df, [col])[col]
+    return df.withColumn(out, F.when(F.col(col) > F.lit(med), 1).otherwise(0).cast("int"))
+
+
 def level_codes(df: DataFrame, cols: Sequence[str], base: int = 1) -> DataFrame:
     """Codes of the distinct non-null values of each column in binary order: (column, value, code, n)."""
     counts = value_counts(df, cols).where(F.col("value").isNotNull())

@@ -135,3 +135,13 @@ def top_k_by_mean(df: DataFrame, key: str, col: str, k: int, name: str = "mean",
     means = df.groupBy(key).agg(F.avg(col).alias(name), F.count(F.lit(1)).alias("n"))
     order = [F.col(name).desc_nulls_last(), F.col(key).asc_nulls_last()]
     return head(means, k, order, place).select(place, key, name, "n")
+
+
+def order_levels(summary: DataFrame, key: str, by: Sequence[str], name: str = "level") -> DataFrame:
+    """Number category levels 1..k by the summary columns ``by`` then ``key``, nulls last.
+
+    ``summary`` has one row per level (a mean or median per category, say), so the ordering
+    window runs over the levels only.
+    """
+    order = [F.col(c).asc_nulls_last() for c in [*by, key]]
+    return summary.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))

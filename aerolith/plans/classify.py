@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions.aqi import AQI_BANDS
-from aerolith.operators.classify import (predict_class, split_importance, train_boosted, train_forest,
+from aerolith.operators.classify import (accuracy, confusion_matrix, predict_class, split_importance, train_boosted, train_forest,
                                          weighted_cells)
 from aerolith.operators.prepare import level_codes
 from aerolith.operators.sampling import take_first_by_hash
@@ -123,17 +123,13 @@ def classifier_accuracy(spark: SparkSession, tables: str) -> DataFrame:
                                                  (F.col("actual") == F.col("predicted")).alias("hit"))
     b = boosted_predictions(spark, tables).select(F.lit("boosted_trees").alias("model"),
                                                   (F.col("actual") == F.col("predicted")).alias("hit"))
-    return f.unionByName(b).groupBy("model").agg(
-        F.count(F.lit(1)).alias("n_test"), F.bround(F.avg(F.col("hit").cast("double")), 4).alias("accuracy"))
+    both = f.unionByName(b).withColumn("_yes", F.lit(True))
+    return accuracy(both, "hit", "_yes", by=["model"])
 
 
 def aqi_confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Forest confusion counts for every (predicted, actual) pair of bands, zeros included."""
-    preds = forest_predictions(spark, tables)
-    counts = preds.groupBy("predicted", "actual").agg(F.count(F.lit(1)).alias("n"))
-    grid = spark.createDataFrame([(p, a) for p in AQI_BANDS for a in AQI_BANDS], "predicted string, actual string")
-    return grid.join(counts, ["predicted", "actual"], "left").select(
-        "predicted", "actual", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+    return confusion_matrix(forest_predictions(spark, tables), "actual", "predicted", AQI_BANDS)
 
 
 def forest_importance(spark: SparkSession, tables: str) -> DataFrame:

@@ -158,3 +158,32 @@ def test_reshape_by_column_and_row(spark):
     byrow = {(r.i, r.j): r.value for r in reshape(vec, ["pair_id"], 3, byrow=True).collect()}
     assert bycol[(1, 1)] == 1 and bycol[(2, 1)] == 2 and bycol[(1, 2)] == 4 and bycol[(1, 3)] == 7
     assert byrow[(1, 1)] == 1 and byrow[(1, 2)] == 2 and byrow[(2, 1)] == 4 and byrow[(3, 1)] == 7
+
+
+def test_generate_series_and_blank_defaults(spark):
+    from aerolith.functions.text import default_if_blank
+    from aerolith.sources.series import generate_series
+    assert [r.value for r in generate_series(spark, 1, 2, 0.25).orderBy("pos").collect()] == [1, 1.25, 1.5, 1.75, 2]
+    assert [r.value for r in generate_series(spark, 10, 1, -3).orderBy("pos").collect()] == [10, 7, 4, 1]
+    df = spark.createDataFrame([(None,), ("",), ("2019-01-01T00:00:00Z",)], "t string")
+    got = [r.d for r in df.select(default_if_blank("t", "2015-01-01T00:00:00Z").alias("d")).collect()]
+    assert got == ["2015-01-01T00:00:00Z", "2015-01-01T00:00:00Z", "2019-01-01T00:00:00Z"]
+
+
+def test_flag_above_median_and_level_order(spark):
+    from aerolith.operators.prepare import flag_above_median
+    from aerolith.operators.relational import order_levels
+    df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4, 5)], "v double")
+    assert [r.f for r in flag_above_median(df, "v", "f").orderBy("v").collect()] == [0, 0, 0, 1, 1]
+    summ = spark.createDataFrame([("a", 2.0, 1.0), ("b", 1.0, 5.0), ("c", 1.0, 3.0), (None, 1.0, 3.0)],
+                                 "g string, med double, mean double")
+    got = [r.g for r in order_levels(summ, "g", ["med", "mean"]).orderBy("level").collect()]
+    assert got == ["c", None, "b", "a"]
+
+
+def test_accuracy_and_confusion(spark):
+    from aerolith.operators.classify import accuracy, confusion_matrix
+    df = spark.createDataFrame([("x", "x"), ("x", "y"), ("y", "y"), ("y", "y")], "actual string, predicted string")
+    assert accuracy(df, "actual", "predicted").first().accuracy == 0.75
+    cm = {(r.predicted, r.actual): r.n for r in confusion_matrix(df, "actual", "predicted", ["x", "y", "z"]).collect()}
+    assert len(cm) == 9 and cm[("x", "x")] == 1 and cm[("y", "x")] == 1 and cm[("y", "y")] == 2 and cm[("z", "z")] == 0
