@@ -46,10 +46,8 @@ def in_range(col: str, low: float, high: float) -> Column:
 
 
 def filter_above_mean(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` is strictly above the column mean (a scalar subquery)."""
-    df.createOrReplaceTempView("_above_mean_input")
-    return df.sparkSession.sql(
-        f"SELECT * FROM _above_mean_input WHERE `{col}` > (SELECT avg(`{col}`) FROM _above_mean_input)")
+    """Rows whose ``col`` is strictly above the column mean (a scalar subquery, planned once)."""
+    return df.where(F.col(col) > df.select(F.avg(col)).scalar())
 
 
 def replace_where(df: DataFrame, col: str, cond: Column, value, cast: str | None = None) -> DataFrame:
