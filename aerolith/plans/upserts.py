@@ -1,10 +1,11 @@
 """Keyed tables kept current by merging batches: the latest reading per sensor, pollutant and period.
 
 A later fetch of the same period replaces the earlier value. Spark has no MERGE without a
-table format, so a merge writes a new version of the keyed table: the batch is first reduced
-to one row per key (partial aggregation, so re-fetched copies never cross the shuffle), then
-combined with the current version. Each batch id is recorded, so applying a batch again
-leaves the table unchanged.
+table format, so the keyed table is kept in version folders partitioned by period year: a
+merge reduces the batch to one row per key (partial aggregation, so re-fetched copies never
+cross the shuffle), combines it with the current rows of the years it touches only, and writes
+those years as a new version. Each batch id is recorded, so applying a batch again leaves the
+table unchanged.
 """
 
 from __future__ import annotations
@@ -28,11 +29,32 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    fs, p = _fs(spark, table)
-    if not fs.exists(p):
-        return []
-    return sorted(int(s.getPath().getName()[2:]) for s in fs.listStatus(p) if s.getPath().getName().startswith("v="))
+def _current_parts(spark: SparkSession, table: str) -> dict[int, str]:
+    """For each partition value, the folder of its newest version: {part: ".../v=N/_part=P"}."""
+    fs, root = _fs(spark, table)
+    current: dict[int, tuple[int, str]] = {}
+    if not fs.exists(root):
+        return {}
+    for vs in fs.listStatus(root):
+        name = vs.getPath().getName()
+        if not name.startswith("v="):
+            continue
+        version = int(name[2:])
+        for ps in fs.listStatus(vs.getPath()):
+            pname = ps.getPath().getName()
+            if pname.startswith("_part="):
+                part = int(pname[len("_part="):])
+                if part not in current or current[part][0] < version:
+                    current[part] = (version, ps.getPath().toString())
+    return {part: path for part, (_, path) in current.items()}
+
+
+def _next_version(spark: SparkSession, table: str) -> int:
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return 0
+    versions = [int(s.getPath().getName()[2:]) for s in fs.listStatus(root) if s.getPath().getName().startswith("v=")]
+    return max(versions) + 1 if versions else 0
 
 
 def _applied(spark: SparkSession, table: str, batch_id: str) -> bool:
@@ -40,10 +62,14 @@ def _applied(spark: SparkSession, table: str, batch_id: str) -> bool:
     return fs.exists(p)
 
 
+def _read_parts(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
+    return spark.read.option("basePath", table).parquet(*paths).drop("v")
+
+
 def read_keyed(spark: SparkSession, table: str) -> DataFrame | None:
-    """The current version of a keyed table, or None if nothing was merged yet."""
-    versions = _versions(spark, table)
-    return spark.read.parquet(os.path.join(table, f"v={versions[-1]}")) if versions else None
+    """The current keyed table (newest version of every partition), or None if nothing was merged yet."""
+    parts = _current_parts(spark, table)
+    return _read_parts(spark, table, sorted(parts.values())).drop("_part") if parts else None
 
 
 def reduce_latest(batch: DataFrame, key: Sequence[str], ts: str, value: str) -> DataFrame:
@@ -54,29 +80,33 @@ def reduce_latest(batch: DataFrame, key: Sequence[str], ts: str, value: str) ->
 
 
 def merge_latest(spark: SparkSession, table: str, batch: DataFrame, batch_id: str, key: Sequence[str] = UPSERT_KEY,
-                 ts: str = "fetched_at", value: str = "value") -> DataFrame:
-    """Merge ``batch`` into the keyed table at ``table`` and return the new current version.
+                 ts: str = "fetched_at", value: str = "value", partition: str = "datetime_clean") -> DataFrame:
+    """Merge ``batch`` into the keyed table at ``table`` and return the current table.
 
-    A new key is inserted; an existing key takes the batch's row when it is later. A batch id
-    that was already applied is skipped.
+    A new key is inserted; an existing key takes the batch's row when it is later. The table is
+    partitioned by the year of ``partition`` (a key column), and a merge reads and rewrites only
+    the years present in the batch: they go into a new version folder, while untouched years
+    stay in older ones. A batch id that was already applied is skipped.
     """
-    current = read_keyed(spark, table)
-    if _applied(spark, table, batch_id) and current is not None:
-        return current
-    reduced = reduce_latest(batch, key, ts, value)
-    if current is not None:
-        prior = current.select(*key, F.struct(F.col(ts).alias("ts"), F.col(value).alias("v")).alias("_latest"),
-                               "versions")
-        reduced = prior.unionByName(reduced).groupBy(*key).agg(
+    if _applied(spark, table, batch_id) and _current_parts(spark, table):
+        return read_keyed(spark, table)
+    part = F.year(F.to_utc_timestamp(F.col(partition), F.current_timezone())).alias("_part")
+    reduced = reduce_latest(batch.withColumn("_part", part), [*key, "_part"], ts, value)
+    touched = [r["_part"] for r in reduced.select("_part").distinct().collect()]
+    current = _current_parts(spark, table)
+    prior_paths = [current[p] for p in touched if p in current]
+    if prior_paths:
+        prior = _read_parts(spark, table, prior_paths).select(
+            *key, "_part", F.struct(F.col(ts).alias("ts"), F.col(value).alias("v")).alias("_latest"), "versions")
+        reduced = prior.unionByName(reduced).groupBy(*key, "_part").agg(
             F.max("_latest").alias("_latest"), F.sum("versions").alias("versions"))
     out = reduced.select(*key, F.col("_latest.v").alias(value), F.col("_latest.ts").alias(ts),
-                         F.col("versions").cast("bigint"))
-    versions = _versions(spark, table)
-    nxt = (versions[-1] + 1) if versions else 0
-    out.write.mode("error").parquet(os.path.join(table, f"v={nxt}"))
+                         F.col("versions").cast("bigint"), "_part")
+    nxt = _next_version(spark, table)
+    out.write.mode("error").partitionBy("_part").parquet(os.path.join(table, f"v={nxt}"))
     spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(
         os.path.join(table, "_batches", batch_id))
-    return spark.read.parquet(os.path.join(table, f"v={nxt}"))
+    return read_keyed(spark, table)
 
 
 def keyed_readings(raw: DataFrame) -> DataFrame:

@@ -136,3 +136,25 @@ def test_clean_stream_survives_restart_and_late_copies(spark):
     want = clean_readings(spark.createDataFrame(base + late_copy, schema))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
     assert got.count() == 10
+
+
+def test_keyed_merges_are_incremental_and_idempotent(spark):
+    import datetime as dt
+
+    from aerolith.plans.upserts import merge_latest, read_keyed
+    schema = "sensor_id bigint, Pollutant string, datetime_clean timestamp, value double, fetched_at timestamp_ntz"
+    t1, t2 = dt.datetime(2019, 5, 1, 3), dt.datetime(2021, 7, 1, 4)
+    first = [(1, "PM25", t1, 10.0, dt.datetime(2019, 5, 2)), (1, "PM25", t2, 20.0, dt.datetime(2021, 7, 2)),
+             (2, "NO2", t1, 1.0, dt.datetime(2019, 5, 2))]
+    second = [(1, "PM25", t2, 25.0, dt.datetime(2021, 8, 1)), (1, "PM25", t2, 30.0, dt.datetime(2021, 8, 1)),
+              (1, "PM25", t2, 5.0, dt.datetime(2021, 7, 3)), (3, "O3", t2, 2.0, dt.datetime(2021, 7, 5))]
+    table = os.path.join(tempfile.mkdtemp(prefix="keyed-test-"), "t")
+    merge_latest(spark, table, spark.createDataFrame(first, schema), "b1")
+    merge_latest(spark, table, spark.createDataFrame(second, schema), "b2")
+    again = merge_latest(spark, table, spark.createDataFrame(second, schema), "b2")
+    got = {(r.sensor_id, r.Pollutant, r.datetime_clean): (r.value, r.versions) for r in again.collect()}
+    assert got == {(1, "PM25", t1): (10.0, 1), (1, "PM25", t2): (30.0, 4), (2, "NO2", t1): (1.0, 1),
+                   (3, "O3", t2): (2.0, 1)}
+    assert read_keyed(spark, table).count() == 4
+    # The second batch touched only 2021, so 2019 still lives in the first version.
+    assert [d for d in os.listdir(os.path.join(table, "v=1")) if d.startswith("_part=")] == ["_part=2021"]
