@@ -88,6 +88,12 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
     return "|".join(sorted(parts))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def clean_table(spark: SparkSession, tables: str) -> DataFrame:
     """The clean readings, written once per application and input version and read by every analysis.
 
@@ -96,7 +102,7 @@ def clean_table(spark: SparkSession, tables: str) -> DataFrame:
     """
     raw_path = os.path.join(tables, "aq_readings.parquet")
     key = (spark.sparkContext.applicationId, os.path.abspath(raw_path), _fingerprint(spark, raw_path))
-    if key not in _CLEAN_TABLES:
+    if key not in _CLEAN_TABLES or not _exists(spark, os.path.join(_CLEAN_TABLES[key], "_SUCCESS")):
         path = scratch_path(spark, "clean_readings")
         clean_readings(raw_readings(spark, tables)).sortWithinPartitions("Pollutant").write.mode("error").parquet(path)
         _CLEAN_TABLES[key] = path
