@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolith.functions.dates import future_months, month_abbreviation
+from aerolith.functions.dates import future_months, month_abbreviation, parse_utc
 from aerolith.functions.numeric import threshold_status
 from aerolith.functions.text import format_number_label, format_percent, format_thousands
+from aerolith.operators.quantiles import wide_quantiles
 from aerolith.operators.relational import head, keep_top_groups, top_k_by_count
 from aerolith.operators.windows import rank_average, share_within
 from aerolith.plans.readings import CLEAN_READINGS_CTE, clean_table, valid_pm25
@@ -235,6 +236,41 @@ def country_pm25_trend_slope(spark: SparkSession, tables: str, since: int = 2015
         F.regr_intercept("avg_pm25", "Year").alias("intercept"), F.regr_r2("avg_pm25", "Year").alias("r2"))
 
 
+def sensor_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sensor and UTC month: clean readings observed against those expected from the sensor's interval.
+
+    A sensor's interval is the exact median of (period end - period start) over its clean
+    readings with a parsable, positive period; expected = seconds in the month / interval.
+    Gaps in collection show as coverage well below 1.
+    """
+    clean = clean_table(spark, tables)
+    seconds = (F.unix_timestamp(parse_utc("period_datetimeTo_utc")) - F.unix_timestamp("datetime_clean")).cast("double")
+    interval = wide_quantiles(clean.select("sensor_id", seconds.alias("secs")).where(F.col("secs") > 0),
+                              "secs", {"interval_seconds": 0.5}, by=["sensor_id"])
+    month = F.make_date("Year", F.substring("period_datetimeFrom_utc", 6, 2).cast("int"), F.lit(1))
+    observed = clean.groupBy("sensor_id", month.alias("month")).agg(F.count(F.lit(1)).alias("observed"))
+    month_secs = F.dayofmonth(F.last_day("month")) * 86400.0
+    out = observed.join(interval, "sensor_id", "left").withColumn(
+        "expected", month_secs / F.col("interval_seconds"))
+    return out.select("sensor_id", "month", "interval_seconds", "observed", "expected",
+                      (F.col("observed") / F.col("expected")).alias("coverage"))
+
+
+SENSOR_COVERAGE_SQL = CLEAN_READINGS_CTE + r"""
+, iv AS (SELECT sensor_id, quantile_cont(secs, 0.5) AS interval_seconds FROM (
+           SELECT sensor_id, epoch(try_strptime(period_datetimeTo_utc, '%Y-%m-%dT%H:%M:%SZ')) - epoch(datetime_clean) AS secs
+           FROM clean
+           WHERE regexp_full_match(period_datetimeTo_utc, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z'))
+         WHERE secs > 0 GROUP BY 1)
+, ob AS (SELECT sensor_id, CAST(date_trunc('month', datetime_clean) AS DATE) AS month, CAST(count(*) AS BIGINT) AS observed
+         FROM clean GROUP BY 1, 2)
+SELECT ob.sensor_id, month, interval_seconds, observed,
+       day(last_day(month)) * 86400.0 / interval_seconds AS expected,
+       observed / (day(last_day(month)) * 86400.0 / interval_seconds) AS coverage
+FROM ob LEFT JOIN iv USING (sensor_id)
+"""
+
+
 PM25_EXCEEDANCE_DAYS_SQL = CLEAN_READINGS_CTE + r"""
 , daily AS (SELECT location_name, "Year", CAST(datetime_clean AS DATE) AS day, avg(value) AS daily_mean
             FROM valid GROUP BY 1, 2, 3)

@@ -28,6 +28,7 @@ CASES = [
     (aq.forecast_months, aq.FORECAST_MONTHS_SQL),
     (aq.pm25_exceedance_days, aq.PM25_EXCEEDANCE_DAYS_SQL),
     (aq.country_pm25_trend_slope, aq.COUNTRY_PM25_TREND_SLOPE_SQL),
+    (aq.sensor_coverage, aq.SENSOR_COVERAGE_SQL),
 ]
 
 
