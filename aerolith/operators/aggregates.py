@@ -82,8 +82,8 @@ def count_distinct_with_null(df: DataFrame, col: str) -> DataFrame:
     return df.agg((F.count_distinct(col) + F.max(F.col(col).isNull().cast("int"))).alias("n_distinct"))
 
 
-def null_counts(df: DataFrame, total_name: str = "__total__") -> DataFrame:
-    """Null cells per column (NaN counts as null) plus a grand total row."""
+def null_counts(df: DataFrame, total_name: str = "__total__", only_missing: bool = False) -> DataFrame:
+    """Null cells per column (NaN counts as null) plus a grand total row; optionally only columns with nulls."""
     exprs = []
     for f in df.schema.fields:
         c = F.col(f.name)
@@ -93,6 +93,8 @@ def null_counts(df: DataFrame, total_name: str = "__total__") -> DataFrame:
     long = wide.unpivot([], df.columns, "column", "nulls")
     total = long.agg(F.lit(total_name).alias("column"), F.sum("nulls").alias("nulls"))
     out = long.unionByName(total)
+    if only_missing:
+        out = out.where(F.col("nulls") > 0)
     return out.select("column", F.col("nulls").cast("bigint").alias("nulls"), (F.col("nulls") > 0).alias("has_missing"))
 
 
