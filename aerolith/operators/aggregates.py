@@ -145,8 +145,6 @@ def profile(df: DataFrame) -> DataFrame:
     basic = [F.count(F.lit(1)).alias("\u0001rows")]
     for f in df.schema.fields:
         basic.append(F.count_if(F.col(f.name).isNull()).alias(f"{f.name}\u0001null"))
-    for c in strs:
-        basic.append(F.count_distinct(c).alias(f"{c}\u0001distinct"))
     for c in nums:
         basic += [F.min(c).alias(f"{c}\u0001min"), F.max(c).alias(f"{c}\u0001max"), F.avg(c).alias(f"{c}\u0001mean")]
     wide = df.agg(*basic)
@@ -159,7 +157,6 @@ def profile(df: DataFrame) -> DataFrame:
         c = f.name
         rows.append(F.struct(
             F.lit(c).alias("column"), g("\u0001rows").alias("n_rows"), g(f"{c}\u0001null").alias("n_null"),
-            (g(f"{c}\u0001distinct") if c in strs else F.lit(None).cast("bigint")).alias("n_distinct"),
             (g(f"{c}\u0001min") if c in nums else F.lit(None).cast("double")).cast("double").alias("min"),
             (g(f"{c}\u0001mean") if c in nums else F.lit(None).cast("double")).cast("double").alias("mean"),
             (g(f"{c}\u0001max") if c in nums else F.lit(None).cast("double")).cast("double").alias("max")))
@@ -171,8 +168,17 @@ def profile(df: DataFrame) -> DataFrame:
         long = long.join(qw, "column", "left")
     else:
         long = long.withColumns({a: F.lit(None).cast("double") for a in ("q1", "median", "q3")})
+    if strs:
+        # Distinct text values per column from one (column, value) count, without per-column distinct aggregates.
+        distinct = value_counts(df, strs).where(F.col("value").isNotNull()).groupBy("column").agg(
+            F.count(F.lit(1)).alias("n_distinct"))
+        long = long.join(distinct, "column", "left").withColumn(
+            "n_distinct", F.when(F.col("column").isin(*strs), F.coalesce("n_distinct", F.lit(0))))
+    else:
+        long = long.withColumn("n_distinct", F.lit(None).cast("bigint"))
     out = long.join(F.broadcast(types), "column")
-    return out.select("column", "data_type", "n_rows", "n_null", "n_distinct", "min", "q1", "median", "mean", "q3", "max")
+    return out.select("column", "data_type", "n_rows", "n_null", F.col("n_distinct").cast("bigint"), "min", "q1",
+                      "median", "mean", "q3", "max")
 
 
 def stage_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
