@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -25,6 +26,22 @@ def weighted_cells(df: DataFrame, features: Sequence[str], label: str, weight: s
     return df.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias(weight))
 
 
+CELLS_PER_PARTITION = 500_000
+
+
+def cached_cells(cells: DataFrame) -> DataFrame:
+    """The training cells cached in as many partitions as their count needs.
+
+    Tree learners run several Spark jobs per tree level; on a few thousand cells spread over
+    many small partitions, task overhead dominates. One partition per half million cells keeps
+    each job to a few tasks while a large cell table still trains in parallel. The cache is
+    rebuilt from the written training split if an executor is lost.
+    """
+    n = cells.count()
+    parts = max(1, -(-n // CELLS_PER_PARTITION))
+    return cells.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def train_forest(cells: DataFrame, features: Sequence[str], label: str, trees: int = 500, seed: int = 42,
                  max_depth: int = 10, max_bins: int = 64, weight: str = "weight"):
     """A probability forest over numeric-coded features (codes are split on as ordered numbers).
@@ -37,7 +54,11 @@ def train_forest(cells: DataFrame, features: Sequence[str], label: str, trees: i
     forest = RandomForestClassifier(featuresCol="features", labelCol=label, weightCol=weight, numTrees=trees,
                                     maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy="1", seed=seed,
                                     subsamplingRate=1.0, bootstrap=True, impurity="gini")
-    return Pipeline(stages=[assembler, forest]).fit(cells)
+    cells = cached_cells(cells)
+    try:
+        return Pipeline(stages=[assembler, forest]).fit(cells)
+    finally:
+        cells.unpersist()
 
 
 def train_boosted(cells: DataFrame, features: Sequence[str], label: str, rounds: int = 100, depth: int = 6,
@@ -51,7 +72,11 @@ def train_boosted(cells: DataFrame, features: Sequence[str], label: str, rounds:
                         seed=seed, maxBins=64, weightCol=weight)
     ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol=label, weightCol=weight,
                     parallelism=parallelism)
-    return Pipeline(stages=[assembler, ovr]).fit(cells)
+    cells = cached_cells(cells)
+    try:
+        return Pipeline(stages=[assembler, ovr]).fit(cells)
+    finally:
+        cells.unpersist()
 
 
 def predict_class(model, df: DataFrame, out: str = "predicted") -> DataFrame:
