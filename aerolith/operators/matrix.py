@@ -35,8 +35,15 @@ def matmul(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
     """C(i, k) = sum_j A(i, j) B(j, k); null if any present term holds a null.
 
     Only (i, k) with at least one term whose two factors are both present appear.
+
+    The join emits one row per term, far more than either input holds, so the left side is
+    hash-partitioned on the join key first: the terms are then spread over all shuffle
+    partitions even when the right side is broadcast, and a sort-merge join reuses the
+    partitioning instead of shuffling again.
     """
-    left = a.select(*keys, "i", F.col("j").alias("_m"), F.col("value").alias("_a"))
+    parts = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = (a.select(*keys, "i", F.col("j").alias("_m"), F.col("value").alias("_a"))
+            .repartition(parts, *keys, "_m"))
     right = b.select(*keys, F.col("i").alias("_m"), F.col("j").alias("k"), F.col("value").alias("_b"))
     prod = left.join(right, on=[*keys, "_m"]).select(*keys, "i", "k", (F.col("_a") * F.col("_b")).alias("_p"))
     return prod.groupBy(*keys, "i", "k").agg(

@@ -45,8 +45,10 @@ def matrix_elementwise(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def matrix_multiply(spark: SparkSession, tables: str) -> DataFrame:
-    """Matrix product of each pair's left and right matrices."""
-    a, b = _pair_sides(spark, tables)
+    """Matrix product of each pair's left and right matrices (the inner join keeps only pairs with both)."""
+    df = cells(spark, tables)
+    a = df.where(F.col("role") == "left")
+    b = df.where(F.col("role") == "right")
     return matmul(a, b, KEY).select("pair_id", "i", "k", "value")
 
 
