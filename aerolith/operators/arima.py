@@ -279,6 +279,19 @@ FIT_SCHEMA = ("n_months int, p int, d int, q int, P int, D int, Q int, period in
               "ma map<int,double>, mean double, sigma2 double, aicc double, status string")
 
 
+def spread_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` into a fixed number of partitions for per-group model fits.
+
+    Monthly series are small in bytes but each costs a model search, so adaptive execution
+    would merge them into very few tasks by size. An explicit partition count (at least the
+    cluster's cores and the shuffle partitions) is kept as it is, and ``groupBy(keys)`` reuses
+    this partitioning without another exchange.
+    """
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(parts, *keys)
+
+
 def grouped_forecast(monthly: DataFrame, keys: Sequence[str], month: str, value: str, h: int = 24,
                      m: int = 12, min_months: int = 24) -> DataFrame:
     """Per key with at least ``min_months`` months: ``h`` monthly forecasts with 80% and 95% intervals."""
@@ -299,7 +312,8 @@ def grouped_forecast(monthly: DataFrame, keys: Sequence[str], month: str, value:
         return out[keys + ["Date", "Mean", "Lo80", "Hi80", "Lo95", "Hi95"]]
 
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in monthly.schema.fields if f.name in keys)
-    return monthly.select(*keys, month, value).groupBy(*keys).applyInPandas(run, f"{key_schema}, {FORECAST_SCHEMA}")
+    series = spread_groups(monthly.select(*keys, month, value), keys)
+    return series.groupBy(*keys).applyInPandas(run, f"{key_schema}, {FORECAST_SCHEMA}")
 
 
 def grouped_fit(monthly: DataFrame, keys: Sequence[str], month: str, value: str, m: int = 12,
@@ -323,6 +337,7 @@ def grouped_fit(monthly: DataFrame, keys: Sequence[str], month: str, value: str,
         return pd.DataFrame([row])
 
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in monthly.schema.fields if f.name in keys)
-    return monthly.select(*keys, month, value).groupBy(*keys).applyInPandas(run, f"{key_schema}, {FIT_SCHEMA}")
+    series = spread_groups(monthly.select(*keys, month, value), keys)
+    return series.groupBy(*keys).applyInPandas(run, f"{key_schema}, {FIT_SCHEMA}")
 
 

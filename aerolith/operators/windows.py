@@ -66,7 +66,9 @@ def with_ordered_index(df: DataFrame, name: str, first_key: str, rest_keys: Sequ
     """Number rows 1..n in (first_key, rest_keys...) order without a single-partition window.
 
     Rows are numbered inside each ``first_key`` group and shifted by the sizes of the smaller
-    groups; the group-size table has one row per distinct ``first_key``.
+    groups; the group-size table has one row per distinct ``first_key``. Each group is
+    numbered in one task, so this suits keys whose groups are bounded (such as one row per
+    entity and period); for arbitrary rows use ``with_row_id``, which spreads over hash buckets.
     """
     sizes = df.groupBy(F.col(first_key).alias("_oi_key")).agg(F.count(F.lit(1)).alias("_oi_n"))
     offsets = sizes.select("_oi_key", F.coalesce(F.sum("_oi_n").over(
