@@ -91,10 +91,15 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, batch_id: st
     if _applied(spark, table, batch_id) and _current_parts(spark, table):
         return read_keyed(spark, table)
     part = F.year(F.to_utc_timestamp(F.col(partition), F.current_timezone())).alias("_part")
-    reduced = reduce_latest(batch.withColumn("_part", part), [*key, "_part"], ts, value)
-    touched = [r["_part"] for r in reduced.select("_part").distinct().collect()]
+    batch = batch.withColumn("_part", part)
+    reduced = reduce_latest(batch, [*key, "_part"], ts, value)
     current = _current_parts(spark, table)
-    prior_paths = [current[p] for p in touched if p in current]
+    prior_paths = []
+    if current:
+        # Only the years already in the table need reading; the batch's years (a handful of
+        # values, combined map-side) say which.
+        touched = [r["_part"] for r in batch.select("_part").distinct().collect()]
+        prior_paths = [current[p] for p in touched if p in current]
     if prior_paths:
         prior = _read_parts(spark, table, prior_paths).select(
             *key, "_part", F.struct(F.col(ts).alias("ts"), F.col(value).alias("v")).alias("_latest"), "versions")
