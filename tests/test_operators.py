@@ -141,6 +141,29 @@ def test_matrix_literals(spark):
     assert sorted(map(tuple, transpose(t).collect())) == sorted(map(tuple, a.collect()))
 
 
+def test_matmul_matches_brute_force_over_pairs(spark):
+    rng = np.random.default_rng(11)
+    a_cells, b_cells = [], []
+    for pair, (n, m, k) in {1: (7, 5, 6), 2: (3, 4, 2), 3: (2, 2, 2)}.items():
+        a_cells += [(pair, i, j, float(rng.integers(-5, 6))) for i in range(1, n + 1) for j in range(1, m + 1)]
+        if pair != 3:
+            b_cells += [(pair, i, j, float(rng.integers(-5, 6))) for i in range(1, m + 1) for j in range(1, k + 1)]
+    a_cells.remove(next(c for c in a_cells if c[:3] == (1, 2, 3)))
+    b_cells = [(p, i, j, None if (p, i, j) == (2, 1, 2) else v) for p, i, j, v in b_cells]
+    schema = "pair_id long, i long, j long, value double"
+    a = spark.createDataFrame(a_cells, schema)
+    b = spark.createDataFrame(b_cells, schema)
+    terms = {}
+    for pa, i, m, va in a_cells:
+        for pb, mb, k, vb in b_cells:
+            if pa == pb and m == mb:
+                terms.setdefault((pa, i, k), []).append(None if va is None or vb is None else va * vb)
+    want = {key: (None if any(t is None for t in ts) else sum(ts)) for key, ts in terms.items()}
+    got = {(r.pair_id, r.i, r.k): r.value for r in matmul(a, b, ["pair_id"]).collect()}
+    assert got == want
+    assert not any(key[0] == 3 for key in got)
+
+
 def test_array_slices_and_margins(spark):
     cells = [(1, i, j, k, float(1 + (i - 1) + 3 * (j - 1) + 9 * (k - 1)))
              for i in range(1, 4) for j in range(1, 4) for k in range(1, 3)]
