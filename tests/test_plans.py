@@ -58,3 +58,13 @@ def test_no_python_and_no_row_level_single_partition(spark, odd, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
     for op in single_partition_inputs(plan):
         assert op.startswith(_BOUNDED), (op, plan)
+
+
+def test_model_fits_run_over_a_fixed_partition_count(spark, odd):
+    """Per-location fits sit directly above one fixed-count repartition on the location key."""
+    from aerolith.plans import forecasting
+    plan = forecasting.pm25_forecast(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    at = next(i for i, line in enumerate(lines) if "FlatMapGroupsInPandas" in line)
+    below = [line for line in lines[at + 1:] if "Exchange" in line]
+    assert below and "REPARTITION_BY_NUM" in below[0] and "location_name" in below[0], plan
