@@ -35,11 +35,12 @@ def cached_cells(cells: DataFrame) -> DataFrame:
     Tree learners run several Spark jobs per tree level; on a few thousand cells spread over
     many small partitions, task overhead dominates. One partition per half million cells keeps
     each job to a few tasks while a large cell table still trains in parallel. The cache is
-    rebuilt from the written training split if an executor is lost.
+    rebuilt from the written training split if an executor is lost. Each partition is sorted,
+    so the seeded bootstrap sees the same row order on every run.
     """
     n = cells.count()
     parts = max(1, -(-n // CELLS_PER_PARTITION))
-    return cells.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    return cells.repartition(parts).sortWithinPartitions(*cells.columns).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def train_forest(cells: DataFrame, features: Sequence[str], label: str, trees: int = 500, seed: int = 42,
