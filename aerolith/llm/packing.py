@@ -3,67 +3,78 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm.common import map_batches, shared, slices, text_rows
+from aerolith.llm.common import SPACED, map_batches, shared, slices, text_rows
 from aerolith.session import read_table
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, tokens binary"
-_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 class _WordCache:
     """Token ids of white-space separated words, each tokenised once.
 
     The tokenizer splits at white space before it merges, so a text's ids are its words' ids in
-    a row. ``most`` words are held; then the cache starts anew.
+    a row; it lower-cases, so words are looked up in lower case. Once more than ``most`` words are
+    held the cache starts anew.
     """
 
-    def __init__(self, definition: str, most: int = 1_000_000):
+    def __init__(self, definition: str, most: int = 800_000):
         from tokenizers import Tokenizer
         self.tokenizer, self.most = Tokenizer.from_str(definition), most
         self.clear()
 
     def clear(self) -> None:
-        self.places, self.starts, self.sizes, self.ids, self.used = {}, [], [], np.zeros(1 << 20, np.uint32), 0
+        self.places, self.ids = {}, np.zeros(1 << 20, np.uint32)
+        self.ends = np.zeros(1 << 18, np.int64)  # word i has the ids from ends[i] to ends[i + 1]
+
+    @staticmethod
+    def _room(held: np.ndarray, size: int) -> np.ndarray:
+        while size > len(held):
+            held = np.concatenate((held, np.zeros_like(held)))
+        return held
 
     def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
-                                                 add_special_tokens=False)
-        ids = [x.ids for x in found]
-        flat = np.fromiter((i for x in ids for i in x), np.uint32)
-        while self.used + len(flat) > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        self.ids[self.used:self.used + len(flat)] = flat
-        at = self.used
-        for word, own in zip(words, ids):
-            self.places[word] = len(self.starts)
-            self.starts.append(at)
-            self.sizes.append(len(own))
-            at += len(own)
-        self.used = at
+        found = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
+                                                                 add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(found), np.uint32)
+        first, used = len(self.places), int(self.ends[len(self.places)])
+        self.ids = self._room(self.ids, used + len(flat))
+        self.ids[used:used + len(flat)] = flat
+        self.ends = self._room(self.ends, first + len(words) + 1)
+        self.ends[first + 1:first + len(words) + 1] = used + np.cumsum(np.fromiter(map(len, found), np.int64))
+        self.places.update(zip(words, range(first, first + len(words))))
 
     def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids with ``end`` after each text, and the number of ids of each text."""
         if len(self.places) > self.most:
             self.clear()
-        split = [t.translate(_SPACES).split() for t in texts]
-        if new := {w for words in split for w in words if w not in self.places}:
+        split = [t.translate(SPACED).split() for t in texts]
+        words = list(chain.from_iterable(split))
+        if new := set(words).difference(self.places):
             self._learn(list(new))
-        places = np.fromiter((self.places[w] for words in split for w in words), np.int64)
-        starts, sizes = np.array(self.starts, np.int64), np.array(self.sizes, np.int64)
-        starts, sizes = (starts[places], sizes[places]) if len(places) else (places, places)
+        places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        starts = self.ends[places]
+        sizes = self.ends[places + 1] - starts
         before = np.cumsum(sizes) - sizes
         ids = self.ids[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
-        bounds = np.cumsum([0] + [len(words) for words in split])
+        bounds = np.cumsum([0] + [len(own) for own in split])
         ends = np.append(before, sizes.sum())[bounds]
         return np.insert(ids, ends[1:], end), np.diff(ends) + 1
 
 
+@lru_cache(maxsize=1)
+def _word_cache(definition: str) -> _WordCache:
+    """The cache of this Python worker, which its later tasks go on using."""
+    return _WordCache(definition)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, longest: int = 4096) -> DataFrame:
     """Split each document into pieces whose lengths are powers of two, so no sequence needs padding.
 
@@ -82,7 +93,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, longest: in
         definition = shared(docs.sparkSession, file.read())
 
     def pieces(batches):
-        cache = _WordCache(definition.value)
+        cache = _word_cache(definition.value)
         for batch in slices(batches, 1 << 20):
             ids, sizes = cache.encode(batch["text"].to_pylist(), end_id)
             rows, at = ([], [], [], [], []), 0
