@@ -109,15 +109,23 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
 BLOCK_SCHEMA = "block int, remainders binary, counts binary"
 
 
-def counted_blocks(column: str, block_bits: int, flush: int = 1 << 24) -> Callable:
+def counted_blocks(fingerprints: Callable, block_bits: int, short: bool = False, flush: int = 1 << 23) -> Callable:
     """A ``mapInArrow`` function that builds one counting quotient filter per partition.
 
-    The high ``block_bits`` of a fingerprint name its block; within a block the remaining bits
-    stand sorted, each distinct one once, with its count. A partition's filter is emitted
-    whenever it holds ``flush`` fingerprints, so memory stays bounded.
+    ``fingerprints`` gives the 64-bit values of a batch. Their high ``block_bits`` name the block;
+    within a block the remaining bits stand sorted, each distinct remainder once, with its count.
+    With ``short`` only 32 bits of the remainder are kept, for counts that may be a little too
+    high. A filter is emitted whenever ``flush`` values are held, so memory stays bounded.
     """
+    left = np.uint64(block_bits)
+
     def build(values: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        found, counts = np.unique(np.concatenate(values), return_counts=True)
+        found = np.concatenate(values)
+        if short:
+            found = found >> np.uint64(32 - block_bits) << np.uint64(32 - block_bits)
+        found, counts = np.unique(found, return_counts=True)
+        remainders = (found << left >> np.uint64(32)).astype(np.uint32) if short else found << left >> left
+        narrow = np.minimum(counts, 255).astype(np.uint8) if short else counts.astype(np.uint32)
         blocks = (found >> np.uint64(64 - block_bits)).astype(np.int64)
         cuts = np.flatnonzero(np.diff(blocks, prepend=-1))
         rows = list(zip(cuts, np.append(cuts[1:], len(found))))
@@ -125,14 +133,14 @@ def counted_blocks(column: str, block_bits: int, flush: int = 1 << 24) -> Callab
             part = rows[k:k + 256]
             yield pa.RecordBatch.from_arrays([
                 pa.array([int(blocks[a]) for a, _ in part], pa.int32()),
-                pa.array([found[a:b].tobytes() for a, b in part], pa.binary()),
-                pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in part], pa.binary())],
+                pa.array([remainders[a:b].tobytes() for a, b in part], pa.binary()),
+                pa.array([narrow[a:b].tobytes() for a, b in part], pa.binary())],
                 ["block", "remainders", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            held.append(batch[column].to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+            held.append(fingerprints(batch))
             size += len(held[-1])
             if size >= flush:
                 yield from build(held)
@@ -142,15 +150,18 @@ def counted_blocks(column: str, block_bits: int, flush: int = 1 << 24) -> Callab
     return run
 
 
-def merge_blocks(blocks: DataFrame, least: int) -> DataFrame:
+def merge_blocks(blocks: DataFrame, least: int, block_bits: int, short: bool = False) -> DataFrame:
     """Merge filters block by block; returns ``fp`` and ``n`` of fingerprints counted ``least`` times or more.
 
     A block receives each distinct fingerprint at most once per partition of the input, so a
     value that a third of all rows share adds one entry per partition.
     """
     def merge(table: pa.Table) -> pa.Table:
-        values = np.concatenate([np.frombuffer(x, np.uint64) for x in table["remainders"].to_pylist()])
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
+        stored = np.uint32 if short else np.uint64
+        values = np.concatenate([np.frombuffer(x, stored) for x in table["remainders"].to_pylist()]).astype(np.uint64)
+        values = values << np.uint64(32 - block_bits) if short else values
+        values |= np.uint64(table["block"][0].as_py()) << np.uint64(64 - block_bits)
+        counts = np.concatenate([np.frombuffer(x, np.uint8 if short else np.uint32) for x in table["counts"].to_pylist()])
         order = np.argsort(values, kind="stable")  # the inputs are sorted runs, which a merging sort joins
         values, counts = values[order], counts[order].astype(np.int64)
         first = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))

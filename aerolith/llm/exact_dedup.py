@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,10 @@ def _fingerprints(batches):
             ["row", "doc_id", "fp", "text_sha256"])
 
 
+def _as_unsigned(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["fp"].to_numpy().view(np.uint64)
+
+
 def exact_dedup(docs: DataFrame, block_bits: int = 12, filter_bits: int = 26) -> DataFrame:
     """Find texts that are identical once A-Z are lower-cased; of each group the largest ``doc_id`` stays.
 
@@ -54,15 +59,15 @@ def exact_dedup(docs: DataFrame, block_bits: int = 12, filter_bits: int = 26) ->
     spark = docs.sparkSession
     prints = materialize(map_batches(text_rows(docs), _fingerprints,
                                      "row long, doc_id long, fp long, text_sha256 string"), spark, "text-prints")
-    blocks = map_batches(prints.select("fp"), counted_blocks("fp", block_bits), BLOCK_SCHEMA)
-    repeated = materialize(merge_blocks(blocks, 2), spark, "repeated-prints")
+    blocks = map_batches(prints.select("fp"), counted_blocks(_as_unsigned, block_bits), BLOCK_SCHEMA)
+    repeated = materialize(merge_blocks(blocks, 2, block_bits), spark, "repeated-prints")
     bitmap = shared(spark, hash_filter(repeated, "fp", filter_bits))
 
     def suspects(batches):
         for batch in slices(batches):
             ids, bodies = batch["doc_id"].to_pylist(), [t.lower() for t in batch["text"].to_pylist()]
             fps = [xxhash.xxh3_64_intdigest(b) - 2**63 for b in bodies]
-            keep = [i for i, x in enumerate(maybe_in(bitmap.value, pa.array(fps, pa.int64()).to_numpy().view("uint64"),
+            keep = [i for i, x in enumerate(maybe_in(bitmap.value, pa.array(fps, pa.int64()).to_numpy().view(np.uint64),
                                                      filter_bits)) if x]
             if keep:
                 yield pa.RecordBatch.from_arrays([pa.array([ids[i] for i in keep], pa.int64()),
