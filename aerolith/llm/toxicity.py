@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm.common import ALPHANUMERIC, map_batches, shared, slices, text_rows, word_hashes
@@ -211,12 +211,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 16_000
     return voted.mapInArrow(score, "doc_id long, score double")
 
 
-def _fold() -> F.col:
+def held_out() -> F.col:
     """A fifth of the documents is never learned from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
 
 
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     """A toxicity score for every document, learned from four fifths of the labels."""
-    scored = score_toxicity(read_table(spark, tables, "documents"), read_table(spark, tables, "labels").where(~_fold()))
-    return scored.select("doc_id", _fold().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = score_toxicity(read_table(spark, tables, "documents"), read_table(spark, tables, "labels").where(~held_out()))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
