@@ -17,7 +17,7 @@ from aerolith.llm.decontamination import find_benchmark_words, is_contaminated
 from aerolith.llm.exact_dedup import exact_dedup
 from aerolith.llm.packing import default_tokenizer, pack_documents
 from aerolith.llm.similarity_join import similar_groups
-from aerolith.llm.toxicity import score_toxicity
+from aerolith.llm.toxicity import held_out, score_toxicity
 from aerolith.session import materialize, read_table
 
 
@@ -28,7 +28,7 @@ def _join(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Reject documents with a toxicity score of one half or more."""
-    scores = score_toxicity(docs, read_table(spark, tables, "labels"))
+    scores = score_toxicity(docs, read_table(spark, tables, "labels").where(~held_out()))
     return _join(docs, scores.where("score >= 0.5"), "left_anti")
 
 
