@@ -89,36 +89,30 @@ def _repeated_starts(bodies: list[bytes], size: int) -> np.ndarray:
 
 def _compare(size: int, most_bytes: int):
     """Sort the suffixes of the strings in one range of leading parts, and tell which parts repeat."""
-    def settle(rows: list[tuple]) -> pa.RecordBatch:
-        count, body = {}, {}
-        for high, low, text in rows:
-            count[high, low] = count.get((high, low), 0) + 1
-            if text is not None:
-                body[high, low] = text
-        names = list(body)
-        found = _repeated_starts([body[n] for n in names], size)
-        ends = np.cumsum([len(body[n]) for n in names])
+    def settle(names: list[tuple], bodies: list[bytes]) -> pa.RecordBatch:
+        found, ends = _repeated_starts(bodies, size), np.cumsum([len(b) for b in bodies])
         owner = np.searchsorted(ends, found, side="right")
-        new = np.flatnonzero(np.concatenate(([True], (np.diff(found) > size) | (np.diff(owner) > 0)))[:len(found)])
-        out = [(*names[o], int(a - ends[o]) + len(body[names[o]]), int(b - ends[o]) + len(body[names[o]]) + size)
-               for o, a, b in zip(owner[new].tolist(), found[new].tolist(), found[np.append(new[1:], len(found)) - 1].tolist())
-               if count[names[o]] == 1] if len(found) else []
-        out += [(*n, 0, len(body[n])) for n in names if count[n] > 1]
-        columns = list(zip(*out)) or [[]] * 4
+        first = np.flatnonzero((np.diff(found, prepend=-size - 1) > size) | (np.diff(owner, prepend=-1) > 0))
+        last = np.append(first[1:], len(found))[:len(first)] - 1
+        begins = [int(ends[o]) - len(bodies[o]) for o in owner[first].tolist()]
+        columns = (*([names[o][k] for o in owner[first].tolist()] for k in (0, 1)),
+                   [a - at for a, at in zip(found[first].tolist(), begins)],
+                   [b - at + size for b, at in zip(found[last].tolist(), begins)])
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 2)],
                                           ["high", "low", "from", "to"])
 
     def run(batches):
-        held, size_held, last = [], 0, None
+        names, bodies, held, last = [], [], 0, None
         for batch in batches:
-            for *lead, high, low, text in zip(*(batch[c].to_pylist() for c in ("lead", "i", "j", "high", "low", "body"))):
-                if size_held > most_bytes and lead != last:
-                    yield settle(held)
-                    held, size_held = [], 0
-                held.append((high, low, text))
-                size_held, last = size_held + len(text or b""), lead
-        if held:
-            yield settle(held)
+            for *lead, high, low, body in zip(*(batch[c].to_pylist() for c in ("lead", "i", "j", "high", "low", "body"))):
+                if held > most_bytes and lead != last:
+                    yield settle(names, bodies)
+                    names, bodies, held = [], [], 0
+                names.append((high, low))
+                bodies.append(body)
+                held, last = held + len(body), lead
+        if names:
+            yield settle(names, bodies)
     return run
 
 
@@ -128,10 +122,11 @@ def remove_repeated_strings(docs: DataFrame, size: int = 400, lead: int = 100, p
     1. Each ``size``-byte string has a leading part: of its runs of ``lead`` bytes the one with the
        least hash. Leading parts are counted over the corpus, and strings whose leading part no
        other place has drop out.
-    2. What remains are short stretches of text. Equal stretches are known to repeat as a whole; two
-       of each per partition are enough to know. Spark samples splitters and deals the stretches to
-       ranges of leading parts, and each range sorts its suffixes by multikey quicksort. Equal
-       leading parts never lie on two sides of a splitter, so no comparison is lost at a boundary.
+    2. What remains are short stretches of text. Equal stretches repeat as a whole; two of each per
+       partition are enough to know. Where one leading part has different stretches, Spark samples
+       splitters and deals these to ranges of leading parts, and each range sorts its suffixes by
+       multikey quicksort. Equal leading parts never lie on two sides of a splitter, so no
+       comparison is lost at a boundary.
        A leading part with more than ``part_rows`` stretches is dealt into parts, and each pair of
        parts is compared by itself, so no task has to hold all of them.
     3. Repeated strings are cut from the texts that have them.
@@ -151,8 +146,8 @@ def remove_repeated_strings(docs: DataFrame, size: int = 400, lead: int = 100, p
     blocks = map_batches(text_rows(docs), counted_blocks(leads, _BLOCK_BITS, short=True), BLOCK_SCHEMA)
     repeated = materialize(merge_blocks(blocks, 2, _BLOCK_BITS, short=True), spark, "leading-parts")
     bitmap = shared(spark, hash_filter(repeated, "fp", _FILTER_BITS))
-    stretch = pa.list_(pa.struct([("start", pa.int32()), ("lead", pa.int64()), ("high", pa.int64()), ("low", pa.int64()),
-                                  ("sent", pa.bool_()), ("body", pa.binary())]))
+    stretch = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("lead", pa.int64()),
+                                  ("high", pa.int64()), ("low", pa.int64()), ("times", pa.int32()), ("twice", pa.bool_())]))
 
     def scan(batches):
         sent = {}
@@ -161,14 +156,13 @@ def remove_repeated_strings(docs: DataFrame, size: int = 400, lead: int = 100, p
             for text in texts:
                 found, own = list(_runs(text, size, lead)), []
                 keep = maybe_in(bitmap.value, np.array([h for _, _, h, _ in found], np.uint64), _FILTER_BITS) if found else []
-                for (start, n, h, _), maybe in zip(found, keep):
+                for (start, n, h, twice), maybe in zip(found, keep):
                     if maybe:
-                        body = text[start:start + n + size - 1]
-                        name = xxhash.xxh3_128_digest(body)
+                        name = xxhash.xxh3_128_digest(text[start:start + n + size - 1])
                         times = sent[name] = min(3, sent.get(name, 0) + 1)
-                        own.append({"start": start, "lead": h - 2**63, "high": int.from_bytes(name[:8], "big", signed=True),
-                                    "low": int.from_bytes(name[8:], "big", signed=True), "sent": times < 3,
-                                    "body": body if times == 1 else None})
+                        own.append({"start": start, "length": n + size - 1, "lead": h - 2**63,
+                                    "high": int.from_bytes(name[:8], "big", signed=True),
+                                    "low": int.from_bytes(name[8:], "big", signed=True), "times": times, "twice": twice})
                 rows.append(own)
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["doc_id"], pa.array([len(t) for t in texts], pa.int64()),
@@ -178,18 +172,25 @@ def remove_repeated_strings(docs: DataFrame, size: int = 400, lead: int = 100, p
 
     scanned = materialize(map_batches(
         text_rows(docs), scan, "row long, doc_id long, n_bytes long, whole_sha256 string, text binary, stretches array<"
-        "struct<start int, lead long, high long, low long, sent boolean, body binary>>"), spark, "stretches")
+        "struct<start int, length int, lead long, high long, low long, times int, twice boolean>>"), spark, "stretches")
     places = scanned.select("row", F.inline("stretches"))
-    crowded = (places.where("sent").groupBy("lead").count().where(F.col("count") > part_rows)
-               .select("lead", F.ceil(F.col("count") / part_rows).cast("int").alias("parts")))
+    known = places.where("times < 3")
+    whole = (known.groupBy("high", "low").agg(F.count("*").alias("n"), F.first("length").alias("to")).where("n > 1")
+             .select("high", "low", F.lit(0).alias("from"), "to"))
+    mixed = (known.groupBy("lead").agg(F.min(F.struct("high", "low")).alias("one"), F.max(F.struct("high", "low")).alias("other"),
+                                       F.max("twice").alias("twice"), F.count("*").alias("n"))
+             .where("one != other OR twice").select("lead", F.ceil(F.col("n") / part_rows).cast("int").alias("parts")))
+    chosen = (known.where("times = 1").join(mixed, "lead").groupBy("high", "low")
+              .agg(F.first(F.struct("lead", "parts", "row", "start", "length")).alias("at")).select("high", "low", "at.*"))
     own, other = F.pmod(F.col("low"), "parts").cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = (places.where("sent").join(crowded, "lead", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-             .select("lead", "high", "low", "body", own.alias("own"), other.alias("other"))
+    dealt = (chosen.join(scanned.where("text IS NOT NULL").select("row", "text"), "row")
+             .select("lead", "high", "low", F.substring("text", F.col("start") + 1, F.col("length")).alias("body"),
+                     own.alias("own"), other.alias("other"))
              .select("lead", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "high", "low", "body"))
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     cuts = map_batches(dealt.repartitionByRange(ranges, "lead", "i", "j").sortWithinPartitions("lead", "i", "j"),
                        _compare(size, 1 << 22), "high long, low long, from int, to int")
-    cuts = materialize(cuts.distinct(), spark, "repeated-strings")
+    cuts = materialize(cuts.union(whole).distinct(), spark, "repeated-strings")
     spans = (places.select("row", "start", "high", "low").join(cuts, ["high", "low"])
              .groupBy("row").agg(F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("from")).alias("start"),
                                                                      (F.col("start") + F.col("to")).alias("end"))))
@@ -221,8 +222,8 @@ def remove_repeated_strings(docs: DataFrame, size: int = 400, lead: int = 100, p
     schema = f"doc_id long, n_bytes long, text binary, text_sha256 string, removed {span}"
     rows = scanned.select("row", "doc_id", "n_bytes", "whole_sha256", "text")
     touched = rows.where("text IS NOT NULL").join(spans, "row", "left").drop("row")
-    whole = rows.where("text IS NULL").select("doc_id", "n_bytes", "text", "whole_sha256", F.array().cast(span))
-    return map_batches(touched, cut, schema).union(whole)
+    untouched = rows.where("text IS NULL").select("doc_id", "n_bytes", "text", "whole_sha256", F.array().cast(span))
+    return map_batches(touched, cut, schema).union(untouched)
 
 
 def documents_without_copied_strings(spark: SparkSession, tables: str) -> DataFrame:

@@ -211,7 +211,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 16_000
     return voted.mapInArrow(score, "doc_id long, score double")
 
 
-def held_out() -> F.col:
+def held_out() -> Column:
     """A fifth of the documents is never learned from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
 
