@@ -100,8 +100,13 @@ def _ar_lags(p: int, P: int, m: int) -> list[int]:
     return sorted(set(range(1, p + 1)) | {m * k for k in range(1, P + 1)})
 
 
-def fit_arma(w: np.ndarray, p: int, q: int, P: int, Q: int, m: int, const: bool) -> dict | None:
-    """Hannan-Rissanen estimate of a subset ARMA on lags {1..p, m..mP} and {1..q, m..mQ}."""
+def fit_arma(w: np.ndarray, p: int, q: int, P: int, Q: int, m: int, const: bool,
+             skip: int = 0) -> dict | None:
+    """Hannan-Rissanen estimate of a subset ARMA on lags {1..p, m..mP} and {1..q, m..mQ}.
+
+    The information criterion leaves out the first ``skip`` months, so that fits with different
+    lags can be compared over the same ones.
+    """
     n = len(w)
     ar, ma = _ar_lags(p, P, m), _ar_lags(q, Q, m)
     k = len(ar) + len(ma) + int(const)
@@ -133,7 +138,7 @@ def fit_arma(w: np.ndarray, p: int, q: int, P: int, Q: int, m: int, const: bool)
     if not _roots_ok(phi) or not _roots_ok({k_: -v for k_, v in theta.items()}):
         return None
     resid = _css_residuals(x, phi, theta)
-    used = resid[max(ar + ma + [0]):]
+    used = resid[max(ar + ma + [skip]):]
     sigma2 = float(used @ used / max(len(used) - k, 1))
     if not np.isfinite(sigma2):
         return None
@@ -235,11 +240,13 @@ def auto_arima(y: np.ndarray, m: int = 12) -> dict:
     w = _difference(y, d, D, m)
     const = (d + D) <= 1
     best = None
+    seasonal = len(w) >= 2 * m + 8
+    skip = m if seasonal else 2
     for p in range(3):
         for q in range(3):
-            for P in range(2 if n >= 2 * m + 8 else 1):
-                for Q in range(2 if n >= 2 * m + 8 else 1):
-                    fit = fit_arma(w, p, q, P, Q, m, const)
+            for P in range(1 + seasonal):
+                for Q in range(1 + seasonal):
+                    fit = fit_arma(w, p, q, P, Q, m, const, skip)
                     if fit is not None and np.isfinite(fit["aicc"]) and (best is None or fit["aicc"] < best["aicc"]):
                         best = fit
     if best is None:
@@ -275,7 +282,7 @@ def fill_months(pdf: pd.DataFrame, month: str, value: str) -> pd.DataFrame:
 
 
 FORECAST_SCHEMA = ("Date date, Mean double, Lo80 double, Hi80 double, Lo95 double, Hi95 double")
-FIT_SCHEMA = ("n_months int, p int, d int, q int, P int, D int, Q int, period int, ar map<int,double>, "
+FIT_SCHEMA = ("n_months int, p int, d int, q int, seasonal_p int, seasonal_d int, seasonal_q int, period int, ar map<int,double>, "
               "ma map<int,double>, mean double, sigma2 double, aicc double, status string")
 
 
@@ -294,13 +301,13 @@ def spread_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def grouped_forecast(monthly: DataFrame, keys: Sequence[str], month: str, value: str, h: int = 24,
                      m: int = 12, min_months: int = 24) -> DataFrame:
-    """Per key with at least ``min_months`` months: ``h`` monthly forecasts with 80% and 95% intervals."""
+    """Per key with at least ``min_months`` observed months: ``h`` monthly forecasts with 80% and 95% intervals."""
     ship_package(monthly.sparkSession)
     keys = list(keys)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         filled = fill_months(pdf, month, value)
-        if len(filled) < min_months:
+        if pdf[value].notna().sum() < min_months:
             return pd.DataFrame(columns=keys + ["Date", "Mean", "Lo80", "Hi80", "Lo95", "Hi95"])
         _, mean, sd = forecast_series(filled[value].to_numpy(), h, m)
         last = filled[month].iloc[-1]
@@ -331,8 +338,8 @@ def grouped_fit(monthly: DataFrame, keys: Sequence[str], month: str, value: str,
         else:
             model = auto_arima(y, m)
         row = {k: pdf[k].iloc[0] for k in keys}
-        row.update({"n_months": len(y), "p": model["p"], "d": model["d"], "q": model["q"], "P": model["P"],
-                    "D": model["D"], "Q": model["Q"], "period": m, "ar": model["phi"], "ma": model["theta"],
+        row.update({"n_months": len(y), "p": model["p"], "d": model["d"], "q": model["q"], "seasonal_p": model["P"],
+                    "seasonal_d": model["D"], "seasonal_q": model["Q"], "period": m, "ar": model["phi"], "ma": model["theta"],
                     "mean": model["mu"], "sigma2": model["sigma2"], "aicc": model["aicc"], "status": model["status"]})
         return pd.DataFrame([row])
 
