@@ -43,8 +43,14 @@ def cached_cells(cells: DataFrame) -> DataFrame:
     return cells.repartition(parts).sortWithinPartitions(*cells.columns).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def level_bins(cells: DataFrame, features: Sequence[str]) -> int:
+    """A bin for every level of the feature with the most, so that a split can part any two levels."""
+    counts = cells.agg(*(F.count_distinct(f).alias(f"n{i}") for i, f in enumerate(features))).first()
+    return max(2, *counts) + 1
+
+
 def train_forest(cells: DataFrame, features: Sequence[str], label: str, trees: int = 500, seed: int = 42,
-                 max_depth: int = 10, max_bins: int = 64, weight: str = "weight"):
+                 max_depth: int = 10, weight: str = "weight"):
     """A probability forest over numeric-coded features (codes are split on as ordered numbers).
 
     One feature is tried per split (the floor of the square root of three features), and
@@ -53,9 +59,10 @@ def train_forest(cells: DataFrame, features: Sequence[str], label: str, trees: i
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(featuresCol="features", labelCol=label, weightCol=weight, numTrees=trees,
-                                    maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy="1", seed=seed,
+                                    maxDepth=max_depth, featureSubsetStrategy="1", seed=seed,
                                     subsamplingRate=1.0, bootstrap=True, impurity="gini")
     cells = cached_cells(cells)
+    forest.setMaxBins(level_bins(cells, features))
     try:
         return Pipeline(stages=[assembler, forest]).fit(cells)
     finally:
@@ -70,10 +77,11 @@ def train_boosted(cells: DataFrame, features: Sequence[str], label: str, rounds:
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol=label, maxIter=rounds, maxDepth=depth, stepSize=rate,
-                        seed=seed, maxBins=64, weightCol=weight)
+                        seed=seed, weightCol=weight)
+    cells = cached_cells(cells)
+    gbt.setMaxBins(level_bins(cells, features))
     ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol=label, weightCol=weight,
                     parallelism=parallelism)
-    cells = cached_cells(cells)
     try:
         return Pipeline(stages=[assembler, ovr]).fit(cells)
     finally:
