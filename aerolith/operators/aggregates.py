@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolith.functions.text import trim_unicode
 from aerolith.operators.quantiles import exact_quantiles, long_values
 
 
@@ -109,7 +110,7 @@ def missing_audit(df: DataFrame) -> DataFrame:
         c = F.col(f.name)
         is_null = c.isNull() | F.isnan(c) if isinstance(f.dataType, T.DoubleType | T.FloatType) else c.isNull()
         as_text = F.coalesce(F.when(~is_null, c.cast("string")), F.lit(""))
-        blank = F.trim(as_text) == ""
+        blank = trim_unicode(as_text) == ""
         exprs += [F.count_if(is_null).alias(f"{f.name}\u0001na"),
                   F.count_if(blank).alias(f"{f.name}\u0001blank"),
                   F.count_if(is_null | blank).alias(f"{f.name}\u0001rows")]

@@ -209,39 +209,39 @@ FROM stages
 MISSING_AUDIT_SQL = """
 SELECT "Column", NA_Count, BlankString_Count, NA_Count + BlankString_Count AS TotalMissing, missing_rows FROM (
   SELECT 'sensor_id' AS "Column", CAST(count(*) FILTER (WHERE "sensor_id" IS NULL) AS BIGINT) AS NA_Count,
-         CAST(count(*) FILTER (WHERE trim(coalesce(CASE WHEN NOT "sensor_id" IS NULL THEN CAST("sensor_id" AS VARCHAR) END, '')) = '') AS BIGINT) AS BlankString_Count,
-         CAST(count(*) FILTER (WHERE ("sensor_id" IS NULL) OR (trim(coalesce(CASE WHEN NOT "sensor_id" IS NULL THEN CAST("sensor_id" AS VARCHAR) END, '')) = '')) AS BIGINT) AS missing_rows FROM aq_readings
+         CAST(count(*) FILTER (WHERE regexp_full_match(coalesce(CASE WHEN NOT "sensor_id" IS NULL THEN CAST("sensor_id" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*')) AS BIGINT) AS BlankString_Count,
+         CAST(count(*) FILTER (WHERE ("sensor_id" IS NULL) OR (regexp_full_match(coalesce(CASE WHEN NOT "sensor_id" IS NULL THEN CAST("sensor_id" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*'))) AS BIGINT) AS missing_rows FROM aq_readings
   UNION ALL
   SELECT 'location_name' AS "Column", CAST(count(*) FILTER (WHERE "location_name" IS NULL) AS BIGINT) AS NA_Count,
-         CAST(count(*) FILTER (WHERE trim(coalesce(CASE WHEN NOT "location_name" IS NULL THEN CAST("location_name" AS VARCHAR) END, '')) = '') AS BIGINT) AS BlankString_Count,
-         CAST(count(*) FILTER (WHERE ("location_name" IS NULL) OR (trim(coalesce(CASE WHEN NOT "location_name" IS NULL THEN CAST("location_name" AS VARCHAR) END, '')) = '')) AS BIGINT) AS missing_rows FROM aq_readings
+         CAST(count(*) FILTER (WHERE regexp_full_match(coalesce(CASE WHEN NOT "location_name" IS NULL THEN CAST("location_name" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*')) AS BIGINT) AS BlankString_Count,
+         CAST(count(*) FILTER (WHERE ("location_name" IS NULL) OR (regexp_full_match(coalesce(CASE WHEN NOT "location_name" IS NULL THEN CAST("location_name" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*'))) AS BIGINT) AS missing_rows FROM aq_readings
   UNION ALL
   SELECT 'country' AS "Column", CAST(count(*) FILTER (WHERE "country" IS NULL) AS BIGINT) AS NA_Count,
-         CAST(count(*) FILTER (WHERE trim(coalesce(CASE WHEN NOT "country" IS NULL THEN CAST("country" AS VARCHAR) END, '')) = '') AS BIGINT) AS BlankString_Count,
-         CAST(count(*) FILTER (WHERE ("country" IS NULL) OR (trim(coalesce(CASE WHEN NOT "country" IS NULL THEN CAST("country" AS VARCHAR) END, '')) = '')) AS BIGINT) AS missing_rows FROM aq_readings
+         CAST(count(*) FILTER (WHERE regexp_full_match(coalesce(CASE WHEN NOT "country" IS NULL THEN CAST("country" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*')) AS BIGINT) AS BlankString_Count,
+         CAST(count(*) FILTER (WHERE ("country" IS NULL) OR (regexp_full_match(coalesce(CASE WHEN NOT "country" IS NULL THEN CAST("country" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*'))) AS BIGINT) AS missing_rows FROM aq_readings
   UNION ALL
   SELECT 'parameter_name' AS "Column", CAST(count(*) FILTER (WHERE "parameter_name" IS NULL) AS BIGINT) AS NA_Count,
-         CAST(count(*) FILTER (WHERE trim(coalesce(CASE WHEN NOT "parameter_name" IS NULL THEN CAST("parameter_name" AS VARCHAR) END, '')) = '') AS BIGINT) AS BlankString_Count,
-         CAST(count(*) FILTER (WHERE ("parameter_name" IS NULL) OR (trim(coalesce(CASE WHEN NOT "parameter_name" IS NULL THEN CAST("parameter_name" AS VARCHAR) END, '')) = '')) AS BIGINT) AS missing_rows FROM aq_readings
+         CAST(count(*) FILTER (WHERE regexp_full_match(coalesce(CASE WHEN NOT "parameter_name" IS NULL THEN CAST("parameter_name" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*')) AS BIGINT) AS BlankString_Count,
+         CAST(count(*) FILTER (WHERE ("parameter_name" IS NULL) OR (regexp_full_match(coalesce(CASE WHEN NOT "parameter_name" IS NULL THEN CAST("parameter_name" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*'))) AS BIGINT) AS missing_rows FROM aq_readings
   UNION ALL
   SELECT 'parameter_units' AS "Column", CAST(count(*) FILTER (WHERE "parameter_units" IS NULL) AS BIGINT) AS NA_Count,
-         CAST(count(*) FILTER (WHERE trim(coalesce(CASE WHEN NOT "parameter_units" IS NULL THEN CAST("parameter_units" AS VARCHAR) END, '')) = '') AS BIGINT) AS BlankString_Count,
-         CAST(count(*) FILTER (WHERE ("parameter_units" IS NULL) OR (trim(coalesce(CASE WHEN NOT "parameter_units" IS NULL THEN CAST("parameter_units" AS VARCHAR) END, '')) = '')) AS BIGINT) AS missing_rows FROM aq_readings
+         CAST(count(*) FILTER (WHERE regexp_full_match(coalesce(CASE WHEN NOT "parameter_units" IS NULL THEN CAST("parameter_units" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*')) AS BIGINT) AS BlankString_Count,
+         CAST(count(*) FILTER (WHERE ("parameter_units" IS NULL) OR (regexp_full_match(coalesce(CASE WHEN NOT "parameter_units" IS NULL THEN CAST("parameter_units" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*'))) AS BIGINT) AS missing_rows FROM aq_readings
   UNION ALL
   SELECT 'value' AS "Column", CAST(count(*) FILTER (WHERE ("value" IS NULL OR isnan("value"))) AS BIGINT) AS NA_Count,
-         CAST(count(*) FILTER (WHERE trim(coalesce(CASE WHEN NOT ("value" IS NULL OR isnan("value")) THEN CAST("value" AS VARCHAR) END, '')) = '') AS BIGINT) AS BlankString_Count,
-         CAST(count(*) FILTER (WHERE (("value" IS NULL OR isnan("value"))) OR (trim(coalesce(CASE WHEN NOT ("value" IS NULL OR isnan("value")) THEN CAST("value" AS VARCHAR) END, '')) = '')) AS BIGINT) AS missing_rows FROM aq_readings
+         CAST(count(*) FILTER (WHERE regexp_full_match(coalesce(CASE WHEN NOT ("value" IS NULL OR isnan("value")) THEN CAST("value" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*')) AS BIGINT) AS BlankString_Count,
+         CAST(count(*) FILTER (WHERE (("value" IS NULL OR isnan("value"))) OR (regexp_full_match(coalesce(CASE WHEN NOT ("value" IS NULL OR isnan("value")) THEN CAST("value" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*'))) AS BIGINT) AS missing_rows FROM aq_readings
   UNION ALL
   SELECT 'period_datetimeFrom_utc' AS "Column", CAST(count(*) FILTER (WHERE "period_datetimeFrom_utc" IS NULL) AS BIGINT) AS NA_Count,
-         CAST(count(*) FILTER (WHERE trim(coalesce(CASE WHEN NOT "period_datetimeFrom_utc" IS NULL THEN CAST("period_datetimeFrom_utc" AS VARCHAR) END, '')) = '') AS BIGINT) AS BlankString_Count,
-         CAST(count(*) FILTER (WHERE ("period_datetimeFrom_utc" IS NULL) OR (trim(coalesce(CASE WHEN NOT "period_datetimeFrom_utc" IS NULL THEN CAST("period_datetimeFrom_utc" AS VARCHAR) END, '')) = '')) AS BIGINT) AS missing_rows FROM aq_readings
+         CAST(count(*) FILTER (WHERE regexp_full_match(coalesce(CASE WHEN NOT "period_datetimeFrom_utc" IS NULL THEN CAST("period_datetimeFrom_utc" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*')) AS BIGINT) AS BlankString_Count,
+         CAST(count(*) FILTER (WHERE ("period_datetimeFrom_utc" IS NULL) OR (regexp_full_match(coalesce(CASE WHEN NOT "period_datetimeFrom_utc" IS NULL THEN CAST("period_datetimeFrom_utc" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*'))) AS BIGINT) AS missing_rows FROM aq_readings
   UNION ALL
   SELECT 'period_datetimeTo_utc' AS "Column", CAST(count(*) FILTER (WHERE "period_datetimeTo_utc" IS NULL) AS BIGINT) AS NA_Count,
-         CAST(count(*) FILTER (WHERE trim(coalesce(CASE WHEN NOT "period_datetimeTo_utc" IS NULL THEN CAST("period_datetimeTo_utc" AS VARCHAR) END, '')) = '') AS BIGINT) AS BlankString_Count,
-         CAST(count(*) FILTER (WHERE ("period_datetimeTo_utc" IS NULL) OR (trim(coalesce(CASE WHEN NOT "period_datetimeTo_utc" IS NULL THEN CAST("period_datetimeTo_utc" AS VARCHAR) END, '')) = '')) AS BIGINT) AS missing_rows FROM aq_readings
+         CAST(count(*) FILTER (WHERE regexp_full_match(coalesce(CASE WHEN NOT "period_datetimeTo_utc" IS NULL THEN CAST("period_datetimeTo_utc" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*')) AS BIGINT) AS BlankString_Count,
+         CAST(count(*) FILTER (WHERE ("period_datetimeTo_utc" IS NULL) OR (regexp_full_match(coalesce(CASE WHEN NOT "period_datetimeTo_utc" IS NULL THEN CAST("period_datetimeTo_utc" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*'))) AS BIGINT) AS missing_rows FROM aq_readings
   UNION ALL
   SELECT 'fetched_at' AS "Column", CAST(count(*) FILTER (WHERE "fetched_at" IS NULL) AS BIGINT) AS NA_Count,
-         CAST(count(*) FILTER (WHERE trim(coalesce(CASE WHEN NOT "fetched_at" IS NULL THEN CAST("fetched_at" AS VARCHAR) END, '')) = '') AS BIGINT) AS BlankString_Count,
-         CAST(count(*) FILTER (WHERE ("fetched_at" IS NULL) OR (trim(coalesce(CASE WHEN NOT "fetched_at" IS NULL THEN CAST("fetched_at" AS VARCHAR) END, '')) = '')) AS BIGINT) AS missing_rows FROM aq_readings
+         CAST(count(*) FILTER (WHERE regexp_full_match(coalesce(CASE WHEN NOT "fetched_at" IS NULL THEN CAST("fetched_at" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*')) AS BIGINT) AS BlankString_Count,
+         CAST(count(*) FILTER (WHERE ("fetched_at" IS NULL) OR (regexp_full_match(coalesce(CASE WHEN NOT "fetched_at" IS NULL THEN CAST("fetched_at" AS VARCHAR) END, ''), '[\\s\\v\\p{Z}\\x{85}]*'))) AS BIGINT) AS missing_rows FROM aq_readings
 )
 """
