@@ -8,10 +8,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm.common import SPACED, map_batches, shared, slices, text_rows
+from aerolith.llm.common import map_batches, shared, slices, text_rows
 from aerolith.session import read_table
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, tokens binary"
@@ -26,6 +27,8 @@ class _WordCache:
     """
 
     def __init__(self, definition: str, most: int = 800_000):
+        # Spark runs a task on each core already; the tokenizer's own threads would only compete with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer, self.most = Tokenizer.from_str(definition), most
         self.clear()
@@ -51,20 +54,22 @@ class _WordCache:
         self.ends[first + 1:first + len(words) + 1] = used + np.cumsum(np.fromiter(map(len, found), np.int64))
         self.places.update(zip(words, range(first, first + len(words))))
 
-    def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids with ``end`` after each text, and the number of ids of each text."""
         if len(self.places) > self.most:
             self.clear()
-        split = [t.translate(SPACED).split() for t in texts]
-        words = list(chain.from_iterable(split))
-        if new := set(words).difference(self.places):
-            self._learn(list(new))
-        places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        # Arrow splits and numbers the words, so Python meets each word once a call; an empty word has no ids.
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.string())))
+        words = split.flatten().dictionary_encode()
+        known = words.dictionary.view(pa.binary()).to_pylist()
+        if new := [w for w in known if w not in self.places]:
+            self._learn(new)
+        places = np.fromiter(map(self.places.__getitem__, known), np.int64, len(known))[words.indices.to_numpy()]
         starts = self.ends[places]
         sizes = self.ends[places + 1] - starts
         before = np.cumsum(sizes) - sizes
         ids = self.ids[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
-        bounds = np.cumsum([0] + [len(own) for own in split])
+        bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64)))
         ends = np.append(before, sizes.sum())[bounds]
         return np.insert(ids, ends[1:], end), np.diff(ends) + 1
 
@@ -94,8 +99,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, longest: in
 
     def pieces(batches):
         cache = _word_cache(definition.value)
-        for batch in slices(batches, 1 << 20):
-            ids, sizes = cache.encode(batch["text"].to_pylist(), end_id)
+        for batch in slices(batches):
+            ids, sizes = cache.encode(batch["text"], end_id)
             rows, at = ([], [], [], [], []), 0
             for doc_id, size in zip(batch["doc_id"].to_pylist(), sizes.tolist()):
                 start = 0
