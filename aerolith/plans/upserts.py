@@ -4,14 +4,15 @@ A later fetch of the same period replaces the earlier value. Spark has no MERGE
 table format, so the keyed table is kept in version folders partitioned by period year: a
 merge reduces the batch to one row per key (partial aggregation, so re-fetched copies never
 cross the shuffle), combines it with the current rows of the years it touches only, and writes
-those years as a new version. Each batch id is recorded, so applying a batch again leaves the
-table unchanged.
+those years as a new version. The step that makes the version current also records the batch id,
+so applying a batch again leaves the table unchanged.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,37 +30,33 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _current_parts(spark: SparkSession, table: str) -> dict[int, str]:
-    """For each partition value, the folder of its newest version: {part: ".../v=N/_part=P"}."""
-    fs, root = _fs(spark, table)
-    current: dict[int, tuple[int, str]] = {}
-    if not fs.exists(root):
-        return {}
-    for vs in fs.listStatus(root):
-        name = vs.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        version = int(name[2:])
-        for ps in fs.listStatus(vs.getPath()):
-            pname = ps.getPath().getName()
-            if pname.startswith("_part="):
-                part = int(pname[len("_part="):])
-                if part not in current or current[part][0] < version:
-                    current[part] = (version, ps.getPath().toString())
-    return {part: path for part, (_, path) in current.items()}
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    return [x.getPath().getName() for x in fs.listStatus(p)] if fs.exists(p) else []
 
 
-def _next_version(spark: SparkSession, table: str) -> int:
-    fs, root = _fs(spark, table)
-    if not fs.exists(root):
-        return 0
-    versions = [int(s.getPath().getName()[2:]) for s in fs.listStatus(root) if s.getPath().getName().startswith("v=")]
-    return max(versions) + 1 if versions else 0
+def _commits(spark: SparkSession, table: str) -> dict[int, str]:
+    """The batch id that each committed version applied, by version number."""
+    found = (name.split("=", 1) for name in _names(spark, f"{table}/_commits"))
+    return {int(version): unquote(batch) for version, batch in found}
+
+
+def _commit(spark: SparkSession, table: str, version: int, batch_id: str) -> None:
+    """Make a written version current and record its batch, both by creating one empty file."""
+    fs, p = _fs(spark, f"{table}/_commits/{version}={quote(batch_id, safe='')}")
+    fs.create(p, False).close()
 
 
-def _applied(spark: SparkSession, table: str, batch_id: str) -> bool:
-    fs, p = _fs(spark, os.path.join(table, "_batches", batch_id))
-    return fs.exists(p)
+def _current_parts(spark: SparkSession, table: str) -> dict[int, str]:
+    """For each partition value, the folder of its newest committed version: {part: ".../v=N/_part=P"}."""
+    return {int(name.removeprefix("_part=")): f"{table}/v={version}/{name}"
+            for version in sorted(_commits(spark, table)) for name in _names(spark, f"{table}/v={version}")
+            if name.startswith("_part=")}
+
+
+def _next_version(spark: SparkSession, table: str) -> int:
+    """A number above every version folder, those of unfinished merges included."""
+    return max((int(name[2:]) for name in _names(spark, table) if name.startswith("v=")), default=-1) + 1
 
 
 def _read_parts(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
@@ -86,10 +83,12 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, batch_id: st
     A new key is inserted; an existing key takes the batch's row when it is later. The table is
     partitioned by the year of ``partition`` (a key column), and a merge reads and rewrites only
     the years present in the batch: they go into a new version folder, while untouched years
-    stay in older ones. A batch id that was already applied is skipped.
+    stay in older ones. A batch id that was already applied is skipped. Data and batch id take
+    effect together, so a merge that was cut short leaves no trace and can be run again. One
+    merge at a time may write to a table.
     """
-    if _applied(spark, table, batch_id) and _current_parts(spark, table):
-        return read_keyed(spark, table)
+    if batch_id in _commits(spark, table).values() and (merged := read_keyed(spark, table)) is not None:
+        return merged
     part = F.year(F.to_utc_timestamp(F.col(partition), F.current_timezone())).alias("_part")
     batch = batch.withColumn("_part", part)
     reduced = reduce_latest(batch, [*key, "_part"], ts, value)
@@ -109,9 +108,9 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, batch_id: st
                          F.col("versions").cast("bigint"), "_part")
     nxt = _next_version(spark, table)
     out.write.mode("error").partitionBy("_part").parquet(os.path.join(table, f"v={nxt}"))
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(
-        os.path.join(table, "_batches", batch_id))
-    return read_keyed(spark, table)
+    _commit(spark, table, nxt, batch_id)
+    merged = read_keyed(spark, table)
+    return out.drop("_part") if merged is None else merged  # no parts: nothing but empty batches so far
 
 
 def keyed_readings(raw: DataFrame) -> DataFrame:
