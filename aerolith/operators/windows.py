@@ -62,20 +62,28 @@ def first_n_per_group(df: DataFrame, keys: Sequence[str], n: int, order_by: Sequ
     return out if rank_name else out.drop(col)
 
 
-def with_ordered_index(df: DataFrame, name: str, first_key: str, rest_keys: Sequence[str] = ()) -> DataFrame:
+def with_ordered_index(df: DataFrame, name: str, first_key: str, rest_keys: Sequence[str] = (),
+                       slices: Sequence[Column] = ()) -> DataFrame:
     """Number rows 1..n in (first_key, rest_keys...) order without a single-partition window.
 
-    Rows are numbered inside each ``first_key`` group and shifted by the sizes of the smaller
-    groups; the group-size table has one row per distinct ``first_key``. Each group is
-    numbered in one task, so this suits keys whose groups are bounded (such as one row per
-    entity and period); for arbitrary rows use ``with_row_id``, which spreads over hash buckets.
+    Rows are numbered inside slices of each ``first_key`` group and shifted by the sizes of the
+    slices and groups before them. ``slices`` are expressions that never fall while ``rest_keys``
+    rise, such as a month for a time; one task numbers one slice, so a large group needs them.
     """
-    sizes = df.groupBy(F.col(first_key).alias("_oi_key")).agg(F.count(F.lit(1)).alias("_oi_n"))
-    offsets = sizes.select("_oi_key", F.coalesce(F.sum("_oi_n").over(
-        Window.orderBy(F.col("_oi_key").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_oi_off"))
-    rn = F.row_number().over(Window.partitionBy(first_key).orderBy(*rest_keys))
-    numbered = df.withColumn("_oi_rn", rn)
-    joined = numbered.join(offsets,
-                           on=numbered[first_key].eqNullSafe(offsets["_oi_key"]))
-    return joined.select(*df.columns, (F.col("_oi_off") + F.col("_oi_rn")).cast("bigint").alias(name))
+    part = F.struct(F.lit(0), *slices)
+    sizes = df.groupBy(F.col(first_key).alias("_oi_key"), part.alias("_oi_slice")).agg(F.count(F.lit(1)).alias("_oi_n"))
+    groups = sizes.groupBy(F.col("_oi_key").alias("_oi_group")).agg(F.sum("_oi_n").alias("_oi_n"))
+
+    def before(window):
+        return F.coalesce(F.sum("_oi_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    groups = groups.select("_oi_group", before(Window.orderBy("_oi_group")).alias("_oi_above"))
+    sizes = sizes.select("_oi_key", "_oi_slice", before(Window.partitionBy("_oi_key").orderBy("_oi_slice")).alias("_oi_off"))
+    offsets = sizes.join(groups, F.col("_oi_key").eqNullSafe(F.col("_oi_group")))
+    numbered = df.withColumn("_oi_part", part)
+    numbered = numbered.withColumn("_oi_rn", F.row_number().over(
+        Window.partitionBy(first_key, "_oi_part").orderBy(*rest_keys)))
+    joined = numbered.join(offsets, numbered[first_key].eqNullSafe(offsets["_oi_key"])
+                           & F.col("_oi_part").eqNullSafe(F.col("_oi_slice")))
+    number = F.col("_oi_above") + F.col("_oi_off") + F.col("_oi_rn")
+    return joined.select(*df.columns, number.cast("bigint").alias(name))
