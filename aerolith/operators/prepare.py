@@ -49,20 +49,14 @@ def impute(df: DataFrame, fills: dict[str, object]) -> DataFrame:
     return df.withColumns(exprs) if exprs else df
 
 
-def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fill nulls with each column's median."""
-    return impute(df, fit_medians(df, cols))
-
-
-def impute_mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fill nulls with each column's commonest value."""
-    return impute(df, fit_modes(df, cols))
-
-
 def fit_iqr_bounds(df: DataFrame, col: str, k: float = 1.5) -> tuple[float | None, float | None]:
     """(Q1 - k IQR, Q3 + k IQR) with exact quartiles."""
     rows = {r["prob"]: r["quantile"] for r in quantile_columns(df, [col], [0.25, 0.75]).collect()}
-    q1, q3 = rows.get(0.25), rows.get(0.75)
+    return iqr_bounds(rows.get(0.25), rows.get(0.75), k)
+
+
+def iqr_bounds(q1: float | None, q3: float | None, k: float) -> tuple[float | None, float | None]:
+    """The fences k IQR outside two quartiles; none for a column without values."""
     if q1 is None or q3 is None:
         return None, None
     return q1 - k * (q3 - q1), q3 + k * (q3 - q1)
@@ -102,16 +96,6 @@ def level_codes(df: DataFrame, cols: Sequence[str], base: int = 1) -> DataFrame:
     return counts.select("column", "value", code.cast("int").alias("code"), "n")
 
 
-def encode_levels(df: DataFrame, cols: Sequence[str], base: int = 1, suffix: str = "_enc") -> DataFrame:
-    """Add ``<col><suffix>`` integer codes for each column (sorted distinct values from ``base``)."""
-    codes = level_codes(df, cols, base)
-    out = df
-    for c in cols:
-        m = codes.where(F.col("column") == c).select(F.col("value").alias(c), F.col("code").alias(c + suffix))
-        out = out.join(m, on=c, how="left")
-    return out
-
-
 @dataclass
 class PrepareSpec:
     """What ``prepare_table`` does, in order: fill, flag, trim, deduplicate, scale."""
@@ -134,8 +118,8 @@ def prepare_table(df: DataFrame, spec: PrepareSpec, spark: SparkSession | None =
     """Fill gaps, flag the target, trim outliers, collapse equal rows and scale, in that order.
 
     The flag threshold and the outlier fences are fitted on the filled rows before trimming;
-    the scale is fitted on the rows that remain. The de-duplicated table is written before
-    the last fit so the plan is not computed twice.
+    the scale is fitted on the rows that remain (repeats don't change a minimum or maximum). The
+    written table is the finished one.
     """
     spark = spark or df.sparkSession
     fills: dict[str, object] = {}
@@ -143,21 +127,24 @@ def prepare_table(df: DataFrame, spec: PrepareSpec, spark: SparkSession | None =
     fills.update(fit_modes(df, spec.mode_cols))
     filled = impute(df, fills)
     spec.fitted["fills"] = fills
+    cut_cols = {spec.iqr_col, spec.flag_source if spec.flag_rule == "above_median" else None} - {None}
+    cuts = {(r["column"], r["prob"]): r["quantile"]
+            for r in (quantile_columns(filled, sorted(cut_cols), [0.25, 0.5, 0.75]).collect() if cut_cols else ())}
     if spec.flag_name:
         if spec.flag_rule == "equals":
             flag = F.when(F.col(spec.flag_source) == F.lit(spec.flag_value), 1).otherwise(0)
         else:
-            med = fit_medians(filled, [spec.flag_source])[spec.flag_source]
+            med = cuts.get((spec.flag_source, 0.5))
             spec.fitted["flag_median"] = med
             flag = F.when(F.col(spec.flag_source) > F.lit(med), 1).otherwise(0)
         filled = filled.withColumn(spec.flag_name, flag.cast("int"))
     if spec.iqr_col:
-        lo, hi = fit_iqr_bounds(filled, spec.iqr_col, spec.iqr_k)
+        lo, hi = iqr_bounds(cuts.get((spec.iqr_col, 0.25)), cuts.get((spec.iqr_col, 0.75)), spec.iqr_k)
         spec.fitted["iqr_bounds"] = (lo, hi)
         filled = filled.where(F.col(spec.iqr_col).between(lo, hi)) if lo is not None else filled.where(F.lit(False))
-    unique = materialize(filled.distinct(), spark, name)
+    unique = filled.distinct()
     if spec.scale_col:
-        bounds = fit_min_max(unique, spec.scale_col)
+        bounds = fit_min_max(filled, spec.scale_col)
         spec.fitted["scale_bounds"] = bounds
         unique = min_max_scale(unique, spec.scale_col, spec.scale_out or spec.scale_col + "_Norm", bounds)
-    return unique
+    return materialize(unique, spark, name)
