@@ -44,22 +44,6 @@ def month_abbreviation(month_number: Column | str) -> Column:
     return F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), _c(month_number))
 
 
-def utc_month_start(iso_text: Column | str) -> Column:
-    """First day (DATE) of the UTC calendar month of an ISO UTC text."""
-    return F.make_date(utc_year(iso_text), utc_month_number(iso_text), F.lit(1))
-
-
-def date_parts(ts: Column | str) -> dict[str, Column]:
-    """Year, month number, month abbreviation and month start of a timestamp (session zone)."""
-    t = _c(ts)
-    return {
-        "Year": F.year(t),
-        "month_number": F.month(t),
-        "Month": month_abbreviation(F.month(t)),
-        "month": F.trunc(t, "month"),
-    }
-
-
 def future_months(last_month: Column | str, horizon: int) -> Column:
     """Array of (h, first day of the month h months after ``last_month``) for h = 1..horizon."""
     start = _c(last_month)

@@ -19,11 +19,6 @@ def normalize_label(col: Column | str) -> Column:
     return F.upper(trim_unicode(col))
 
 
-def concat_text(*parts: Column | str) -> Column:
-    """Concatenate columns and literals; a plain ``str`` part is taken as a literal."""
-    return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
-
-
 def format_thousands(col: Column | str) -> Column:
     """Whole number with comma thousands separators, e.g. 1234567 -> '1,234,567'."""
     return F.format_number(F.col(col) if isinstance(col, str) else col, 0)

@@ -1,4 +1,4 @@
-"""Relational operators: projection, filters, semi/anti joins, keyed patches, unions, distinct."""
+"""Relational operators: filters by a mean, a position or top groups, keyed patches, repeats and top-k tables."""
 
 from __future__ import annotations
 
@@ -13,57 +13,27 @@ def rename_positional(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.toDF(*names)
 
 
-def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
-            first: Sequence[str] = ()) -> DataFrame:
-    """Select ``keep`` (or all), drop ``drop``, and move ``first`` to the front."""
-    cols = [c for c in (keep or df.columns) if c not in set(drop)]
-    return df.select(*first, *[c for c in cols if c not in set(first)])
-
-
-def derive(df: DataFrame, **exprs: Column) -> DataFrame:
-    """Add or overwrite columns in order, so a later expression may use an earlier one."""
-    for name, expr in exprs.items():
-        df = df.withColumn(name, expr)
-    return df
-
-
-def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows where any of ``cols`` is null; empty strings stay."""
-    return df.dropna(subset=list(cols))
-
-
-def filter_rows(df: DataFrame, *predicates: Column) -> DataFrame:
-    """Keep rows satisfying all predicates (a single filter Catalyst can push to the scan)."""
-    cond = F.lit(True)
-    for p in predicates:
-        cond = cond & p
-    return df.where(cond)
-
-
-def in_range(col: str, low: float, high: float) -> Column:
-    """Closed range predicate ``low <= col <= high``."""
-    return F.col(col).between(low, high)
-
-
 def filter_above_mean(df: DataFrame, col: str) -> DataFrame:
     """Rows whose ``col`` is strictly above the column mean (a scalar subquery, planned once)."""
     return df.where(F.col(col) > df.select(F.avg(col)).scalar())
 
 
-def replace_where(df: DataFrame, col: str, cond: Column, value, cast: str | None = None) -> DataFrame:
-    """Overwrite ``col`` with ``value`` where ``cond`` holds, optionally casting the column first."""
-    base = F.col(col).cast(cast) if cast else F.col(col)
-    return df.withColumn(col, F.when(cond, F.lit(value)).otherwise(base))
-
-
 def rows_at(df: DataFrame, positions: Sequence[int], pos_col: str) -> DataFrame:
     """Rows at 1-based ``positions`` of an ordered table numbered in ``pos_col``."""
     return df.where(F.col(pos_col).isin(list(positions)))
 
 
-def repeat_rows(df: DataFrame, times: str, copy: str = "copy") -> DataFrame:
-    """Repeat each row ``times`` times (a column), numbering copies 1..times."""
-    return df.withColumn(copy, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(times).cast("bigint"))))
+def repeat_rows(df: DataFrame, times: str, copy: str = "copy", chunk: int = 1 << 16) -> DataFrame:
+    """Repeat each row ``times`` times (a column), numbering copies 1..times; none for null or below 1.
+
+    A row is first cut into runs of ``chunk`` copies, which are dealt over all tasks, so one very
+    large count neither fills an array nor keeps a single task busy.
+    """
+    n = F.col(times).cast("bigint")
+    runs = df.where(n >= 1).withColumn("_run", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk))))
+    runs = runs.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    copies = F.sequence(F.col("_run") * chunk + 1, F.least(n, (F.col("_run") + 1) * chunk))
+    return runs.withColumn(copy, F.explode(copies)).drop("_run")
 
 
 def keep_top_groups(df: DataFrame, top: DataFrame, key: str) -> DataFrame:
@@ -71,49 +41,12 @@ def keep_top_groups(df: DataFrame, top: DataFrame, key: str) -> DataFrame:
     return df.join(F.broadcast(top.select(key)), on=df[key].eqNullSafe(top[key]), how="left_semi")
 
 
-def anti_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` with no match in ``right`` on ``on``."""
-    return left.join(right.select(*on), on=list(on), how="left_anti")
-
-
-def zip_by_position(left: DataFrame, right: DataFrame, pos: Sequence[str],
-                    suffixes: tuple[str, str] = ("_a", "_b")) -> DataFrame:
-    """Align two position-keyed tables; positions present on both sides."""
-    lcols = [c for c in left.columns if c not in pos]
-    rcols = [c for c in right.columns if c not in pos]
-    l2 = left.select(*pos, *[F.col(c).alias(c + suffixes[0]) for c in lcols])
-    r2 = right.select(*pos, *[F.col(c).alias(c + suffixes[1]) for c in rcols])
-    return l2.join(r2, on=list(pos), how="inner")
-
-
 def upsert_values(base: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace rows of ``base`` whose key appears in ``updates`` and append new keys."""
     kept = base.join(updates.select(*key), on=list(key), how="left_anti")
     return kept.unionByName(updates.select(*base.columns))
 
 
-def union_by_name(*dfs: DataFrame) -> DataFrame:
-    """Stack tables by column name, keeping repeats; absent columns become null."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out
-
-
-def distinct_rows(df: DataFrame, order_by: str | None = None) -> DataFrame:
-    """Collapse equal rows; with ``order_by``, keep each group's first ``order_by`` value."""
-    if order_by is None:
-        return df.distinct()
-    others = [c for c in df.columns if c != order_by]
-    return df.groupBy(*others).agg(F.min(order_by).alias(order_by)).select(*df.columns)
-
-
-def sort_rows(df: DataFrame, by: Sequence[str], desc: Sequence[bool] | bool = False) -> DataFrame:
-    """Sort with nulls last in either direction."""
-    flags = [desc] * len(by) if isinstance(desc, bool) else list(desc)
-    return df.orderBy(*[F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_last() for c, d in zip(by, flags)])
-
-
 def head(df: DataFrame, n: int, order_by: Sequence[Column], pos: str = "pos") -> DataFrame:
     """The first ``n`` rows in ``order_by`` order, numbered 1..n (Spark plans a top-k, no full sort)."""
     top = df.orderBy(*order_by).limit(n)
