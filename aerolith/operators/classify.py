@@ -50,16 +50,17 @@ def level_bins(cells: DataFrame, features: Sequence[str]) -> int:
 
 
 def train_forest(cells: DataFrame, features: Sequence[str], label: str, trees: int = 500, seed: int = 42,
-                 max_depth: int = 10, weight: str = "weight"):
+                 least_share: float = 0.0005, weight: str = "weight"):
     """A probability forest over numeric-coded features (codes are split on as ordered numbers).
 
     One feature is tried per split (the floor of the square root of three features), and
-    each tree's class probabilities are averaged by the model. Depth is capped at 10: on the
-    readings, depth 12 took seven times longer for under one point of held-out accuracy.
+    each tree's class probabilities are averaged by the model. Trees grow until a leaf would
+    hold less than ``least_share`` of all rows, or to depth 30, the deepest that Spark builds.
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(featuresCol="features", labelCol=label, weightCol=weight, numTrees=trees,
-                                    maxDepth=max_depth, featureSubsetStrategy="1", seed=seed,
+                                    maxDepth=30, minWeightFractionPerNode=least_share,
+                                    featureSubsetStrategy="1", seed=seed,
                                     subsamplingRate=1.0, bootstrap=True, impurity="gini")
     cells = cached_cells(cells)
     forest.setMaxBins(level_bins(cells, features))
