@@ -23,9 +23,12 @@ def long_values(df: DataFrame, cols: Sequence[str], name: str = "column", value:
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                    buckets: int = 64) -> DataFrame:
+                    buckets: int = 64, count: str | None = None) -> DataFrame:
     """One row per group and probability: ``by..., prob, quantile, n`` over non-null values.
 
+    Where ``df`` has been counted already, ``count`` names the column that says how often each
+    value occurs.
+
     Distinct values are split into ``buckets`` value ranges per group (boundaries from an
     approximate percentile of the distinct values, which only balances the work); bucket
     sizes give each bucket's starting rank, and values are ranked exactly inside each bucket,
@@ -34,8 +37,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     out_keys = list(by)
     by = out_keys or ["_all"]
     v = df.select(*[F.col(c) for c in out_keys] or [F.lit(0).alias("_all")],
-                  F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = v.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+                  F.col(value).cast("double").alias("_v"),
+                  (F.col(count) if count else F.lit(1)).cast("long").alias("_times")).where(
+        F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counts = v.groupBy(*by, "_v").agg(F.sum("_times").alias("_c"))
     fracs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
     bounds = counts.groupBy(*by).agg(F.percentile_approx("_v", fracs, 10000).alias("_bounds"))
     # Without groups the boundary table is a single row, so it is broadcast.
@@ -73,9 +78,10 @@ def quantile_columns(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
     return exact_quantiles(long_values(df, cols), "value", probs, by=["column"])
 
 
-def wide_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = ()) -> DataFrame:
+def wide_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = (),
+                   count: str | None = None) -> DataFrame:
     """Exact quantiles as named columns, one row per group: e.g. {"q1": .25, "median": .5}."""
-    long = exact_quantiles(df, value, list(probs.values()), by)
+    long = exact_quantiles(df, value, list(probs.values()), by, count=count)
     aggs = [F.max(F.when(F.col("prob") == F.lit(float(p)), F.col("quantile"))).alias(name)
             for name, p in probs.items()]
     return long.groupBy(*by).agg(*aggs)
