@@ -76,16 +76,14 @@ _CLEAN_TABLES: dict[tuple[str, str, str], str] = {}
 
 
 def _fingerprint(spark: SparkSession, path: str) -> str:
-    """Sizes and modification times of the files under ``path`` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(p, True)
-    parts = []
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))
+    """One value for the names, sizes and modification times of all files under ``path``.
+
+    Spark lists the files; their content isn't read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    found = files.agg(F.count("*").alias("n"), F.coalesce(F.sum("length"), F.lit(0)).alias("size"),
+                      F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash")).first()
+    return f"{found.n}:{found.size}:{found.hash}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
