@@ -7,6 +7,7 @@ import hashlib
 import hmac
 import re
 import string
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,21 @@ from aerolith.llm.common import map_batches, slices, text_rows
 from aerolith.session import read_table
 
 _DAYS = (dt.date(1900, 1, 1).toordinal(), dt.date(2100, 1, 1).toordinal())
-_FOUND = re.compile(
-    r"(?P<email>(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
-    r"|(?P<iban>\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b)"
-    r"|(?P<address>(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9]))"
-    r"|(?P<date>(?<![0-9./-])(?:[0-9]{4}([-/.])[0-9]{2}\5[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\6[0-9]{4})(?![0-9]|[./-][0-9]))"
-    r"|(?P<social>(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-]))"
-    r"|(?P<card>(?<![0-9-])[0-9](?:[\x20-]?[0-9]){12,18}(?![0-9-]))"
-    r"|(?P<phone>(?<![0-9+])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{2,4}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3,4}[\x20.-]?[0-9]{3,4}"
-    r"(?![0-9]))", re.ASCII)
+_KINDS = {
+    "email": r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "iban": r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
+    "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
+    "date": r"(?<![0-9./-])(?:[0-9]{4}(?P<a>[-/.])[0-9]{2}(?P=a)[0-9]{2}|[0-9]{2}(?P<b>[-/.])[0-9]{2}(?P=b)[0-9]{4})"
+            r"(?![0-9]|[./-][0-9])",
+    "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+    "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){12,18}(?![0-9])",
+    "phone": r"(?<![0-9+])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{2,4}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9])",
+}
+_FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _KINDS.items()), re.ASCII)
+_ALONE = {kind: re.compile(pattern, re.ASCII) for kind, pattern in _KINDS.items()}
+#: Leading digits and lengths that card issuers use.
+_ISSUED = re.compile(r"4(?:[0-9]{12}|[0-9]{15}|[0-9]{18})|(?:5[1-5]|2[2-7])[0-9]{14}|220[0-9]{13,16}|3[47][0-9]{13}"
+                     r"|3(?:0[0-5]|[689][0-9])[0-9]{11,16}|35[0-9]{14,17}|(?:5[06-8]|6[0-9])[0-9]{11,17}|8[12][0-9]{14,17}")
 
 
 class Feistel:
@@ -124,14 +131,51 @@ def pseudonym(kind: str, found: str, permute: Feistel) -> str | None:
     return _refill(found, digits[:kept] + f"{permute(int(rest), 10 ** len(rest), kind):0{len(rest)}d}", string.digits)
 
 
+def _readings(text: str, start: int, inside: bool) -> Iterator[tuple[str, int]]:
+    """Each kind and end that a value beginning at ``start`` may have, longer ones of a kind first.
+
+    Cards and IBANs may have taken in a neighbouring number or word, so they are also tried up to
+    each separator. One card number in ten is valid by chance; so a part of a longer run of digits
+    (``inside``: the run began before ``start``) also needs an issuer's leading digits and length.
+    """
+    for kind, pattern in _ALONE.items():
+        match = pattern.match(text, start)
+        if not match:
+            continue
+        ends = [match.end()]
+        if kind in ("card", "iban"):
+            ends += [e for e in range(match.end() - 1, start, -1) if text[e] in " -" and pattern.fullmatch(text, start, e)]
+        for end in ends:
+            part = inside or end < match.end() or "-" in (text[start - 1:start], text[end:end + 1])
+            if kind != "card" or not part or _ISSUED.fullmatch(re.sub("[ -]", "", text[start:end])):
+                yield kind, end
+
+
+def personal_values(text: str, new: Callable[[str, str], str | None]) -> Iterator[tuple[str, int, int, str]]:
+    """Kind, start, end and replacement of each value for which ``new(kind, value)`` isn't None, in order."""
+    at = tried = 0
+    while match := _FOUND.search(text, at):
+        start = match.start()
+        for kind, end in _readings(text, start, start < tried):
+            value = new(kind, text[start:end])
+            if value is not None:
+                yield kind, start, end, value
+                at = end
+                break
+        else:
+            at = start + 1
+        tried = max(tried, match.end())
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal values by pseudonyms; equal values get equal pseudonyms in all documents.
 
     Found are e-mail names, IBANs, card numbers, social security and phone numbers, dates (1900 to
-    2099) and IPv4 addresses. What has check digits or a calendar is validated first, and invalid
-    look-alikes stay. A Feistel network keyed with ``key`` permutes each kind within its format:
-    separators, lengths, country codes and mail domains stay, check digits are made anew, dates
-    stay dates. Whoever holds the key can invert it. Rows are independent, so there is no shuffle.
+    2099) and IPv4 addresses. What has check digits or a calendar is validated first; if that fails,
+    its shorter parts and the other kinds are tried, and look-alikes valid in no way stay. A Feistel
+    network keyed with ``key`` permutes each kind within its format: separators, lengths, country
+    codes and mail domains stay, check digits are made anew, dates stay dates. Whoever holds the key
+    can invert it. Rows are independent, so there is no shuffle.
 
     Returns one row per input row: ``doc_id``, ``text``, ``n_replaced``, ``replaced`` (array of
     ``kind``, and ``start`` and ``end`` in the original text, in code points). Null texts become
@@ -139,23 +183,26 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """
     def run(batches):
         permute, known = Feistel(hashlib.sha256(key.encode()).digest()), {}
+
+        def new(kind: str, value: str) -> str | None:
+            if (kind, value) not in known:
+                known[kind, value] = pseudonym(kind, value, permute)
+            return known[kind, value]
+
         spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         for batch in slices(batches):
             texts, replaced = [], []
-            known = known if len(known) < 100_000 else {}
+            if len(known) >= 100_000:
+                known.clear()
             for raw in batch["text"].to_pylist():
                 text, own = raw.decode("utf-8", "replace"), []
 
-                def new(match: re.Match) -> str:
-                    at = match.lastgroup, match[0]
-                    if at not in known:
-                        known[at] = pseudonym(*at, permute)
-                    if known[at] is None:
-                        return match[0]
-                    own.append({"kind": match.lastgroup, "start": match.start(), "end": match.end()})
-                    return known[at]
-
-                texts.append(_FOUND.sub(new, text) if re.search("[0-9@]", text) else text)
+                parts, done = [], 0
+                for kind, start, end, value in personal_values(text, new) if re.search("[0-9@]", text) else ():
+                    own.append({"kind": kind, "start": start, "end": end})
+                    parts += text[done:start], value
+                    done = end
+                texts.append("".join(parts) + text[done:])
                 replaced.append(own)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string()),
                                               pa.array([len(r) for r in replaced], pa.int32()), pa.array(replaced, spans)],

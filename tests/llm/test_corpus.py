@@ -176,6 +176,22 @@ def test_pseudonyms_keep_format_and_validity(spark):
     assert new.endswith("4111 1111 1111 1112") and re.search(r"\d{4}-\d{2}-\d{2}", new) and "@mail.example.com" in new
 
 
+@pytest.mark.parametrize("text, values", [  # Invented personal data.
+    ("4111 1111 1111 1111 12/27", ["4111 1111 1111 1111"]),
+    ("no. 12 4111-1111-1111-1111-123", ["4111-1111-1111-1111"]),
+    ("12-4111 1111 1111 1111", ["4111 1111 1111 1111"]),
+    ("BE68 5390 0754 7034 EUR", ["BE68 5390 0754 7034"]),
+    ("REF1 BE68 5390 0754 7034 EUR 10", ["BE68 5390 0754 7034"]),
+    ("555 123 4567 12 34 5", ["555 123 4567"]),
+    ("4111 1111 1111 1112 12", []),
+    ("11 12 13 14 15 16 17 18 19 20 21 22 23 24 25 26", []),
+])
+def test_personal_values_beside_other_numbers(text, values):
+    permute = pseudonyms.Feistel(b"key")
+    found = list(pseudonyms.personal_values(text, lambda kind, value: pseudonyms.pseudonym(kind, value, permute)))
+    assert [text[start:end] for _, start, end, _ in found] == values
+
+
 def test_toxicity_finds_held_out_texts(spark, docs, empty):
     # "grumbolt" and "vexnar..." are invented insults.
     rows = [(i, prose(40) + (" grumbolt vexnar" + VOCABULARY[i % 400] if i % 5 == 0 else "") + " " + prose(9), int(i % 5 == 0))
