@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -11,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm.common import SPACED, map_batches, shared, slices, text_rows, word_hashes
-from aerolith.session import materialize, read_table, ship_package
+from aerolith.llm.common import SPACED, map_batches, mix, slices, text_rows, word_hashes
+from aerolith.session import materialize, read_table, scratch_path
 
-#: Symbols besides the frequent words: the end of a text, and any other word.
-END, TAIL, FIRST_WORD = 0, 1, 2
-_BLOCK = 4096
+#: The word that ends each text, among the hashes of the others.
+END = np.uint64(0)
 _GROUP = 1 << 18
+_CHUNK = 1 << 24
+_CHUNKS = "chunk long, doc_id array<long>, held_out array<boolean>, lengths array<long>, words binary, symbols binary"
+_COUNTS = "chunk long, block int, words binary, counts binary"
 
 
 class Model(NamedTuple):
@@ -28,50 +29,29 @@ class Model(NamedTuple):
     emit: np.ndarray
 
 
-def _word_counts(batches, flush: int = 1 << 23) -> Iterator[pa.RecordBatch]:
-    def counted(held):
-        words, n = np.unique(np.concatenate(held), return_counts=True)
-        for k in range(0, len(words), 1 << 17):
-            yield pa.RecordBatch.from_arrays([pa.array(words[k:k + (1 << 17)].view(np.int64)),
-                                              pa.array(n[k:k + (1 << 17)])], ["word", "n"])
+class Totals(NamedTuple):
+    """What all chunks share: ``start`` and ``move`` as in ``Model``, tokens by state, and the number of words."""
 
-    held, size = [], 0
-    for batch in slices(batches):
-        held.append(word_hashes(batch["text"].to_pylist(), SPACED)[0])
-        size += len(held[-1])
-        if size >= flush:
-            yield from counted(held)
-            held, size = [], 0
-    if size:
-        yield from counted(held)
+    start: np.ndarray
+    move: np.ndarray
+    tokens: np.ndarray
+    kinds: int
 
+    def unigram(self, n: np.ndarray) -> np.ndarray:
+        """Smoothed probabilities of words counted ``n`` times; all unseen words share the last tenth of a count."""
+        return (n + 0.1) / (round(self.tokens.sum()) + 0.1 * (self.kinds + 1))
 
-def _frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``most`` of the most frequent words, sorted by hash, with their counts.
+    def model(self, counts: np.ndarray, weight: float) -> Model:
+        smooth = weight * self.unigram(np.rint(counts.sum(1)))
+        return Model(self.start, self.move, (counts + smooth[:, None]) / (self.tokens + weight))
 
-    A histogram over 64 steps per doubling of the count finds the least count to take.
-    """
-    step = F.floor(F.log2("n") * 64)
-    size, least = 0, 0
-    for r in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
-        size += r["count"]
-        if size > most:
-            least = r["step"] + 1
-            break
-    rows = counts.where(step >= least).collect()
-    words, n = np.array([r.word for r in rows], np.int64).view(np.uint64), np.array([r.n for r in rows], np.int64)
-    order = np.argsort(words)
-    return words[order], n[order]
-
-
-def _symbols(words: np.ndarray, known: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.full(len(words), TAIL, np.uint16)
-    place = np.minimum(np.searchsorted(known, words), len(known) - 1)
-    return np.where(known[place] == words, place + FIRST_WORD, TAIL).astype(np.uint16)
-
-
-def _groups(batches, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
+
+def _width(model: Model) -> type:
+    """The type of the symbols of a model."""
+    return np.uint16 if len(model.emit) <= 1 << 16 else np.uint32
+
+
+def _groups(batches, longest: int, width: type) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
     """Texts cut into pieces of at most ``longest`` symbols, in groups that fit a cache.
 
     Yields a (time x piece) matrix of symbols, pieces by falling length; their lengths; and for
@@ -80,7 +60,7 @@ def _groups(batches, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, lis
     def packed(pieces):
         pieces.sort(key=lambda p: -len(p[0]))
         lengths = np.array([len(p) for p, _ in pieces])
-        matrix = np.zeros((lengths[0], len(pieces)), np.uint16)
+        matrix = np.zeros((lengths[0], len(pieces)), pieces[0][0].dtype)
         for i, (piece, _) in enumerate(pieces):
             matrix[:len(piece), i] = piece
         return matrix, lengths, [owner for _, owner in pieces]
@@ -88,7 +68,7 @@ def _groups(batches, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, lis
     for batch in batches:
         pieces, size, text = [], 0, 0
         for raw in batch["symbols"].to_pylist():
-            own = np.frombuffer(raw, np.uint16)
+            own = np.frombuffer(raw, width)
             pieces += [(own[k:k + longest], text if k == 0 else ~text) for k in range(0, len(own), longest)]
             text, size = text + 1, size + len(own)
             if size >= _GROUP:
@@ -98,12 +78,12 @@ def _groups(batches, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, lis
             yield packed(pieces)
 
 
-def _expected_counts(batches, model: Model) -> Iterator[pa.RecordBatch]:
-    """The expected counts of one partition by the forward-backward recursion."""
+def _expected_counts(batches, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected counts of first states, moves and emissions by the forward-backward recursion."""
     states = len(model.start)
     start, move, emit = (x.astype(np.float32) for x in model)
     starts, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros(emit.shape)
-    for symbols, lengths, _ in _groups(batches, 256):
+    for symbols, lengths, _ in _groups(batches, 256, _width(model)):
         steps = len(symbols)
         alive = np.searchsorted(-lengths, -np.arange(steps), side="left")  # pieces longer than t
         seen = [emit[symbols[t, :alive[t]]] for t in range(steps)]
@@ -126,40 +106,7 @@ def _expected_counts(batches, model: Model) -> Iterator[pa.RecordBatch]:
         flat, weights = np.concatenate([symbols[t, :alive[t]] for t in range(steps)]), np.concatenate(seen)
         for k in range(states):
             emits[:, k] += np.bincount(flat, weights[:, k], len(emits))
-    blocks = [emits[k:k + _BLOCK] for k in range(0, len(emits), _BLOCK)] + [np.vstack((starts, moves))]
-    yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()),
-                                      pa.array([b.astype(np.float32).tobytes() for b in blocks], pa.binary())],
-                                     ["block", "counts"])
-
-
-def _added(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(x, np.float32).astype(np.float64) for x in table["counts"].to_pylist())
-    return pa.table({"block": table["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-
-def train(texts: DataFrame, unigram: np.ndarray, states: int, rounds: int, weight: float = 10.0) -> Model:
-    """Baum-Welch over all ``texts`` (column ``symbols``).
-
-    Each round, every partition computes expected counts under the present model; they are added
-    block by block, and the sums, whose size is fixed by the vocabulary, give the next model.
-    Training cuts texts into pieces of 256 symbols; scoring doesn't. ``weight`` counts of the
-    unigram distribution smooth each state.
-    """
-    random = np.random.default_rng(7)
-    emit = unigram[:, None] * random.uniform(0.5, 1.5, (len(unigram), states))
-    move = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
-    model = Model(np.full(states, 1 / states), move, emit / emit.sum(0))
-    ship_package(texts.sparkSession)
-    for _ in range(rounds):
-        sent = shared(texts.sparkSession, model)
-        parts = (texts.mapInArrow(lambda batches: _expected_counts(batches, sent.value), "block int, counts binary")
-                 .groupBy("block").applyInArrow(_added, "block int, counts binary").orderBy("block").collect())
-        if not parts:
-            break
-        blocks = [np.frombuffer(bytes(p.counts)).reshape(-1, states) for p in parts]
-        emits, rest = np.vstack(blocks[:-1]) + weight * unigram[:, None], blocks[-1] + 0.1
-        model = Model(rest[0] / rest[0].sum(), rest[1:] / rest[1:].sum(1, keepdims=True), emits / emits.sum(0))
-    return model
+    return starts, moves, emits
 
 
 def _log_likelihoods(batches, model: Model, piece: int = 128) -> Iterator[pa.RecordBatch]:
@@ -171,7 +118,7 @@ def _log_likelihoods(batches, model: Model, piece: int = 128) -> Iterator[pa.Rec
     states = len(model.start)
     for batch in batches:
         scores = []
-        for symbols, lengths, owners in _groups([batch], piece):
+        for symbols, lengths, owners in _groups([batch], piece, _width(model)):
             alive = np.searchsorted(-lengths, -np.arange(len(symbols)), side="left")
             first = np.array(owners) >= 0
             now = np.where(first[:, None, None], np.eye(states), model.move) * model.emit[symbols[0]][:, None, :]
@@ -199,15 +146,159 @@ def _log_likelihoods(batches, model: Model, piece: int = 128) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([batch["row"], pa.array(scores, pa.float64())], ["row", "model_score"])
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Whole numbers without loss in little space: byte plane by byte plane, as high bytes vary less."""
+    planes = np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _restored(raw: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(raw[8:], int.from_bytes(raw[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _squeezed_words(words: np.ndarray) -> bytes:
+    """Sorted words by their distances."""
+    return _squeezed(np.diff(words, prepend=np.uint64(0)))
+
+
+def _restored_words(raw: bytes) -> np.ndarray:
+    return np.cumsum(_restored(raw, np.uint64), dtype=np.uint64)
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts (words x states) as the 16-bit shares of the states and whole numbers of tokens, in two 16-bit halves."""
+    n = counts.sum(1)
+    shares = np.rint(counts / np.maximum(n, 1e-9)[:, None] * 65535).astype(np.uint16)
+    return _squeezed(np.concatenate((shares.T.ravel(), np.rint(n).astype(np.uint32).view(np.uint16))))
+
+
+def _unpacked(raw: bytes, states: int) -> np.ndarray:
+    halves = _restored(raw, np.uint16)
+    size = len(halves) // (states + 2)
+    shares = halves[:size * states].reshape(states, size).T.astype(np.float64)
+    return shares * (halves[size * states:].view(np.uint32) / np.maximum(shares.sum(1), 1))[:, None]
+
+
+def _chunks(batches) -> Iterator[pa.RecordBatch]:
+    """Neighbouring texts as numbers into the sorted list of their distinct words."""
+    for batch in slices(batches, _CHUNK):
+        hashes, bounds = word_hashes(batch["text"].to_pylist(), SPACED)
+        words, symbols = np.unique(np.insert(hashes, bounds[1:], END), return_inverse=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([batch["row"][0].as_py()], pa.int64()), pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
+             pa.array([batch["held_out"].to_pylist()], pa.list_(pa.bool_())),
+             pa.array([np.diff(bounds) + 1], pa.list_(pa.int64())),
+             pa.array([_squeezed_words(words)], pa.binary()),
+             pa.array([_squeezed(symbols.astype(np.uint32))], pa.binary())],
+            ["chunk", "doc_id", "held_out", "lengths", "words", "symbols"])
+
+
+def _texts(chunk: dict, model: Model) -> list[bytes]:
+    symbols, ends = _restored(chunk["symbols"], np.uint32).astype(_width(model)), np.cumsum(chunk["lengths"])
+    return [symbols[end - size:end].tobytes() for end, size in zip(ends, chunk["lengths"])]
+
+
+def _contribution(chunk: dict, model: Model, bits: int) -> pa.Table:
+    """A chunk's expected counts, cut by the high ``bits`` of the words, and in block -1 those that concern no word.
+
+    Words of held-out texts count nothing, but are listed, so that their counts come back.
+    """
+    words = _restored_words(chunk["words"])
+    texts = [t for t, held in zip(_texts(chunk, model), chunk["held_out"]) if not held]
+    starts, moves, emits = _expected_counts([{"symbols": pa.array(texts, pa.binary())}], model)
+    blocks = (words >> np.uint64(64 - bits)).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(blocks, prepend=-1))
+    parts = list(zip(cuts, np.append(cuts[1:], len(words))))
+    rest = np.concatenate((starts, moves.ravel(), emits.sum(0)))
+    return pa.table({"chunk": pa.array([chunk["chunk"]] * (len(parts) + 1), pa.int64()),
+                     "block": pa.array([-1] + [int(blocks[a]) for a, _ in parts], pa.int32()),
+                     "words": pa.array([b""] + [_squeezed_words(words[a:b]) for a, b in parts], pa.binary()),
+                     "counts": pa.array([rest.tobytes()] + [_packed(emits[a:b]) for a, b in parts], pa.binary())})
+
+
+def _added(table: pa.Table, states: int) -> pa.Table:
+    """Add the counts of one block over all chunks, and address the sums to each chunk that has the word.
+
+    What is for the driver has the chunk -1: the sums of block -1, and the number of trained words of other blocks.
+    """
+    block, raw = table["block"][0].as_py(), table["counts"].to_pylist()
+    if block < 0:
+        chunks, sums = [-1], [sum(np.frombuffer(x) for x in raw).tobytes()]
+    else:
+        lists = [_restored_words(x) for x in table["words"].to_pylist()]
+        words, place = np.unique(np.concatenate(lists), return_inverse=True)
+        counts = np.concatenate([_unpacked(x, states) for x in raw])
+        total = np.stack([np.bincount(place, counts[:, k], len(words)) for k in range(states)], axis=1)
+        ends = np.cumsum([len(x) for x in lists])
+        chunks = [-1] + table["chunk"].to_pylist()
+        sums = [np.float64((total.sum(1) > 0.5).sum()).tobytes()]
+        sums += [_packed(total[place[end - len(x):end]]) for end, x in zip(ends, lists)]
+    return pa.table({"chunk": pa.array(chunks, pa.int64()), "block": pa.array([block] * len(chunks), pa.int32()),
+                     "words": pa.array([b""] * len(chunks), pa.binary()), "counts": pa.array(sums, pa.binary())})
+
+
+def _own_counts(sums: pa.Table, states: int) -> np.ndarray:
+    """The counts of a chunk's words, in their order."""
+    return np.concatenate([_unpacked(x, states) for x in sums.sort_by("block")["counts"].to_pylist()])
+
+
+def _first_model(words: np.ndarray, states: int) -> Model:
+    """A start for training in which each word leans to states by its hash; word frequencies don't matter to it yet."""
+    keys = mix(np.arange(1, states + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    lean = 0.5 + (mix(words[:, None] ^ keys) >> np.uint64(11)) * 2.0 ** -53
+    return Model(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), lean)
+
+
+def train(chunks: DataFrame, states: int, rounds: int, weight: float) -> tuple[DataFrame, Totals]:
+    """Baum-Welch over the texts of ``chunks`` that aren't held out, with emissions for every word.
+
+    Each round, every chunk computes expected counts under the present model. They are added word
+    by word in Spark, and each chunk gets back the sums of its own words, so no task and not the
+    driver ever holds the whole vocabulary. Returns these sums and the totals. Training cuts texts
+    into pieces of 256 symbols; scoring doesn't.
+    """
+    spark, old = chunks.sparkSession, None
+    bits = max(6, (chunks.count() // 4).bit_length())
+
+    def first(batches):
+        for batch in batches:
+            for chunk in batch.to_pylist():
+                model = _first_model(_restored_words(chunk["words"]), states)
+                yield from _contribution(chunk, model, bits).to_batches()
+
+    sent = map_batches(chunks, first, _COUNTS)
+    for k in range(rounds):
+        path = scratch_path(spark, "word-sums")
+        sent.groupBy("block").applyInArrow(lambda table: _added(table, states), _COUNTS).write.parquet(path)
+        sums = spark.read.schema(_COUNTS).parquet(path)
+        own = sums.where("chunk = -1").select("block", "counts").collect()
+        rest = sum((np.frombuffer(bytes(r.counts)) for r in own if r.block < 0), np.zeros(states * (states + 2)))
+        start, move = rest[:states] + 0.1, rest[states:-states].reshape(states, states) + 0.1
+        totals = Totals(start / start.sum(), move / move.sum(1, keepdims=True), rest[-states:],
+                        int(sum(np.frombuffer(bytes(r.counts))[0] for r in own if r.block >= 0)))
+        sums = sums.where("chunk >= 0")
+
+        def again(chunk: pa.Table, sums: pa.Table) -> pa.Table:
+            return _contribution(chunk.to_pylist()[0], totals.model(_own_counts(sums, states), weight), bits)
+
+        sent = chunks.groupBy("chunk").cogroup(sums.groupBy("chunk")).applyInArrow(again, _COUNTS)
+        if old:  # the sums of the round before, written above
+            place = spark._jvm.org.apache.hadoop.fs.Path(old)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        old = path
+        spark._jvm.System.gc()  # lets Spark drop the shuffle files of past rounds
+    return sums, totals
+
+
 def language_model_scores(docs: DataFrame, held_out: str, states: int = 8, rounds: int = 5,
-                          vocabulary: int = 65_000) -> DataFrame:
+                          weight: float = 10.0) -> DataFrame:
     """Score every text with a hidden Markov model trained on the texts that aren't held out.
 
     ``held_out`` is a boolean SQL expression over ``doc_id``. Tokens are runs of anything but ASCII
-    white space, A-Z lower-cased, and one end per text. At most ``vocabulary`` (below 65,535)
-    frequent words have emission probabilities of their own in each state. All others share one
-    symbol and are told apart by their corpus counts, which are joined, not sent to tasks; so the
-    probabilities of all texts sum to one, whatever the corpus holds.
+    white space, A-Z lower-cased, and one end per text. Every word of the training texts has
+    emission probabilities of its own in each state, learned in ``rounds`` (one at least) and
+    smoothed by ``weight`` counts of the word frequencies.
 
     Returns one row per input row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` (log10 probability by smoothed word frequencies), ``score``
@@ -216,55 +307,25 @@ def language_model_scores(docs: DataFrame, held_out: str, states: int = 8, round
     """
     spark = docs.sparkSession
     rows = text_rows(docs).withColumn("held_out", F.coalesce(F.expr(held_out), F.lit(True)))
-    training = rows.where(~F.col("held_out"))
-    counts = materialize(map_batches(training, _word_counts, "word long, n long").groupBy("word")
-                         .agg(F.sum("n").alias("n")), spark, "word-counts")
-    total = counts.agg(F.count("*").alias("kinds"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    words, n = _frequent(counts, vocabulary)
-    known = shared(spark, words)
-
-    def scan(batches):
-        for batch in slices(batches):
-            hashes, bounds = word_hashes(batch["text"].to_pylist(), SPACED)
-            symbols = _symbols(hashes, known.value)
-            own = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:])]
-            tail = [hashes[s][symbols[s] == TAIL].view(np.int64) for s in own]
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["doc_id"], batch["held_out"], pa.array(np.diff(bounds) + 1, pa.int64()),
-                 pa.array([np.append(symbols[s], np.uint16(END)).tobytes() for s in own], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(t) for t in tail]), pa.int32()),
-                                          np.concatenate(tail)),
-                 _base_logs(symbols, own, n)],
-                ["row", "doc_id", "held_out", "n_tokens", "symbols", "tail", "frequent_logs"])
-
-    scanned = materialize(map_batches(rows, scan, "row long, doc_id long, held_out boolean, n_tokens long, "
-                                      "symbols binary, tail array<long>, frequent_logs double"), spark, "symbols")
-    ends = scanned.where(~F.col("held_out")).count()
-    tokens, kinds = total.n + ends, total.kinds + (ends > 0)
-    tail_mass = total.n - int(n.sum()) + 0.1 * (total.kinds - len(n) + 1)
-    unigram = np.concatenate(([ends + 0.1, tail_mass], n + 0.1))
-    model = train(scanned.where(~F.col("held_out")).select("symbols"), unigram / unigram.sum(), states, rounds)
-    sent = shared(spark, model)
-
-    rare = (scanned.select("row", F.explode("tail").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("tail_logs"),
-                                F.count("*").alias("n_tail"), F.count("n").alias("n_tail_known")))
-    scored = scanned.select("row", "symbols").mapInArrow(lambda batches: _log_likelihoods(batches, sent.value),
-                                                         "row long, model_score double")
-    mass, end_known, end_log = math.log10(tokens + 0.1 * (kinds + 1)), int(ends > 0), math.log10(ends + 0.1)
-    tail_logs, n_tail = F.coalesce("tail_logs", F.lit(0.0)), F.coalesce("n_tail", F.lit(0))
-    return (scanned.select("row", "doc_id", "held_out", "n_tokens", "frequent_logs").join(scored, "row")
-            .join(rare, "row", "left")
-            .select("doc_id", "held_out", "n_tokens",
-                    (F.col("n_tokens") - 1 + end_known - n_tail + F.coalesce("n_tail_known", F.lit(0))).alias("n_known"),
-                    F.lit(tokens).cast("long").alias("train_tokens"),
-                    (F.col("frequent_logs") + tail_logs + end_log - F.col("n_tokens") * mass).alias("base_score"),
-                    (F.col("model_score") + tail_logs - n_tail * math.log10(tail_mass)).alias("score")))
-
-
-def _base_logs(symbols: np.ndarray, own: list[slice], n: np.ndarray) -> pa.Array:
-    logs = np.concatenate(([0.0, 0.0], np.log10(n + 0.1)))[symbols]
-    return pa.array([float(logs[s].sum()) for s in own], pa.float64())
+    chunks = materialize(map_batches(rows, _chunks, _CHUNKS), spark, "chunks")
+    sums, totals = train(chunks, states, rounds, weight)
+
+    def score(chunk: pa.Table, sums: pa.Table) -> pa.Table:
+        chunk, counts = chunk.to_pylist()[0], _own_counts(sums, states)
+        model, n = totals.model(counts, weight), np.rint(counts.sum(1))
+        texts = _texts(chunk, model)
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts, pa.binary())], ["row", "symbols"])
+        scores = pa.Table.from_batches(_log_likelihoods([batch], model))["model_score"]
+        base, own = np.log10(totals.unigram(n)), [np.frombuffer(t, _width(model)) for t in texts]
+        return pa.table({
+            "doc_id": pa.array(chunk["doc_id"], pa.int64()), "held_out": pa.array(chunk["held_out"], pa.bool_()),
+            "n_tokens": pa.array(chunk["lengths"], pa.int64()),
+            "n_known": pa.array([int((n[t] > 0).sum()) for t in own], pa.int64()),
+            "train_tokens": pa.array([round(totals.tokens.sum())] * len(own), pa.int64()),
+            "base_score": pa.array([float(base[t].sum()) for t in own], pa.float64()), "score": scores})
+
+    return chunks.groupBy("chunk").cogroup(sums.groupBy("chunk")).applyInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -143,6 +143,21 @@ def test_language_model_on_odd_rows(docs, empty):
     assert language_model.language_model_scores(empty, "false").count() == 0
 
 
+def test_rare_words_have_their_own_emissions(spark):
+    """Two made-up languages of 40,000 words each, every word seen twice: only rare words tell them apart."""
+    words = np.array([f"{'xy'[k % 2]}{k}" for k in range(80_000)])
+    order = [RANDOM.permutation(40_000).reshape(-1, 200) * 2 + language for language in (0, 1) for _ in range(2)]
+    rows = [(i, " ".join(words[w])) for i, w in enumerate(np.concatenate(order))]
+    mixed = np.stack((order[0][:20, :100], order[2][:20, :100]), axis=2).reshape(20, 200)
+    pure = np.concatenate((order[0][:10], order[2][:10]))
+    rows += [(-1 - i, " ".join(words[w])) for i, w in enumerate(np.concatenate((pure, mixed)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in language_model.language_model_scores(docs, "doc_id < 0", states=2, rounds=12).collect()}
+    assert found[-1].train_tokens == 160_000 + 800 and found[-1].n_known == 201
+    gain = [found[-1 - i].score - found[-1 - i].base_score for i in range(40)]
+    assert min(gain[:20]) > max(gain[20:]) + 10
+
+
 def test_repeated_lines(spark, empty):
     line = "A line of words that is repeated."
     rows = [(2, f"{line}\nFirst own line of the second text."), (1, f"Own words come before it here. {line} End."), (3, None)]
