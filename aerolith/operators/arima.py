@@ -323,6 +323,55 @@ def grouped_forecast(monthly: DataFrame, keys: Sequence[str], month: str, value:
     return series.groupBy(*keys).applyInPandas(run, f"{key_schema}, {FORECAST_SCHEMA}")
 
 
+def month_number(months: pd.Series) -> np.ndarray:
+    """Months counted from year 0, so that differences are whole months."""
+    at = pd.to_datetime(months)
+    return (at.dt.year * 12 + at.dt.month).to_numpy()
+
+
+def backtest_series(months: np.ndarray, values: np.ndarray, hidden: int, m: int, min_months: int) -> dict | None:
+    """Forecast the last ``hidden`` months of a series from those before, and compare with what was observed.
+
+    ``months`` are month numbers in order, gaps left out. Only months before the hidden ones reach the fit;
+    gaps between them are filled linearly. If the series pauses before the hidden months, the
+    forecast starts after the last month it has. The naive forecast repeats the latest earlier value of the same
+    calendar month. Returns None if fewer than ``min_months`` months are left to learn from.
+    """
+    early = months <= months[-1] - hidden
+    if early.sum() < min_months:
+        return None
+    past = np.arange(months[early][0], months[early][-1] + 1)
+    filled = np.interp(past, months[early], values[early])
+    ahead, actual = months[~early] - past[-1], values[~early]
+    _, mean, sd = forecast_series(filled, int(ahead[-1]), m)
+    mean, sd = mean[ahead - 1], sd[ahead - 1]
+    same_month = filled[len(filled) - 1 - (-ahead) % m]
+    return {"n_train": int(early.sum()), "n_test": len(actual), "mae": float(np.mean(np.abs(mean - actual))),
+            "naive_mae": float(np.mean(np.abs(same_month - actual))),
+            "within95": float(np.mean(np.abs(actual - mean) <= Z95 * sd))}
+
+
+BACKTEST_SCHEMA = "n_train long, n_test long, mae double, naive_mae double, within95 double"
+
+
+def grouped_backtest(monthly: DataFrame, keys: Sequence[str], month: str, value: str, hidden: int = 24,
+                     m: int = 12, min_months: int = 24) -> DataFrame:
+    """Per key with enough earlier months: errors of the forecasts of its last ``hidden`` months."""
+    ship_package(monthly.sparkSession)
+    keys = list(keys)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.dropna(subset=[month, value])
+        pdf = pdf.assign(at=month_number(pdf[month])).sort_values("at")
+        found = backtest_series(pdf["at"].to_numpy(), pdf[value].to_numpy(float), hidden, m, min_months) if len(pdf) else None
+        return pd.DataFrame([{**{k: pdf[k].iloc[0] for k in keys}, **found}] if found else [],
+                            columns=keys + [c.split()[0] for c in BACKTEST_SCHEMA.split(", ")])
+
+    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in monthly.schema.fields if f.name in keys)
+    series = spread_groups(monthly.select(*keys, month, value), keys)
+    return series.groupBy(*keys).applyInPandas(run, f"{key_schema}, {BACKTEST_SCHEMA}")
+
+
 def grouped_fit(monthly: DataFrame, keys: Sequence[str], month: str, value: str, m: int = 12,
                 min_months: int = 3) -> DataFrame:
     """Per key: chosen orders, coefficients, innovation variance, AICc and a status."""

@@ -1,4 +1,4 @@
-"""Relational operators: filters by a mean, a position or top groups, keyed patches, repeats and top-k tables."""
+"""Relational operators: filters by a mean or top groups, keyed patches, repeats and top-k tables."""
 
 from __future__ import annotations
 
@@ -18,11 +18,6 @@ def filter_above_mean(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col) > df.select(F.avg(col)).scalar())
 
 
-def rows_at(df: DataFrame, positions: Sequence[int], pos_col: str) -> DataFrame:
-    """Rows at 1-based ``positions`` of an ordered table numbered in ``pos_col``."""
-    return df.where(F.col(pos_col).isin(list(positions)))
-
-
 def repeat_rows(df: DataFrame, times: str, copy: str = "copy", chunk: int = 1 << 16) -> DataFrame:
     """Repeat each row ``times`` times (a column), numbering copies 1..times; none for null or below 1.
 

@@ -17,6 +17,7 @@ from aerolith.functions.aqi import aqi_category
 from aerolith.functions.dates import month_abbreviation, parse_utc, utc_month_number, utc_year
 from aerolith.functions.text import normalize_label
 from aerolith.operators.aggregates import missing_audit as audit_columns
+from aerolith.operators.positions import rows_at_positions
 from aerolith.operators.windows import with_row_id
 from aerolith.session import read_table, scratch_path
 
@@ -151,6 +152,12 @@ def cleaning_stage_counts(spark: SparkSession, tables: str) -> DataFrame:
                          F.coalesce(prev - F.col("rows_after"), F.lit(0)).cast("bigint").alias("removed"))
 
 
+def readings_at_positions(spark: SparkSession, tables: str, positions: tuple[int, ...] = (3,),
+                          every: int | None = 1000) -> DataFrame:
+    """The clean readings at chosen positions in order of time, sensor, pollutant and value."""
+    return rows_at_positions(clean_table(spark, tables), ["datetime_clean", "sensor_id", "Pollutant", "value"], positions, every)
+
+
 def missing_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Nulls and blank strings per column of the raw readings, as the project's audit counts them."""
     return audit_columns(raw_readings(spark, tables))
@@ -185,6 +192,12 @@ WITH parsed AS (
 )
 """
 
+READINGS_AT_POSITIONS_SQL = CLEAN_READINGS_CTE + """
+SELECT * FROM (SELECT row_number() OVER (ORDER BY datetime_clean, sensor_id, Pollutant, value) AS pos,
+                      datetime_clean, sensor_id, Pollutant, value FROM clean)
+WHERE pos = 3 OR pos % 1000 = 0
+"""
+
 VALID_PM25_READINGS_SQL = CLEAN_READINGS_CTE + "SELECT * FROM valid"
 
 CLEANING_STAGE_COUNTS_SQL = CLEAN_READINGS_CTE + r"""

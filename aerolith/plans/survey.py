@@ -37,7 +37,7 @@ def typed_survey(spark: SparkSession, tables: str) -> DataFrame:
               ["age", "academic_pressure", "study_satisfaction", "study_hours", "financial_stress"]}
     typed = df.withColumns(as_int).withColumn(
         "depression", F.when(F.col("depression") == "Yes", True).when(F.col("depression") == "No", False))
-    return typed.select("gender", "age", "academic_pressure", "study_hours", "financial_stress", "depression")
+    return typed.select(*df.columns)
 
 
 def survey_prepare_spec(df: DataFrame) -> PrepareSpec:
@@ -191,7 +191,9 @@ SELECT CAST(k AS INTEGER) AS k, CAST(count(*) AS BIGINT) AS "rows" FROM (
 
 TYPED_SURVEY_SQL = """
 SELECT gender, TRY_CAST(trunc(age) AS INTEGER) AS age, TRY_CAST(trunc(academic_pressure) AS INTEGER) AS academic_pressure,
-       TRY_CAST(trunc(study_hours) AS INTEGER) AS study_hours, TRY_CAST(trunc(financial_stress) AS INTEGER) AS financial_stress,
+       TRY_CAST(trunc(study_satisfaction) AS INTEGER) AS study_satisfaction, sleep_duration, dietary_habits,
+       have_you_ever_had_suicidal_thoughts, TRY_CAST(trunc(study_hours) AS INTEGER) AS study_hours,
+       TRY_CAST(trunc(financial_stress) AS INTEGER) AS financial_stress, family_history_of_mental_illness,
        CASE depression WHEN 'Yes' THEN true WHEN 'No' THEN false END AS depression
 FROM survey_responses
 """

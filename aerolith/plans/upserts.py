@@ -11,10 +11,10 @@ so applying a batch again leaves the table unchanged.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.functions.text import normalize_label
@@ -63,9 +63,23 @@ def _read_parts(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
     return spark.read.option("basePath", table).parquet(*paths).drop("v")
 
 
-def read_keyed(spark: SparkSession, table: str) -> DataFrame | None:
-    """The current keyed table (newest version of every partition), or None if nothing was merged yet."""
+def was_merged(spark: SparkSession, table: str, batch_id: str) -> bool:
+    return batch_id in _commits(spark, table).values()
+
+
+def period_year(partition: str) -> Column:
+    """The UTC calendar year by which the keyed table is partitioned."""
+    return F.year(F.to_utc_timestamp(F.col(partition), F.current_timezone()))
+
+
+def read_keyed(spark: SparkSession, table: str, years: Iterable[int] | None = None) -> DataFrame | None:
+    """The current keyed table (newest version of every partition), of all or of some period years.
+
+    None if nothing was merged yet, or nothing in these years.
+    """
     parts = _current_parts(spark, table)
+    if years is not None:
+        parts = {year: parts[year] for year in years if year in parts}
     return _read_parts(spark, table, sorted(parts.values())).drop("_part") if parts else None
 
 
@@ -77,7 +91,8 @@ def reduce_latest(batch: DataFrame, key: Sequence[str], ts: str, value: str) ->
 
 
 def merge_latest(spark: SparkSession, table: str, batch: DataFrame, batch_id: str, key: Sequence[str] = UPSERT_KEY,
-                 ts: str = "fetched_at", value: str = "value", partition: str = "datetime_clean") -> DataFrame:
+                 ts: str = "fetched_at", value: str = "value", partition: str = "datetime_clean",
+                 counted: bool = True) -> DataFrame:
     """Merge ``batch`` into the keyed table at ``table`` and return the current table.
 
     A new key is inserted; an existing key takes the batch's row when it is later. The table is
@@ -85,13 +100,15 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, batch_id: st
     the years present in the batch: they go into a new version folder, while untouched years
     stay in older ones. A batch id that was already applied is skipped. Data and batch id take
     effect together, so a merge that was cut short leaves no trace and can be run again. One
-    merge at a time may write to a table.
+    merge at a time may write to a table. ``versions`` counts the rows seen for a key; a batch that isn't
+    ``counted`` adds none, so merging it again under another id changes nothing.
     """
-    if batch_id in _commits(spark, table).values() and (merged := read_keyed(spark, table)) is not None:
+    if was_merged(spark, table, batch_id) and (merged := read_keyed(spark, table)) is not None:
         return merged
-    part = F.year(F.to_utc_timestamp(F.col(partition), F.current_timezone())).alias("_part")
-    batch = batch.withColumn("_part", part)
+    batch = batch.withColumn("_part", period_year(partition))
     reduced = reduce_latest(batch, [*key, "_part"], ts, value)
+    if not counted:
+        reduced = reduced.withColumn("versions", F.lit(0).cast("bigint"))
     current = _current_parts(spark, table)
     prior_paths = []
     if current:
@@ -119,11 +136,14 @@ def keyed_readings(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("Pollutant", normalize_label("parameter_name"))
 
 
+def merge_raw_readings(spark: SparkSession, table: str, tables: str) -> DataFrame:
+    """Merge the landed reading table into the keyed table at ``table``."""
+    return merge_latest(spark, table, keyed_readings(raw_readings(spark, tables)), "aq_readings")
+
+
 def latest_reading_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """One current value per sensor, pollutant and period; a later fetch replaces an earlier one."""
-    table = scratch_path(spark, "latest_readings")
-    batch = keyed_readings(raw_readings(spark, tables))
-    merged = merge_latest(spark, table, batch, "aq_readings")
+    merged = merge_raw_readings(spark, scratch_path(spark, "latest_readings"), tables)
     return merged.select(*UPSERT_KEY, "value", "fetched_at", "versions")
 
 

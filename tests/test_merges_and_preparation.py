@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolith.operators.prepare import PrepareSpec, prepare_table
-from aerolith.operators.relational import repeat_rows, rows_at
+from aerolith.operators.relational import repeat_rows
 from aerolith.operators.windows import with_ordered_index
 from aerolith.plans import upserts
 from aerolith.session import scratch_path
@@ -68,7 +68,6 @@ def test_positions_in_an_order_numbered_by_slices(spark):
     numbered = with_ordered_index(df, "k", "s", ["t"], slices=[F.floor(F.col("t") / 10)])
     expected = sorted(rows, key=lambda r: tuple((x is not None, x or 0) for x in r))
     assert [tuple(r) for r in numbered.orderBy("k").select("s", "t").collect()] == expected
-    assert {(r.s, r.t) for r in rows_at(numbered, [1, 7, 99], "k").collect()} == {expected[0], expected[6]}
 
 
 def test_repeated_keys_are_valid_json(spark):
