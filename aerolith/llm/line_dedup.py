@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 from aerolith.llm.common import ALPHANUMERIC, map_batches, slices, text_rows
 from aerolith.session import materialize, read_table
 
-_UNIT = re.compile(rb"[^\n]*?(?:[.!?]+(?=\s)|\n|$)", re.DOTALL)
+_UNIT_END = re.compile(rb"[.!?](?=\s)|\n")
 
 
 def _units(raw: bytes, least_words: int) -> list[dict]:
     """Byte offsets and 128-bit digests of a text's units: lines, long ones cut at sentence ends."""
-    found = []
-    for match in _UNIT.finditer(raw):
-        words = match[0].translate(ALPHANUMERIC).split()
+    found, start = [], 0
+    for end in [*(match.end() for match in _UNIT_END.finditer(raw)), len(raw)]:
+        begin, start = start, end
+        words = raw[begin:end].translate(ALPHANUMERIC).split()
         if len(words) >= least_words:
             digest = xxhash.xxh3_128_intdigest(b" ".join(words))
-            found.append({"start": match.start(), "end": match.end(), "high": (digest >> 64) - 2**63,
+            found.append({"start": begin, "end": end, "high": (digest >> 64) - 2**63,
                           "low": (digest & (2**64 - 1)) - 2**63})
     return found
 
