@@ -30,20 +30,23 @@ class Model(NamedTuple):
 
 
 class Totals(NamedTuple):
-    """What all chunks share: ``start`` and ``move`` as in ``Model``, tokens by state, and the number of words."""
+    """What all chunks share: ``start`` and ``move`` as in ``Model``, expected tokens by state, and whole numbers
+    of training tokens (``size``) and distinct words (``kinds``)."""
 
     start: np.ndarray
     move: np.ndarray
     tokens: np.ndarray
+    size: int
     kinds: int
 
     def unigram(self, n: np.ndarray) -> np.ndarray:
         """Smoothed probabilities of words counted ``n`` times; all unseen words share the last tenth of a count."""
-        return (n + 0.1) / (round(self.tokens.sum()) + 0.1 * (self.kinds + 1))
+        return (n + 0.1) / (self.size + 0.1 * (self.kinds + 1))
 
-    def model(self, counts: np.ndarray, weight: float) -> Model:
-        smooth = weight * self.unigram(np.rint(counts.sum(1)))
-        return Model(self.start, self.move, (counts + smooth[:, None]) / (self.tokens + weight))
+    def model(self, counts: np.ndarray, share: float) -> Model:
+        """Emissions are those learned for a state, but for a ``share`` that follows the word frequencies."""
+        learned = counts / np.maximum(self.tokens, 1e-9)
+        return Model(self.start, self.move, (1 - share) * learned + share * self.unigram(np.rint(counts.sum(1)))[:, None])
 
 
 def _width(model: Model) -> type:
@@ -166,18 +169,19 @@ def _restored_words(raw: bytes) -> np.ndarray:
     return np.cumsum(_restored(raw, np.uint64), dtype=np.uint64)
 
 
-def _packed(counts: np.ndarray) -> bytes:
-    """Counts (words x states) as the 16-bit shares of the states and whole numbers of tokens, in two 16-bit halves."""
-    n = counts.sum(1)
-    shares = np.rint(counts / np.maximum(n, 1e-9)[:, None] * 65535).astype(np.uint16)
-    return _squeezed(np.concatenate((shares.T.ravel(), np.rint(n).astype(np.uint32).view(np.uint16))))
+def _packed(counts: np.ndarray, n: np.ndarray) -> bytes:
+    """Expected counts (words x states) as 16-bit shares of the states, and whole counts ``n`` in four 16-bit parts."""
+    shares = np.rint(counts / np.maximum(counts.sum(1), 1e-9)[:, None] * 65535).astype(np.uint16)
+    parts = n.astype(np.uint64).view(np.uint16).reshape(-1, 4)
+    return _squeezed(np.concatenate((shares.T.ravel(), parts.T.ravel())))
 
 
 def _unpacked(raw: bytes, states: int) -> np.ndarray:
     halves = _restored(raw, np.uint16)
-    size = len(halves) // (states + 2)
+    size = len(halves) // (states + 4)
     shares = halves[:size * states].reshape(states, size).T.astype(np.float64)
-    return shares * (halves[size * states:].view(np.uint32) / np.maximum(shares.sum(1), 1))[:, None]
+    n = np.ascontiguousarray(halves[size * states:].reshape(4, size).T).view(np.uint64).ravel()
+    return shares * (n / np.maximum(shares.sum(1), 1))[:, None]
 
 
 def _chunks(batches) -> Iterator[pa.RecordBatch]:
@@ -207,6 +211,7 @@ def _contribution(chunk: dict, model: Model, bits: int) -> pa.Table:
     words = _restored_words(chunk["words"])
     texts = [t for t, held in zip(_texts(chunk, model), chunk["held_out"]) if not held]
     starts, moves, emits = _expected_counts([{"symbols": pa.array(texts, pa.binary())}], model)
+    n = np.bincount(np.frombuffer(b"".join(texts), _width(model)), minlength=len(words))
     blocks = (words >> np.uint64(64 - bits)).astype(np.int64)
     cuts = np.flatnonzero(np.diff(blocks, prepend=-1))
     parts = list(zip(cuts, np.append(cuts[1:], len(words))))
@@ -214,7 +219,7 @@ def _contribution(chunk: dict, model: Model, bits: int) -> pa.Table:
     return pa.table({"chunk": pa.array([chunk["chunk"]] * (len(parts) + 1), pa.int64()),
                      "block": pa.array([-1] + [int(blocks[a]) for a, _ in parts], pa.int32()),
                      "words": pa.array([b""] + [_squeezed_words(words[a:b]) for a, b in parts], pa.binary()),
-                     "counts": pa.array([rest.tobytes()] + [_packed(emits[a:b]) for a, b in parts], pa.binary())})
+                     "counts": pa.array([rest.tobytes()] + [_packed(emits[a:b], n[a:b]) for a, b in parts], pa.binary())})
 
 
 def _added(table: pa.Table, states: int) -> pa.Table:
@@ -233,7 +238,8 @@ def _added(table: pa.Table, states: int) -> pa.Table:
         ends = np.cumsum([len(x) for x in lists])
         chunks = [-1] + table["chunk"].to_pylist()
         sums = [np.float64((total.sum(1) > 0.5).sum()).tobytes()]
-        sums += [_packed(total[place[end - len(x):end]]) for end, x in zip(ends, lists)]
+        n = np.rint(total.sum(1))
+        sums += [_packed(total[at], n[at]) for at in (place[end - len(x):end] for end, x in zip(ends, lists))]
     return pa.table({"chunk": pa.array(chunks, pa.int64()), "block": pa.array([block] * len(chunks), pa.int32()),
                      "words": pa.array([b""] * len(chunks), pa.binary()), "counts": pa.array(sums, pa.binary())})
 
@@ -250,7 +256,7 @@ def _first_model(words: np.ndarray, states: int) -> Model:
     return Model(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), lean)
 
 
-def train(chunks: DataFrame, states: int, rounds: int, weight: float) -> tuple[DataFrame, Totals]:
+def train(chunks: DataFrame, states: int, rounds: int, share: float) -> tuple[DataFrame, Totals]:
     """Baum-Welch over the texts of ``chunks`` that aren't held out, with emissions for every word.
 
     Each round, every chunk computes expected counts under the present model. They are added word
@@ -259,7 +265,9 @@ def train(chunks: DataFrame, states: int, rounds: int, weight: float) -> tuple[D
     into pieces of 256 symbols; scoring doesn't.
     """
     spark, old = chunks.sparkSession, None
-    bits = max(6, (chunks.count() // 4).bit_length())
+    lengths = F.expr("aggregate(zip_with(lengths, held_out, (n, held) -> if(held, 0L, n)), 0L, (total, n) -> total + n)")
+    number, size = chunks.agg(F.count("*"), F.coalesce(F.sum(lengths), F.lit(0))).first()
+    bits = max(6, (number // 4).bit_length())
 
     def first(batches):
         for batch in batches:
@@ -275,12 +283,12 @@ def train(chunks: DataFrame, states: int, rounds: int, weight: float) -> tuple[D
         own = sums.where("chunk = -1").select("block", "counts").collect()
         rest = sum((np.frombuffer(bytes(r.counts)) for r in own if r.block < 0), np.zeros(states * (states + 2)))
         start, move = rest[:states] + 0.1, rest[states:-states].reshape(states, states) + 0.1
-        totals = Totals(start / start.sum(), move / move.sum(1, keepdims=True), rest[-states:],
+        totals = Totals(start / start.sum(), move / move.sum(1, keepdims=True), rest[-states:], size,
                         int(sum(np.frombuffer(bytes(r.counts))[0] for r in own if r.block >= 0)))
         sums = sums.where("chunk >= 0")
 
         def again(chunk: pa.Table, sums: pa.Table) -> pa.Table:
-            return _contribution(chunk.to_pylist()[0], totals.model(_own_counts(sums, states), weight), bits)
+            return _contribution(chunk.to_pylist()[0], totals.model(_own_counts(sums, states), share), bits)
 
         sent = chunks.groupBy("chunk").cogroup(sums.groupBy("chunk")).applyInArrow(again, _COUNTS)
         if old:  # the sums of the round before, written above
@@ -292,13 +300,13 @@ def train(chunks: DataFrame, states: int, rounds: int, weight: float) -> tuple[D
 
 
 def language_model_scores(docs: DataFrame, held_out: str, states: int = 8, rounds: int = 5,
-                          weight: float = 10.0) -> DataFrame:
+                          share: float = 0.2) -> DataFrame:
     """Score every text with a hidden Markov model trained on the texts that aren't held out.
 
     ``held_out`` is a boolean SQL expression over ``doc_id``. Tokens are runs of anything but ASCII
     white space, A-Z lower-cased, and one end per text. Every word of the training texts has
-    emission probabilities of its own in each state, learned in ``rounds`` (one at least) and
-    smoothed by ``weight`` counts of the word frequencies.
+    emission probabilities of its own in each state, learned in ``rounds`` (one at least). A ``share``
+    of each state's emissions follows the word frequencies, which is what rare and unseen words rest on.
 
     Returns one row per input row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` (log10 probability by smoothed word frequencies), ``score``
@@ -308,11 +316,11 @@ def language_model_scores(docs: DataFrame, held_out: str, states: int = 8, round
     spark = docs.sparkSession
     rows = text_rows(docs).withColumn("held_out", F.coalesce(F.expr(held_out), F.lit(True)))
     chunks = materialize(map_batches(rows, _chunks, _CHUNKS), spark, "chunks")
-    sums, totals = train(chunks, states, rounds, weight)
+    sums, totals = train(chunks, states, rounds, share)
 
     def score(chunk: pa.Table, sums: pa.Table) -> pa.Table:
         chunk, counts = chunk.to_pylist()[0], _own_counts(sums, states)
-        model, n = totals.model(counts, weight), np.rint(counts.sum(1))
+        model, n = totals.model(counts, share), np.rint(counts.sum(1))
         texts = _texts(chunk, model)
         batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts, pa.binary())], ["row", "symbols"])
         scores = pa.Table.from_batches(_log_likelihoods([batch], model))["model_score"]
@@ -321,7 +329,7 @@ def language_model_scores(docs: DataFrame, held_out: str, states: int = 8, round
             "doc_id": pa.array(chunk["doc_id"], pa.int64()), "held_out": pa.array(chunk["held_out"], pa.bool_()),
             "n_tokens": pa.array(chunk["lengths"], pa.int64()),
             "n_known": pa.array([int((n[t] > 0).sum()) for t in own], pa.int64()),
-            "train_tokens": pa.array([round(totals.tokens.sum())] * len(own), pa.int64()),
+            "train_tokens": pa.array([totals.size] * len(own), pa.int64()),
             "base_score": pa.array([float(base[t].sum()) for t in own], pa.float64()), "score": scores})
 
     return chunks.groupBy("chunk").cogroup(sums.groupBy("chunk")).applyInArrow(
