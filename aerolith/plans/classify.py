@@ -7,8 +7,6 @@ confusion counts and feature importance. Fitted models are saved under the check
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from aerolith.operators.classify import (accuracy, confusion_matrix, predict_cla
                                          weighted_cells)
 from aerolith.operators.prepare import level_codes
 from aerolith.operators.sampling import take_first_by_hash
-from aerolith.plans.readings import clean_with_row_ids
+from aerolith.plans.readings import clean_with_row_ids, input_version
 from aerolith.session import scratch_path
 
 SEED = 42
@@ -59,13 +57,13 @@ def _band(code) -> F.Column:
     return F.element_at(F.array(*[F.lit(b) for b in AQI_BANDS]), code + 1)
 
 
-# Fitted models of this application, by (application id, table folder, kind): several jobs
-# read the same models, and each was saved when it was trained.
-_FITTED: dict[tuple[str, str, str], tuple] = {}
+# Fitted models by the version of the raw readings and their kind: several jobs read the same models,
+# and each was saved when it was trained. New readings lead to a new model.
+_FITTED: dict[tuple, tuple] = {}
 
 
 def _memo(spark: SparkSession, tables: str, kind: str, fit):
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables), kind)
+    key = (*input_version(spark, tables), kind)
     if key not in _FITTED:
         _FITTED[key] = fit()
     return _FITTED[key]

@@ -87,6 +87,12 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
     return f"{found.n}:{found.size}:{found.hash}"
 
 
+def input_version(spark: SparkSession, tables: str) -> tuple[str, str, str]:
+    """What results derived from the raw readings are remembered by: application, path and state of the files."""
+    path = os.path.join(tables, "aq_readings.parquet")
+    return spark.sparkContext.applicationId, os.path.abspath(path), _fingerprint(spark, path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -99,8 +105,7 @@ def clean_table(spark: SparkSession, tables: str) -> DataFrame:
     Rows are sorted by pollutant within each file, so filters on ``Pollutant`` skip row groups
     through Parquet statistics. A changed raw table (other files, sizes or times) is cleaned again.
     """
-    raw_path = os.path.join(tables, "aq_readings.parquet")
-    key = (spark.sparkContext.applicationId, os.path.abspath(raw_path), _fingerprint(spark, raw_path))
+    key = input_version(spark, tables)
     if key not in _CLEAN_TABLES or not _exists(spark, os.path.join(_CLEAN_TABLES[key], "_SUCCESS")):
         path = scratch_path(spark, "clean_readings")
         clean_readings(raw_readings(spark, tables)).sortWithinPartitions("Pollutant").write.mode("error").parquet(path)
