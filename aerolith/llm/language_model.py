@@ -43,10 +43,11 @@ class Totals(NamedTuple):
         """Smoothed probabilities of words counted ``n`` times; all unseen words share the last tenth of a count."""
         return (n + 0.1) / (self.size + 0.1 * (self.kinds + 1))
 
-    def model(self, counts: np.ndarray, share: float) -> Model:
-        """Emissions are those learned for a state, but for a ``share`` that follows the word frequencies."""
-        learned = counts / np.maximum(self.tokens, 1e-9)
-        return Model(self.start, self.move, (1 - share) * learned + share * self.unigram(np.rint(counts.sum(1)))[:, None])
+    def model(self, counts: np.ndarray, weight: float) -> Model:
+        """Emissions as learned, smoothed by ``weight`` tokens of the word frequencies; no state knows more of unseen words."""
+        n = np.rint(counts.sum(1))
+        usual = self.unigram(n)[:, None]
+        return Model(self.start, self.move, np.where(n[:, None] > 0, (counts + weight * usual) / (self.tokens + weight), usual))
 
 
 def _width(model: Model) -> type:
@@ -170,17 +171,21 @@ def _restored_words(raw: bytes) -> np.ndarray:
 
 
 def _packed(counts: np.ndarray, n: np.ndarray) -> bytes:
-    """Expected counts (words x states) as 16-bit shares of the states, and whole counts ``n`` in four 16-bit parts."""
+    """Expected counts (words x states) as 16-bit shares of the states, and whole counts ``n`` in four 16-bit parts.
+
+    The first state's share is what the others leave, so it isn't stored.
+    """
     shares = np.rint(counts / np.maximum(counts.sum(1), 1e-9)[:, None] * 65535).astype(np.uint16)
     parts = n.astype(np.uint64).view(np.uint16).reshape(-1, 4)
-    return _squeezed(np.concatenate((shares.T.ravel(), parts.T.ravel())))
+    return _squeezed(np.concatenate((shares.T[1:].ravel(), parts.T.ravel())))
 
 
 def _unpacked(raw: bytes, states: int) -> np.ndarray:
     halves = _restored(raw, np.uint16)
-    size = len(halves) // (states + 4)
-    shares = halves[:size * states].reshape(states, size).T.astype(np.float64)
-    n = np.ascontiguousarray(halves[size * states:].reshape(4, size).T).view(np.uint64).ravel()
+    size = len(halves) // (states + 3)
+    others = halves[:size * (states - 1)].reshape(states - 1, size).T.astype(np.float64)
+    shares = np.column_stack((np.maximum(65535 - others.sum(1), 0), others))
+    n = np.ascontiguousarray(halves[size * (states - 1):].reshape(4, size).T).view(np.uint64).ravel()
     return shares * (n / np.maximum(shares.sum(1), 1))[:, None]
 
 
@@ -256,7 +261,7 @@ def _first_model(words: np.ndarray, states: int) -> Model:
     return Model(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), lean)
 
 
-def train(chunks: DataFrame, states: int, rounds: int, share: float) -> tuple[DataFrame, Totals]:
+def train(chunks: DataFrame, states: int, rounds: int, weight: float) -> tuple[DataFrame, Totals]:
     """Baum-Welch over the texts of ``chunks`` that aren't held out, with emissions for every word.
 
     Each round, every chunk computes expected counts under the present model. They are added word
@@ -288,7 +293,7 @@ def train(chunks: DataFrame, states: int, rounds: int, share: float) -> tuple[Da
         sums = sums.where("chunk >= 0")
 
         def again(chunk: pa.Table, sums: pa.Table) -> pa.Table:
-            return _contribution(chunk.to_pylist()[0], totals.model(_own_counts(sums, states), share), bits)
+            return _contribution(chunk.to_pylist()[0], totals.model(_own_counts(sums, states), weight), bits)
 
         sent = chunks.groupBy("chunk").cogroup(sums.groupBy("chunk")).applyInArrow(again, _COUNTS)
         if old:  # the sums of the round before, written above
@@ -300,13 +305,14 @@ def train(chunks: DataFrame, states: int, rounds: int, share: float) -> tuple[Da
 
 
 def language_model_scores(docs: DataFrame, held_out: str, states: int = 8, rounds: int = 5,
-                          share: float = 0.2) -> DataFrame:
+                          weight: float = 10.0) -> DataFrame:
     """Score every text with a hidden Markov model trained on the texts that aren't held out.
 
     ``held_out`` is a boolean SQL expression over ``doc_id``. Tokens are runs of anything but ASCII
     white space, A-Z lower-cased, and one end per text. Every word of the training texts has
-    emission probabilities of its own in each state, learned in ``rounds`` (one at least). A ``share``
-    of each state's emissions follows the word frequencies, which is what rare and unseen words rest on.
+    emission probabilities of its own in each state, learned in ``rounds`` (one at least) and
+    smoothed by ``weight`` tokens of the word frequencies. Words that training never saw are equally
+    likely in all states.
 
     Returns one row per input row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` (log10 probability by smoothed word frequencies), ``score``
@@ -316,11 +322,11 @@ def language_model_scores(docs: DataFrame, held_out: str, states: int = 8, round
     spark = docs.sparkSession
     rows = text_rows(docs).withColumn("held_out", F.coalesce(F.expr(held_out), F.lit(True)))
     chunks = materialize(map_batches(rows, _chunks, _CHUNKS), spark, "chunks")
-    sums, totals = train(chunks, states, rounds, share)
+    sums, totals = train(chunks, states, rounds, weight)
 
     def score(chunk: pa.Table, sums: pa.Table) -> pa.Table:
         chunk, counts = chunk.to_pylist()[0], _own_counts(sums, states)
-        model, n = totals.model(counts, share), np.rint(counts.sum(1))
+        model, n = totals.model(counts, weight), np.rint(counts.sum(1))
         texts = _texts(chunk, model)
         batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts, pa.binary())], ["row", "symbols"])
         scores = pa.Table.from_batches(_log_likelihoods([batch], model))["model_score"]
