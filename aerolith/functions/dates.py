@@ -29,6 +29,13 @@ def parse_utc(col: Column | str) -> Column:
     return F.when(c.rlike(_ISO_UTC), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
 
 
+def utc_text(seconds: Column | str) -> Column:
+    """Seconds since 1970 as text of the form that ``parse_utc`` reads."""
+    since = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), _c(seconds).cast("decimal(18,6)"))
+    at = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
+    return F.concat(F.translate(at.cast("string"), " ", "T"), F.lit("Z"))
+
+
 def utc_year(iso_text: Column | str) -> Column:
     """Calendar year of an ISO UTC text, as int."""
     return F.substring(_c(iso_text), 1, 4).cast("int")

@@ -61,10 +61,10 @@ def yearly_pm25_trend(spark: SparkSession, tables: str, since: int = 2015) -> Da
                                                 F.count(F.lit(1)).alias("n_readings"))
 
 
-def monthly_means(valid: DataFrame) -> DataFrame:
-    """Monthly mean per location: one row per location and UTC month that has readings."""
+def monthly_means(valid: DataFrame, by: str = "location_name") -> DataFrame:
+    """Monthly mean per location, or another column: one row for each UTC month that has readings."""
     month = F.make_date("Year", F.month(F.to_utc_timestamp("datetime_clean", F.current_timezone())), F.lit(1))
-    return valid.groupBy("location_name", month.alias("month")).agg(
+    return valid.groupBy(by, month.alias("month")).agg(
         F.avg("value").alias("avg_pm25"), F.count(F.lit(1)).alias("n_readings"))
 
 

@@ -1,16 +1,20 @@
-"""A classifier of depression from the other survey answers."""
+"""Models of depression from the other survey answers: a classifier, and how each answer changes the odds."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.operators.aggregates import numeric_columns, string_columns
-from aerolith.plans.survey import balanced_split, prepared_survey
+from aerolith.operators.logistic import fit_logistic
+from aerolith.plans.survey import balanced_split, prepared_survey, survey
+from aerolith.plans.survey_quality import ALLOWED_ANSWERS, NUMBER_RANGES, repair_answers
 from aerolith.session import materialize, scratch_path
 
 LABEL, ANSWER = "Depression_Flag", "Depression"
@@ -58,3 +62,39 @@ def score_students(model: PipelineModel, students: DataFrame) -> DataFrame:
     scored = model.transform(students).withColumn("probability", F.round(vector_to_array("probability")[1], 9))
     return scored.select("row_id", F.col(LABEL).alias("actual"), "probability",
                          (F.col("probability") > 0.5).cast("int").alias("predicted"))
+
+
+#: The answers that the others are compared with.
+BASELINES = ("Male", "Less than 5 hours", "Healthy", "No")
+Z95 = 1.959964
+
+
+def answer_terms(target: str = "depression") -> dict[str, Column]:
+    """The terms of the odds model: numbers as they are, and 0 or 1 for each answer other than its baseline."""
+    answers = {f"{c}={a}": (F.col(c) == a).cast("double") for c, allowed in ALLOWED_ANSWERS.items() if c != target
+               for a in allowed if a not in BASELINES}
+    return {c: F.col(c).cast("double") for c in NUMBER_RANGES} | answers
+
+
+def answer_odds(answers: DataFrame, target: str = "depression") -> DataFrame:
+    """Per term, how it changes the odds of ``target`` = 'Yes' while all others stay the same.
+
+    The answers are repaired first; rows with a missing answer are left out and repeated rows count
+    once. Terms that never vary have null values, and all have if the likelihood has no unique finite maximum.
+    """
+    spark, terms = answers.sparkSession, answer_terms(target)
+    names = {t: f"t{i}" for i, t in enumerate(terms)}
+    rows = repair_answers(answers).select(*answers.columns).dropna().distinct()
+    rows = rows.select(*[v.alias(names[t]) for t, v in terms.items()], (F.col(target) == "Yes").cast("double").alias("label"))
+    fitted = fit_logistic(materialize(rows, spark, "survey_terms"), list(names.values()), "label") or {}
+    found = []
+    for term, name in {"intercept": "intercept", **names}.items():
+        estimate, error = fitted.get(name, (None, None))
+        ends = [None] * 3 if error is None else [math.exp(estimate + z * error) for z in (0.0, -Z95, Z95)]
+        found.append((term, estimate, error, *ends))
+    return spark.createDataFrame(found, "term string, estimate double, std_error double, odds_ratio double, lo95 double, hi95 double")
+
+
+def depression_odds(spark: SparkSession, tables: str) -> DataFrame:
+    """How each survey answer changes the odds of depression, by logistic regression on the repaired survey."""
+    return answer_odds(survey(spark, tables))
