@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 import hmac
 import re
+import secrets
 import string
 from collections.abc import Callable, Iterator
 
@@ -28,6 +29,8 @@ _KINDS = {
 }
 _FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _KINDS.items()), re.ASCII)
 _ALONE = {kind: re.compile(pattern, re.ASCII) for kind, pattern in _KINDS.items()}
+#: Random keys by application id, for those that set none.
+_DRAWN_KEYS: dict[str, str] = {}
 #: Leading digits and lengths that card issuers use.
 _ISSUED = re.compile(r"4(?:[0-9]{12}|[0-9]{15}|[0-9]{18})|(?:5[1-5]|2[2-7])[0-9]{14}|220[0-9]{13,16}|3[47][0-9]{13}"
                      r"|3(?:0[0-5]|[689][0-9])[0-9]{11,16}|35[0-9]{14,17}|(?:5[06-8]|6[0-9])[0-9]{11,17}|8[12][0-9]{14,17}")
@@ -85,6 +88,17 @@ def _by_class(text: str, permute: Feistel, tweak: str) -> str:
     return text
 
 
+def _social(found: str, permute: Feistel) -> str | None:
+    """Another valid social security number: areas 001 to 899 but for 666, groups from 01, serials from 0001."""
+    area, group, serial = map(int, found.split("-"))
+    if not 0 < area < 900 or area == 666 or not group or not serial:
+        return None
+    place = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    rest, serial = divmod(permute(place, 898 * 99 * 9999, "social"), 9999)
+    area, group = divmod(rest, 99)
+    return f"{area + 1 + (area >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
+
+
 def pseudonym(kind: str, found: str, permute: Feistel) -> str | None:
     """The pseudonym of a valid value, valid itself and of the same format; None if it isn't valid."""
     digits = "".join(c for c in found if c in string.digits)
@@ -121,9 +135,8 @@ def pseudonym(kind: str, found: str, permute: Feistel) -> str | None:
             return None
         body = f"{permute(int(digits[:-1]), 10 ** (len(digits) - 1), kind):0{len(digits) - 1}d}"
         return _refill(found, body + str(_luhn(body)), string.digits)
-    if kind == "social" and (digits[:3] in ("000", "666") or digits[0] == "9" or "00" == digits[3:5]
-                             or digits[5:] == "0000"):
-        return None
+    if kind == "social":
+        return _social(found, permute)
     if kind == "phone" and not 7 <= len(digits) <= 15:
         return None
     kept = len(re.match(r"\+[0-9]{1,3}(?=[\x20.(-])|", found)[0].lstrip("+")) if kind == "phone" else 0
@@ -179,7 +192,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``text``, ``n_replaced``, ``replaced`` (array of
     ``kind``, and ``start`` and ``end`` in the original text, in code points). Null texts become
-    empty ones.
+    empty ones, repeated rows stay repeated, an empty table gives an empty result, and other columns are ignored.
     """
     def run(batches):
         permute, known = Feistel(hashlib.sha256(key.encode()).digest()), {}
@@ -215,7 +228,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The documents with pseudonyms, under the key in ``spark.aerolith.pseudonym.key``.
 
-    Without that setting an openly known key is used: values stay linked, but anyone can invert them.
+    Without that setting a random key is drawn for the application: equal values stay linked in all its
+    results, and nobody can invert them, but another application gives other pseudonyms.
     """
-    return pseudonymise(read_table(spark, tables, "documents"),
-                        spark.conf.get("spark.aerolith.pseudonym.key", "not secret"))
+    drawn = _DRAWN_KEYS.setdefault(spark.sparkContext.applicationId, secrets.token_hex(32))
+    return pseudonymise(read_table(spark, tables, "documents"), spark.conf.get("spark.aerolith.pseudonym.key", drawn))

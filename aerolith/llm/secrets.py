@@ -74,30 +74,34 @@ def find_credentials(docs: DataFrame, scope: int = 400) -> DataFrame:
     Assigned secrets, access keys and long hexadecimal runs always count. Identifiers (logins,
     client or key ids), endpoints (addresses, hosts) and opaque strings are weak: an identifier or
     an endpoint counts when a secret stands within ``scope`` characters, an opaque string when an
-    identifier, an access key or an endpoint does. The interval join of the parts of one document
-    is two running windows over them, each part against its nearest partner on either side, so it
-    costs a sort and never a pair of every two parts.
+    identifier, an access key or an endpoint does. Parts that overlap don't confirm each other, so a
+    web address with a long path is no finding. The interval join of the parts of one document is
+    two running windows over their ends, each part against its nearest partner on either side, so
+    it costs a sort and never a pair of every two parts.
 
     Returns one row per input row: ``doc_id`` and ``spans``, an array of ``start``, ``end``
     (exclusive, in code points) and ``kind``, by start and kind. Null and empty texts have none.
+    Repeated rows are each searched, an empty table gives an empty result, and other columns are ignored.
     """
     spark = docs.sparkSession
     scanned = materialize(map_batches(text_rows(docs), _scan, "row long, doc_id long, "
                                       "parts array<struct<start long, end long, kind string>>"), spark, "secret-parts")
     secret = F.col("kind").isin("assign", "hex", "access", "opaque")
     partner = F.col("kind").isin("access", "identifier", "endpoint")
+    # Every part opens and closes; partners that closed before it opens, or open after it closes, don't overlap it.
     doc = Window.partitionBy("row")
-    left = doc.orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    right = doc.orderBy(F.desc("start"), F.desc("end"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1)
+    before = doc.orderBy("at", "opens").rowsBetween(Window.unboundedPreceding, -1)
+    after = doc.orderBy(F.desc("at"), F.desc("opens")).rowsBetween(Window.unboundedPreceding, -1)
 
     def near(what: Column) -> Column:
-        before, after = F.max(F.when(what, F.col("end"))).over(left), F.min(F.when(what, F.col("start"))).over(right)
-        return (F.coalesce(F.col("start") - before <= scope, F.lit(False))
-                | F.coalesce(after - F.col("end") <= scope, F.lit(False)))
+        closed, opened = F.max(F.when(what & ~F.col("opens"), F.col("at"))).over(before), F.min(F.when(what & F.col("opens"), F.col("at"))).over(after)
+        return F.coalesce(F.when(F.col("opens"), F.col("at") - closed).otherwise(opened - F.col("at")) <= scope, F.lit(False))
 
+    ends = F.array(F.struct(F.col("start").alias("at"), F.lit(True).alias("opens")), F.struct(F.col("end").alias("at"), F.lit(False).alias("opens")))
     weak = F.exists("parts", lambda p: p["kind"].isin(*WEAK))
-    linked = (scanned.where(weak).select("row", F.inline("parts"))
+    linked = (scanned.where(weak).select("row", F.inline("parts")).select("*", F.inline(ends))
               .withColumns({"by_secret": near(secret), "by_partner": near(partner)})
+              .groupBy("row", "start", "end", "kind").agg(F.bool_or("by_secret").alias("by_secret"), F.bool_or("by_partner").alias("by_partner"))
               .where(F.col("kind").isin(*STRONG) | F.when(F.col("kind") == "opaque", F.col("by_partner"))
                      .otherwise(F.col("by_secret")))
               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", _rank(F.col("kind")).alias("rank"),
