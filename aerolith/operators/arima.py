@@ -20,7 +20,7 @@ Constant or very short series fall back to a mean model, reported in ``status``.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -226,6 +226,37 @@ def forecast_model(y: np.ndarray, model: dict, d: int, D: int, m: int, h: int) -
     return cur, sd
 
 
+#: The greatest ordinary and seasonal orders of a model.
+MOST_LAGS, MOST_SEASONS = 5, 2
+
+
+def search_orders(w: np.ndarray, m: int, const: bool) -> dict | None:
+    """The ARMA fit with the least AICc that small steps lead to, or None if nothing fits.
+
+    The search starts from a few models and moves to the best neighbour, one order or one pair of
+    orders up or down by 1, as long as that improves the fit. All fits are scored on the same months.
+    """
+    seasons = min(MOST_SEASONS, max(0, (len(w) - 8) // (2 * m)))
+    skip = max(MOST_LAGS if len(w) >= 8 * MOST_LAGS else 2, m * seasons)
+    tried: dict[tuple[int, ...], dict | None] = {}
+
+    def best_of(orders: Iterable[tuple[int, ...]]) -> dict | None:
+        for o in orders:
+            if o not in tried and max(o[:2]) <= min(MOST_LAGS, skip) and max(o[2:]) <= seasons and min(o) >= 0:
+                tried[o] = fit_arma(w, *o, m, const, skip)
+        return min((f for f in tried.values() if f is not None and np.isfinite(f["aicc"])), key=lambda f: f["aicc"], default=None)
+
+    few = min(1, seasons)
+    # The last start finds series that only long lags explain, to which small steps up don't lead.
+    starts = [(0, 0, 0, 0), (1, 0, few, 0), (0, 1, 0, few), (2, 2, few, few), (1, 1, 0, 0), (min(MOST_LAGS, skip), 0, seasons, 0)]
+    best, before = best_of(starts), None
+    while best is not before:
+        at, before = np.array([best[k] for k in "pqPQ"]), best
+        moves = [(1, 0, 0, 0), (0, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (1, 1, 0, 0), (1, -1, 0, 0), (0, 0, 1, 1), (0, 0, 1, -1)]
+        best = best_of(tuple((at + sign * np.array(move)).tolist()) for move in moves for sign in (1, -1))
+    return best
+
+
 def auto_arima(y: np.ndarray, m: int = 12) -> dict:
     """Choose d, D and ARMA orders by AICc; falls back to a mean model when nothing fits."""
     y = np.asarray(y, dtype=float)
@@ -239,16 +270,7 @@ def auto_arima(y: np.ndarray, m: int = 12) -> dict:
     d = choose_d(yd)
     w = _difference(y, d, D, m)
     const = (d + D) <= 1
-    best = None
-    seasonal = len(w) >= 2 * m + 8
-    skip = m if seasonal else 2
-    for p in range(3):
-        for q in range(3):
-            for P in range(1 + seasonal):
-                for Q in range(1 + seasonal):
-                    fit = fit_arma(w, p, q, P, Q, m, const, skip)
-                    if fit is not None and np.isfinite(fit["aicc"]) and (best is None or fit["aicc"] < best["aicc"]):
-                        best = fit
+    best = search_orders(w, m, const)
     if best is None:
         mu = float(w.mean()) if len(w) else 0.0
         resid = w - mu

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from aerolith.operators.arima import search_orders
 from aerolith.operators.logistic import fit_logistic
 from aerolith.operators.stats import anova_oneway, anova_p_within
 from aerolith.plans import country_report, survey_model
@@ -115,3 +116,16 @@ def test_a_site_with_one_year_changes_no_index(spark):
     assert np.allclose([found[y].pm25_index for y in (2015, 2016, 2017, 2019, 2020)], [100, 120, 120 * 29 / 22, 100, 50])
     more = country_report.same_site_index(df.union(spark.createDataFrame([("A", "z", 2017, 400.0)], df.schema)))
     assert {r.Year: (r.change, r.pm25_index) for r in more.collect()} == {y: (r.change, r.pm25_index) for y, r in found.items()}
+
+
+def test_orders_beyond_two_are_found():
+    """A series made to depend on the value four months back, and one on those one and two years back."""
+    rng = np.random.default_rng(9)
+    for lags, order in (({4: 0.8}, "p"), ({12: 0.3, 24: 0.6}, "P")):
+        x = rng.normal(size=900)
+        for t in range(24, len(x)):
+            x[t] += sum(c * x[t - k] for k, c in lags.items())
+        found = search_orders(x[100:], 12, True)
+        assert found[order] >= max(lags) // (12 if order == "P" else 1)
+        assert all(np.isclose(found["phi"][k], c, atol=0.12) for k, c in lags.items())
+    assert search_orders(np.arange(4.0), 12, True) is None
