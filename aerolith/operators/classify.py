@@ -2,8 +2,7 @@
 
 With a handful of categorical features, rows that agree on all features and the label are
 interchangeable for tree learning. Training rows are therefore first counted per
-(features, label) cell with a Spark aggregation and the forest or boosted trees are trained
-on the cells with the count as instance weight. The training set is then bounded by the
+(features, label) cell with a Spark aggregation and the forest is trained on the cells with the count as instance weight. The training set is then bounded by the
 number of distinct feature combinations, not by the number of readings. Scoring runs on the
 held-out rows themselves.
 """
@@ -14,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -70,25 +69,6 @@ def train_forest(cells: DataFrame, features: Sequence[str], label: str, trees: i
         cells.unpersist()
 
 
-def train_boosted(cells: DataFrame, features: Sequence[str], label: str, rounds: int = 100, depth: int = 6,
-                  rate: float = 0.1, seed: int = 42, weight: str = "weight", parallelism: int = 5):
-    """Gradient-boosted trees for several classes: one boosted binary model per class (one-vs-rest).
-
-    The per-class models are trained in parallel; the class with the largest margin wins.
-    """
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(featuresCol="features", labelCol=label, maxIter=rounds, maxDepth=depth, stepSize=rate,
-                        seed=seed, weightCol=weight)
-    cells = cached_cells(cells)
-    gbt.setMaxBins(level_bins(cells, features))
-    ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol=label, weightCol=weight,
-                    parallelism=parallelism)
-    try:
-        return Pipeline(stages=[assembler, ovr]).fit(cells)
-    finally:
-        cells.unpersist()
-
-
 def predict_class(model, df: DataFrame, out: str = "predicted") -> DataFrame:
     """Score rows; the predicted class index is the likeliest, ties to the lowest index."""
     scored = model.transform(df)

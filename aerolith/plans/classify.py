@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions.aqi import AQI_BANDS
-from aerolith.operators.classify import (accuracy, confusion_matrix, predict_class, split_importance, train_boosted, train_forest,
+from aerolith.operators.boosting import boosted_class, split_nodes, train_boosted
+from aerolith.operators.classify import (accuracy, confusion_matrix, predict_class, split_importance, train_forest,
                                          weighted_cells)
 from aerolith.operators.prepare import level_codes
 from aerolith.operators.sampling import take_first_by_hash
@@ -87,10 +88,8 @@ def _fit_forest(spark: SparkSession, tables: str):
 
 def _fit_boosted(spark: SparkSession, tables: str):
     train, test = _split(spark, tables)
-    model = train_boosted(weighted_cells(train, FOREST_FEATURES, "label"), FOREST_FEATURES, "label", seed=SEED)
-    path = scratch_path(spark, "aqi_boosted_model")
-    model.write().save(path)
-    return model, path, test
+    cells = weighted_cells(train, FOREST_FEATURES, "label")
+    return train_boosted(cells, FOREST_FEATURES, "label", len(AQI_BANDS)), test
 
 
 def forest_predictions(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,9 +99,8 @@ def forest_predictions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def boosted_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    model, _, test = fitted_boosted(spark, tables)
-    scored = predict_class(model, test)
-    return scored.select("RowID", F.col("label").alias("actual"), F.col("predicted"))
+    model, test = fitted_boosted(spark, tables)
+    return test.select("RowID", F.col("label").alias("actual"), boosted_class(model).alias("predicted"))
 
 
 def aqi_forest_classifier(spark: SparkSession, tables: str) -> DataFrame:
@@ -148,11 +146,11 @@ def forest_importance(spark: SparkSession, tables: str) -> DataFrame:
 
 def boosted_importance(spark: SparkSession, tables: str) -> DataFrame:
     """Gain, cover and split-frequency shares per feature over all boosted trees."""
-    _, path, _ = fitted_boosted(spark, tables)
-    nodes = spark.read.parquet(f"{path}/stages/*OneVsRest*/model_*/data")
-    imp = split_importance(nodes, FOREST_FEATURES, regression_trees=True)
-    w = Window.partitionBy()
-    shares = imp.select("feature", (F.col("gain_total") / F.sum("gain_total").over(w)).alias("Gain"),
-                        (F.col("cover_total") / F.sum("cover_total").over(w)).alias("Cover"),
-                        (F.col("splits") / F.sum("splits").over(w)).alias("Frequency"))
+    model, _ = fitted_boosted(spark, tables)
+    sums = split_nodes(spark, model).groupBy("feature").agg(F.sum("gain").alias("gain"), F.sum("cover").alias("cover"),
+                                                            F.count("*").alias("splits"))
+    w = Window.partitionBy()  # one row per feature
+    shares = sums.select("feature", (F.col("gain") / F.sum("gain").over(w)).alias("Gain"),
+                         (F.col("cover") / F.sum("cover").over(w)).alias("Cover"),
+                         (F.col("splits") / F.sum("splits").over(w)).alias("Frequency"))
     return shares.withColumn("rank", F.row_number().over(Window.orderBy(F.col("Gain").desc(), "feature")).cast("int"))

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolith.operators.arima import auto_arima, forecast_series, grouped_forecast
-from aerolith.operators.classify import predict_class, train_boosted, train_forest, weighted_cells
+from aerolith.operators.boosting import boosted_class, split_nodes, train_boosted
+from aerolith.operators.classify import predict_class, train_forest, weighted_cells
 from aerolith.plans.readings import clean_readings
 from aerolith.sources.csv_io import read_csv, write_csv
 from aerolith.sources.locations import flatten_structs
@@ -34,14 +35,50 @@ def test_classifiers_beat_the_majority_class(spark, kind):
     train, test = _planted(spark, seed=1), _planted(spark, 1000, seed=2)
     feats = ["loc", "month", "year"]
     cells = weighted_cells(train, feats, "label")
-    model = (train_forest(cells, feats, "label", trees=50) if kind == "forest"
-             else train_boosted(cells, feats, "label", rounds=10, depth=4))
-    scored = predict_class(model, test)
+    if kind == "forest":
+        scored = predict_class(train_forest(cells, feats, "label", trees=50), test)
+    else:
+        scored = test.withColumn("predicted", boosted_class(train_boosted(cells, feats, "label", 3, rounds=10, depth=4)))
     acc = scored.select(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
     majority = max(Counter(r.label for r in test.collect()).values()) / 1000
     assert acc > majority + 0.2
 
 
+def test_one_boosting_round_matches_a_search_over_all_cuts(spark):
+    """The first split of each class lowers the softmax loss most, and leaves hold one Newton step."""
+    rows = [(1, 1, 0, 30.0), (2, 1, 0, 10.0), (2, 2, 1, 40.0), (3, 1, 1, 5.0), (3, 2, 2, 25.0), (4, 2, 2, 15.0),
+            (None, 2, 1, 8.0), (4, 1, None, 99.0)]
+    cells = spark.createDataFrame(rows, "x long, y long, label int, weight double")
+    model = train_boosted(cells, ["x", "y"], "label", 3, rounds=1, depth=1)
+    found = {r["class"]: r for r in split_nodes(spark, model).collect()}
+    used = [r for r in rows if r[2] is not None]
+    for k in range(3):
+        def sums(part):
+            return sum(w * (1 / 3 - (c == k)) for *_, c, w in part), sum(w * 4 / 9 for *_, w in part)
+
+        def worth(part):
+            g, h = sums(part)
+            return g * g / (h + 1)
+
+        best = max((worth(left) + worth(right) - worth(used), f, cut, left, right)
+                   for i, f in enumerate("xy") for cut in (1, 2, 3, 4)
+                   for left in [[r for r in used if r[i] is not None and r[i] <= cut]]
+                   for right in [[r for r in used if r not in left]] if left and right)
+        assert (found[k]["feature"], found[k]["cut"]) == best[1:3]
+        assert found[k]["gain"] == pytest.approx(best[0]) and found[k]["cover"] == pytest.approx(sums(used)[1])
+        for node, side in ((1, best[3]), (2, best[4])):
+            g, h = sums(side)
+            assert model.rounds[0].value[k, node] == pytest.approx(-0.1 * g / (h + 1))
+
+
+def test_boosting_without_rows_or_signal(spark):
+    cells = spark.createDataFrame([(1, 2, 5.0)], "x long, label int, weight double")
+    for some, expected in ((cells, 2), (cells.where("false"), 0)):
+        model = train_boosted(some, ["x"], "label", 3, rounds=2, depth=2)
+        assert split_nodes(spark, model).count() == 0
+        assert cells.select(boosted_class(model)).first()[0] == expected
+
+
 def test_arima_constant_and_planted_ar1():
     _, mean, sd = forecast_series(np.full(40, 12.5), 24)
     assert np.allclose(mean, 12.5, atol=1e-6) and np.all(sd == 0)
