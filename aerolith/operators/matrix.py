@@ -7,6 +7,8 @@ so the work is spread by key and coordinate rather than gathered per matrix.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,16 +21,20 @@ def transpose(m: DataFrame, i: str = "i", j: str = "j") -> DataFrame:
     return m.select(*[F.col(j).alias(i) if c == i else F.col(i).alias(j) if c == j else F.col(c) for c in m.columns])
 
 
+def aligned(a: DataFrame, b: DataFrame, on: Sequence[str], left: str = "a", right: str = "b") -> DataFrame:
+    """The values of both sides for cells present in either; an absent cell is 0, a present null stays null."""
+    here = a.select(*on, F.col("value").alias("_a"), F.lit(True).alias("_ha"))
+    there = b.select(*on, F.col("value").alias("_b"), F.lit(True).alias("_hb"))
+    return here.join(there, on=list(on), how="full_outer").select(
+        *on, F.when(F.col("_ha"), F.col("_a")).otherwise(F.lit(0.0)).alias(left),
+        F.when(F.col("_hb"), F.col("_b")).otherwise(F.lit(0.0)).alias(right))
+
+
 def elementwise(a: DataFrame, b: DataFrame, keys: Sequence[str], op: str,
                 name: str = "value", cells: Sequence[str] = ("i", "j")) -> DataFrame:
-    """A op B for cells present in either; an absent cell is 0, a present null stays null."""
+    """A op B for cells present in either; for several operations on the same sides, start from ``aligned``."""
     on = [*keys, *cells]
-    left = a.select(*on, F.col("value").alias("_a"), F.lit(True).alias("_ha"))
-    right = b.select(*on, F.col("value").alias("_b"), F.lit(True).alias("_hb"))
-    j = left.join(right, on=on, how="full_outer")
-    av = F.when(F.col("_ha"), F.col("_a")).otherwise(F.lit(0.0))
-    bv = F.when(F.col("_hb"), F.col("_b")).otherwise(F.lit(0.0))
-    return j.select(*on, arithmetic(av, op, bv).alias(name))
+    return aligned(a, b, on, "_a", "_b").select(*on, arithmetic("_a", op, "_b").alias(name))
 
 
 def matmul(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,18 +86,29 @@ def reduce_margins(arr: DataFrame, keys: Sequence[str], axes: Sequence[str] = ("
 
 
 def number_cells(m: DataFrame, keys: Sequence[str], order: Sequence[str], pos: str = "pos") -> DataFrame:
-    """Number each matrix's cells 1..n in ``order`` (a window per matrix)."""
-    return m.withColumn(pos, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+    """Number each matrix's cells 1..n in ``order``.
+
+    Cells are numbered within the slices that the first column of ``order`` cuts, each in its own
+    task, and moved on by the sizes of the slices before; a matrix is never in one task whole.
+    """
+    first, *rest = order
+    part = [*keys, first]
+    sizes = m.groupBy(*(F.col(c).alias(f"_{c}") for c in part)).agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*(f"_{k}" for k in keys)).orderBy(f"_{first}").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    inside = m.withColumn("_inside", F.row_number().over(Window.partitionBy(*part).orderBy(*(rest or [first]))))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in part))
+    return inside.join(sizes, same).select(*(c for c in m.columns if c != pos),
+                                           (F.col("_before") + F.col("_inside")).cast("bigint").alias(pos))
 
 
 def reshape(vec: DataFrame, keys: Sequence[str], nrow: int, byrow: bool = False, pos: str = "pos") -> DataFrame:
     """Lay a 1-based vector out as an ``nrow``-row matrix, by column (default) or by row."""
-    n = F.max(pos).over(Window.partitionBy(*keys))
-    ncol = F.ceil(n / F.lit(nrow))
     p = F.col(pos) - 1
-    with_n = vec.withColumn("_ncol", ncol)
     if byrow:
+        longest = vec.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(F.ceil(F.max(pos) / nrow).alias("_ncol"))
+        vec = vec.join(longest, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys)))
         i, j = F.floor(p / F.col("_ncol")) + 1, F.pmod(p, F.col("_ncol")) + 1
     else:
         i, j = F.pmod(p, F.lit(nrow)) + 1, F.floor(p / F.lit(nrow)) + 1
-    return with_n.select(*keys, i.cast("bigint").alias("i"), j.cast("bigint").alias("j"), "value")
+    return vec.select(*keys, i.cast("bigint").alias("i"), j.cast("bigint").alias("j"), "value")

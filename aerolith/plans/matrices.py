@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.functions.numeric import arithmetic
-from aerolith.operators.matrix import elementwise, matmul, number_cells, reduce_margins, reshape, slice_cells, transpose
+from aerolith.operators.matrix import aligned, matmul, number_cells, reduce_margins, reshape, slice_cells, transpose
 from aerolith.session import read_table
 
 KEY = ["pair_id"]
@@ -39,9 +39,8 @@ def matrix_transpose(spark: SparkSession, tables: str) -> DataFrame:
 def matrix_elementwise(spark: SparkSession, tables: str) -> DataFrame:
     """Element-wise sum and product of the two matrices of each pair."""
     a, b = _pair_sides(spark, tables)
-    s = elementwise(a, b, KEY, "+", "sum")
-    p = elementwise(a, b, KEY, "*", "product")
-    return s.join(p, on=["pair_id", "i", "j"]).select("pair_id", "i", "j", "sum", "product")
+    return aligned(a, b, ["pair_id", "i", "j"]).select(
+        "pair_id", "i", "j", arithmetic("a", "+", "b").alias("sum"), arithmetic("a", "*", "b").alias("product"))
 
 
 def matrix_multiply(spark: SparkSession, tables: str) -> DataFrame:

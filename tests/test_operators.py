@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aerolith.functions.numeric import arithmetic
 from aerolith.functions.text import normalize_label
 from aerolith.operators.aggregates import missing_audit, mode_first_seen, null_counts
-from aerolith.operators.matrix import elementwise, matmul, reduce_margins, reshape, slice_cells, transpose
+from aerolith.operators.matrix import elementwise, matmul, number_cells, reduce_margins, reshape, slice_cells, transpose
 from aerolith.operators.prepare import iqr_filter, level_codes, min_max_scale
 from aerolith.operators.quantiles import exact_quantiles
 from aerolith.operators.sampling import balance_classes, sample_n, train_test_split
@@ -210,3 +210,17 @@ def test_accuracy_and_confusion(spark):
     assert accuracy(df, "actual", "predicted").first().accuracy == 0.75
     cm = {(r.predicted, r.actual): r.n for r in confusion_matrix(df, "actual", "predicted", ["x", "y", "z"]).collect()}
     assert len(cm) == 9 and cm[("x", "x")] == 1 and cm[("y", "x")] == 1 and cm[("y", "y")] == 2 and cm[("z", "z")] == 0
+
+
+def test_cells_are_numbered_across_slices_and_laid_out_by_row(spark):
+    rng = np.random.default_rng(5)
+    rows = [(key, i, j, float(10 * i + j)) for key in (1, 2, None) for i in range(1, 8) for j in range(1, 6)
+            if rng.random() < 0.7]
+    numbered = number_cells(spark.createDataFrame(rows, "m long, i long, j long, value double"), ["m"], ["i", "j"])
+    laid = {(r.m, r.i, r.j): r.value for r in reshape(numbered.select("m", "pos", "value"), ["m"], 3, byrow=True).collect()}
+    expected = {}
+    for key in (1, 2, None):
+        values = [r[3] for r in rows if r[0] == key]
+        width = -(-len(values) // 3)
+        expected |= {(key, p // width + 1, p % width + 1): v for p, v in enumerate(values)}
+    assert laid == expected
