@@ -9,7 +9,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolith.llm.common import map_batches, shared, slices, text_rows
@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, longest: in
     ``tokenizer`` is the path of a ``tokenizers`` file; the driver reads it, and tasks get its text.
     A document's ids, followed by ``end_id``, are cut from the front into pieces of ``longest`` ids
     (a power of two) and then into the binary digits of what is left. Each piece is one sequence;
-    sequences of equal length form a bucket from which a trainer draws its batches.
+    ``in_batches`` buckets sequences of equal length and deals each bucket into batches.
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``
     (also the bucket), ``doc_tokens``, ``tokens`` (little-endian unsigned 32-bit ids),
@@ -119,6 +119,26 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, longest: in
             .withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}))
 
 
+def in_batches(pieces: DataFrame, batch_tokens: int = 1 << 19) -> DataFrame:
+    """Bucket packed pieces by length and deal each bucket into batches, numbered in ``batch``.
+
+    Pieces with the same ``length`` and ``batch`` make up one training batch of ``batch_tokens`` ids
+    (at least one piece), a full rectangle without padding. A bucket can hold most of the corpus, so
+    it is dealt separately for the pieces of each task that packed them; only the last batch of such
+    a part may have fewer pieces. Keeps all rows and columns; an empty table stays empty.
+    """
+    task = F.shiftright("sequence_id", 33)  # the high bits of a sequence's id number the task that made it
+    place = F.row_number().over(Window.partitionBy("length", task).orderBy("sequence_id")) - 1
+    size = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("length")))
+    return pieces.withColumn("batch", F.shiftleft(task, 33) + F.floor(place / size))
+
+
+def write_batches(pieces: DataFrame, path: str, batch_tokens: int = 1 << 19) -> None:
+    """Write packed pieces with one folder per length, the pieces of a batch next to each other."""
+    (in_batches(pieces, batch_tokens).sortWithinPartitions("length", "batch", "sequence_id")
+     .write.partitionBy("length").parquet(path))
+
+
 def default_tokenizer() -> str:
     """The lower-casing word tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -131,5 +151,5 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Where each piece of each document lies after packing."""
-    return piece_digests(pack_documents(read_table(spark, tables, "documents"), default_tokenizer()))
+    """Where each piece of each document lies after packing, and in which batch of its length."""
+    return in_batches(piece_digests(pack_documents(read_table(spark, tables, "documents"), default_tokenizer())))

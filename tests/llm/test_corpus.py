@@ -12,7 +12,7 @@ from aerolith.llm import language_model, pseudonyms
 from aerolith.llm.decontamination import find_benchmark_words
 from aerolith.llm.exact_dedup import exact_dedup
 from aerolith.llm.line_dedup import remove_repeated_units
-from aerolith.llm.packing import default_tokenizer, pack_documents
+from aerolith.llm.packing import default_tokenizer, in_batches, pack_documents, write_batches
 from aerolith.llm.secrets import find_credentials
 from aerolith.llm.similarity_join import connected_components, similar_groups
 from aerolith.llm.substring_dedup import remove_repeated_strings
@@ -122,6 +122,20 @@ def test_packing_loses_no_token(docs, empty):
     assert pack_documents(empty, default_tokenizer()).count() == 0
 
 
+def test_batches_hold_pieces_of_one_length(spark, tmp_path):
+    """Every batch but the last of a task's bucket is full; long pieces stand alone; nothing is lost."""
+    packed = [(i, 1 << i % 5, (task << 33) + i, b"x") for task in (0, 3) for i in range(200)]  # 40 pieces a length and task
+    pieces = spark.createDataFrame(packed, "doc_id long, length long, sequence_id long, tokens binary")
+    write_batches(pieces.repartition(4), str(tmp_path / "batches"), batch_tokens=12)
+    rows = spark.read.parquet(str(tmp_path / "batches")).collect()
+    assert sorted((r.doc_id, r.length, r.sequence_id, bytes(r.tokens)) for r in rows) == sorted(packed)
+    for length in (1, 2, 4, 8, 16):
+        size, found = max(1, 12 // length), Counter(r.batch for r in rows if r.length == length)
+        expected = [min(size, 40 - at) for at in range(0, 40, size)] * 2
+        assert sorted(found.values()) == sorted(expected)
+    assert in_batches(pieces.where("false")).count() == 0
+
+
 def test_likelihood_is_exact():
     import pyarrow as pa
     states, symbols = 3, 5
