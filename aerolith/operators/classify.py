@@ -9,39 +9,20 @@ held-out rows themselves.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolith.operators.forest import ForestModel, fit_forest, forest_class
+
 
 def weighted_cells(df: DataFrame, features: Sequence[str], label: str, weight: str = "weight") -> DataFrame:
     """Rows counted per (features, label) cell; the count becomes the instance weight."""
     return df.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias(weight))
 
 
-CELLS_PER_PARTITION = 500_000
-
-
-def cached_cells(cells: DataFrame) -> DataFrame:
-    """The training cells cached in as many partitions as their count needs.
-
-    Tree learners run several Spark jobs per tree level; on a few thousand cells spread over
-    many small partitions, task overhead dominates. One partition per half million cells keeps
-    each job to a few tasks while a large cell table still trains in parallel. The cache is
-    rebuilt from the written training split if an executor is lost. Each partition is sorted,
-    so the seeded bootstrap sees the same row order on every run.
-    """
-    n = cells.count()
-    parts = max(1, -(-n // CELLS_PER_PARTITION))
-    return cells.repartition(parts).sortWithinPartitions(*cells.columns).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def level_bins(cells: DataFrame, features: Sequence[str]) -> int:
     """A bin for every level of the feature with the most, so that a split can part any two levels."""
     counts = cells.agg(*(F.count_distinct(f).alias(f"n{i}") for i, f in enumerate(features))).first()
@@ -49,35 +30,21 @@ def level_bins(cells: DataFrame, features: Sequence[str]) -> int:
 
 
 def train_forest(cells: DataFrame, features: Sequence[str], label: str, trees: int = 500, seed: int = 42,
-                 least_share: float = 0.0005, weight: str = "weight"):
+                 least_share: float = 0.0005, weight: str = "weight") -> ForestModel:
     """A probability forest over numeric-coded features (codes are split on as ordered numbers).
 
     One feature is tried per split (the floor of the square root of three features), and
     each tree's class probabilities are averaged by the model. Trees grow until a leaf would
-    hold less than ``least_share`` of all rows, or to depth 30, the deepest that Spark builds.
+    hold less than ``least_share`` of all rows, or to depth 30. Every level of a feature has its own
+    bin up to ``1 / least_share`` of them; finer ones would hold less than a leaf on average.
     """
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    forest = RandomForestClassifier(featuresCol="features", labelCol=label, weightCol=weight, numTrees=trees,
-                                    maxDepth=30, minWeightFractionPerNode=least_share,
-                                    featureSubsetStrategy="1", seed=seed,
-                                    subsamplingRate=1.0, bootstrap=True, impurity="gini")
-    cells = cached_cells(cells)
-    forest.setMaxBins(level_bins(cells, features))
-    try:
-        return Pipeline(stages=[assembler, forest]).fit(cells)
-    finally:
-        cells.unpersist()
-
-
-def predict_class(model, df: DataFrame, out: str = "predicted") -> DataFrame:
+    most = min(level_bins(cells, features), math.ceil(1 / least_share))
+    return fit_forest(cells, features, label, trees, seed, least_share, weight, most)
+
+
+def predict_class(model: ForestModel, df: DataFrame, out: str = "predicted") -> DataFrame:
     """Score rows; the predicted class index is the likeliest, ties to the lowest index."""
-    scored = model.transform(df)
-    if "probability" in scored.columns:
-        p = vector_to_array("probability")
-        idx = F.array_position(p, F.array_max(p)) - 1
-    else:
-        idx = F.col("prediction")
-    return scored.withColumn(out, idx.cast("int")).drop("features", "rawPrediction", "probability", "prediction")
+    return forest_class(model, df, out)
 
 
 def split_importance(nodes: DataFrame, feature_names: Sequence[str], regression_trees: bool) -> DataFrame:

@@ -80,10 +80,7 @@ def fitted_boosted(spark: SparkSession, tables: str):
 
 def _fit_forest(spark: SparkSession, tables: str):
     train, test = _split(spark, tables)
-    model = train_forest(weighted_cells(train, FOREST_FEATURES, "label"), FOREST_FEATURES, "label", seed=SEED)
-    path = scratch_path(spark, "aqi_forest_model")
-    model.write().save(path)
-    return model, path, test
+    return train_forest(weighted_cells(train, FOREST_FEATURES, "label"), FOREST_FEATURES, "label", seed=SEED), test
 
 
 def _fit_boosted(spark: SparkSession, tables: str):
@@ -93,7 +90,7 @@ def _fit_boosted(spark: SparkSession, tables: str):
 
 
 def forest_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    model, _, test = fitted_forest(spark, tables)
+    model, test = fitted_forest(spark, tables)
     scored = predict_class(model, test)
     return scored.select("RowID", F.col("AQI_Category").alias("actual"), _band(F.col("predicted")).alias("predicted"))
 
@@ -130,8 +127,8 @@ def aqi_confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 def forest_importance(spark: SparkSession, tables: str) -> DataFrame:
     """Impurity decrease per feature over all trees of the forest, scaled to sum to 1."""
-    _, path, _ = fitted_forest(spark, tables)
-    nodes = spark.read.parquet(f"{path}/stages/*RandomForest*/data")
+    model, _ = fitted_forest(spark, tables)
+    nodes = spark.read.parquet(model.path)
     imp = split_importance(nodes, FOREST_FEATURES, regression_trees=False)
     names = spark.createDataFrame([(f,) for f in FOREST_FEATURES], "feature string")
     out = names.join(imp, "feature", "left").select(
