@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolith.operators.binning import bin_cells, bin_edges, bins_of
 from aerolith.session import materialize, ship_package
 
 NODE_SCHEMA = "round int, class int, node int, feature string, cut double, gain double, cover double"
@@ -63,7 +64,7 @@ class BoostedModel(NamedTuple):
     rounds: list[Trees]
 
     def bins(self, columns: Sequence[np.ndarray]) -> np.ndarray:
-        return np.stack([np.searchsorted(e, np.asarray(c, np.float64)) for e, c in zip(self.edges, columns)], axis=1)
+        return bins_of(self.edges, columns)
 
     def classes(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         """The likeliest class of each row, ties to the lowest."""
@@ -71,46 +72,35 @@ class BoostedModel(NamedTuple):
         return sum(t.scores(distinct) for t in self.rounds).argmax(axis=1)[place.reshape(-1)]
 
 
-def _bin_edges(cells: DataFrame, features: Sequence[str], most_bins: int) -> list[np.ndarray]:
-    """Quantiles of each feature's distinct values: every value has its own bin while there are enough."""
-    shares = [i / most_bins for i in range(1, most_bins + 1)]
-    edges = []
-    for name in features:
-        value = F.col(name).cast("double")
-        found = (cells.select(value.alias("v")).where("v IS NOT NULL AND NOT isnan(v)").distinct()
-                 .agg(F.percentile_approx("v", shares, 100 * most_bins)).first()[0])
-        edges.append(np.unique(np.array(found or [], np.float64)))
-    return edges
-
-
-def _blocks(model: BoostedModel, label: str, weight: str, classes: int):
-    """Turn batches of cells into one row each: bins, labels, weights and the classes' scores so far."""
+def _blocks(features: int, classes: int):
+    """Turn a partition of binned cells into one row: distinct bins, their weight by class, the classes' scores so far."""
     def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                bins = model.bins([batch[f].to_numpy(zero_copy_only=False) for f in model.features])
-                held = (bins.astype(np.int32), batch[label].to_numpy().astype(np.int32), batch[weight].to_numpy(),
-                        np.zeros((batch.num_rows, classes)))
-                yield _as_row(held)
+        cells = pa.Table.from_batches(batches) if (batches := [b for b in batches if b.num_rows]) else None
+        if cells:
+            *bins, labels, weights = (cells[i].to_numpy() for i in range(features + 2))
+            bins, place = np.unique(np.stack(bins, axis=1), axis=0, return_inverse=True)
+            counts = np.zeros((len(bins), classes))
+            np.add.at(counts, (place.reshape(-1), labels), weights)
+            yield _as_row((bins, counts, np.zeros_like(counts)))
     return run
 
 
 def _as_row(arrays: Sequence[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays],
-                                      ["bins", "labels", "weights", "scores"])
+                                      ["bins", "counts", "scores"])
 
 
 def _read_rows(batches, features: int, classes: int):
     for batch in batches:
         for row in batch.to_pylist():
-            yield (np.frombuffer(row["bins"], np.int32).reshape(-1, features), np.frombuffer(row["labels"], np.int32),
-                   np.frombuffer(row["weights"]), np.frombuffer(row["scores"]).reshape(-1, classes))
+            yield (np.frombuffer(row["bins"], np.int32).reshape(-1, features),
+                   *(np.frombuffer(row[c]).reshape(-1, classes) for c in ("counts", "scores")))
 
 
 def _add_scores(trees: Trees, features: int):
     def run(batches):
-        for bins, labels, weights, scores in _read_rows(batches, features, len(trees.value)):
-            yield _as_row((bins, labels, weights, scores + trees.scores(bins)))
+        for bins, counts, scores in _read_rows(batches, features, len(trees.value)):
+            yield _as_row((bins, counts, scores + trees.scores(bins)))
     return run
 
 
@@ -122,14 +112,15 @@ def _level_sums(trees: Trees, level: int, sizes: np.ndarray):
     def run(batches):
         classes = len(trees.value)
         slope, curve = np.zeros((2, classes * nodes * width))
-        for bins, labels, weights, scores in _read_rows(batches, len(sizes), classes):
+        for bins, counts, scores in _read_rows(batches, len(sizes), classes):
+            weights = counts.sum(axis=1)
             p = np.exp(scores - scores.max(axis=1, keepdims=True))
             p /= p.sum(axis=1, keepdims=True)
             for k in range(classes):
                 at = trees.node_of(bins, k) - first
                 here = at >= 0  # rows that ended in a leaf further up take no part
                 slots = ((k * nodes + at[here]) * width)[:, None] + offsets + bins[here]
-                g = (weights * (p[:, k] - (labels == k)))[here]
+                g = (weights * p[:, k] - counts[:, k])[here]
                 h = (weights * 2 * p[:, k] * (1 - p[:, k]))[here]
                 slope += np.bincount(slots.ravel(), np.repeat(g, len(sizes)), len(slope))
                 curve += np.bincount(slots.ravel(), np.repeat(h, len(sizes)), len(curve))
@@ -183,7 +174,8 @@ def train_boosted(cells: DataFrame, features: Sequence[str], label: str, classes
     """Boost trees on weighted cells whose ``label`` is a class from 0 to ``classes`` - 1.
 
     Features are split as ordered numbers; nulls go right at every split. A feature with more than
-    ``most_bins`` distinct values is split at quantiles of them. ``ridge`` shrinks leaf values and
+    ``most_bins`` distinct values is split at quantiles of them, and cells that share all bins are summed
+    before the first round, so rounds take no longer with more values. ``ridge`` shrinks leaf values and
     ``least_cover`` is the least sum of second derivatives on either side of a split. Rows without
     a label or weight are left out; without any rows, class 0 is predicted. Scores are cached between
     rounds and written every few rounds, so a lost executor costs little and plans stay short.
@@ -192,19 +184,21 @@ def train_boosted(cells: DataFrame, features: Sequence[str], label: str, classes
     ship_package(spark)
     cells = cells.select(*features, label, F.col(weight).cast("double").alias(weight)).dropna(subset=[label, weight])
     cells = materialize(cells, spark, "boosting-cells")
+    model = BoostedModel(tuple(features), bin_edges(cells, features, most_bins), [])
+    cells = materialize(bin_cells(cells, features, model.edges, label, weight), spark, "boosting-bins")
     parts = max(1, -(-cells.count() // cells_per_partition))
-    model = BoostedModel(tuple(features), _bin_edges(cells, features, most_bins), [])
     sizes = np.array([len(e) + 1 for e in model.edges])
-    schema = "bins binary, labels binary, weights binary, scores binary"
-    held = (cells.repartition(parts).sortWithinPartitions(*cells.columns)
-            .mapInArrow(_blocks(model, label, weight, classes), schema).persist(StorageLevel.MEMORY_AND_DISK))
+    schema = "bins binary, counts binary, scores binary"
+    held = (cells.repartition(parts, *cells.columns[:-2]).sortWithinPartitions(*cells.columns)
+            .mapInArrow(_blocks(len(features), classes), schema).persist(StorageLevel.MEMORY_AND_DISK))
     cached = [held]
     for done in range(1, rounds + 1):
         trees = Trees.empty(classes, depth)
         for level in range(depth):
-            sums = (held.mapInArrow(_level_sums(trees, level, sizes), "slot long, slope double, curve double")
-                    .groupBy("slot").agg(F.sum("slope").alias("slope"), F.sum("curve").alias("curve")).toArrow())
-            if not _split(trees, level, sizes, sums, rate, ridge, least_cover):
+            sums = held.mapInArrow(_level_sums(trees, level, sizes), "slot long, slope double, curve double")
+            if parts > 1:
+                sums = sums.groupBy("slot").agg(F.sum("slope").alias("slope"), F.sum("curve").alias("curve"))
+            if not _split(trees, level, sizes, sums.toArrow(), rate, ridge, least_cover):
                 break
         model.rounds.append(trees)
         held = held.mapInArrow(_add_scores(trees, len(sizes)), schema)
