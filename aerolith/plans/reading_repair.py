@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolith.functions.dates import parse_utc, utc_text
 from aerolith.functions.text import trim_unicode
+from aerolith.operators.relational import look_up
 from aerolith.plans.readings import REQUIRED, raw_readings
 from aerolith.session import read_table, scratch_path
 from aerolith.sources.locations import sensor_catalog_rows
@@ -50,7 +51,8 @@ def repair(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     the period's end less the sensor's usual period length. All else stays as it is, so repairing
     the result again changes nothing.
     """
-    known = readings.join(catalog_values(catalog), "sensor_id", "left").join(period_lengths(readings), "sensor_id", "left")
+    hints = catalog_values(catalog).join(period_lengths(readings), "sensor_id", "full_outer")
+    known = look_up(readings, hints, "sensor_id")
     new = {c: F.when(_filled(F.col(c)).isNull(), F.col(f"_{c}")) for c in ("location_name", "parameter_name", "parameter_units")}
     new[START] = F.when(_seconds(START).isNull(), utc_text(_seconds(END) - F.col("_length")))
     cells = [F.coalesce(new[c], F.col(c)).alias(c) if c in new else F.col(c) for c in readings.columns]

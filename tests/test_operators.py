@@ -224,3 +224,15 @@ def test_cells_are_numbered_across_slices_and_laid_out_by_row(spark):
         width = -(-len(values) // 3)
         expected |= {(key, p // width + 1, p % width + 1): v for p, v in enumerate(values)}
     assert laid == expected
+
+
+def test_look_up_spreads_a_frequent_key_without_sorting(spark):
+    from aerolith.operators.relational import look_up
+    rows = spark.range(3000).selectExpr("if(id % 10 = 0, id, 7) AS k", "id AS v").union(spark.sql("SELECT CAST(NULL AS LONG), -1L"))
+    table = spark.sql("SELECT * FROM VALUES (7L, 'a'), (10L, 'b'), (NULL, 'c') AS t(k, name)")
+    found = look_up(rows, table, "k")
+    assert {tuple(r) for r in found.groupBy("name").count().collect()} == {("a", 2700), ("b", 1), (None, 300)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan and "_part" in plan
+    listed = look_up(rows.selectExpr("array(k) AS k", "v"), table.selectExpr("array(k) AS k", "name"), "k")
+    assert listed.where("name = 'c'").count() == 1
