@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolith.functions.dates import parse_utc
 from aerolith.functions.text import trim_unicode
+from aerolith.operators.relational import look_up
 from aerolith.plans.readings import raw_readings
 from aerolith.session import read_table
 from aerolith.sources.locations import sensor_catalog_rows
@@ -35,7 +36,9 @@ def reconcile(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     entries = catalog_entries(catalog)
     own = readings.select("sensor_id", _comparable(F.col("location_name")).alias("place"), _comparable(F.col("country")).alias("country"),
                           _comparable(F.col("parameter_name")).alias("pollutant"), parse_utc("period_datetimeFrom_utc").alias("start"))
-    judged = own.join(entries.withColumnRenamed("sensor_id", "listed_id"), F.col("sensor_id").eqNullSafe(F.col("listed_id")), "left")
+    # A missing id matches a missing id, so ids are compared as lists of one.
+    keyed = entries.select(F.array("sensor_id").alias("_id"), "entries")
+    judged = look_up(own.withColumn("_id", F.array("sensor_id")), keyed, "_id")
 
     def always(differs) -> Column:
         return F.count_if(F.forall("entries", lambda e: F.coalesce(differs(e), F.lit(False))))
