@@ -68,3 +68,18 @@ def test_model_fits_run_over_a_fixed_partition_count(spark, odd):
     at = next(i for i, line in enumerate(lines) if "FlatMapGroupsInPandas" in line)
     below = [line for line in lines[at + 1:] if "Exchange" in line]
     assert below and "REPARTITION_BY_NUM" in below[0] and "location_name" in below[0], plan
+
+
+def test_cleaning_deals_readings_to_a_given_number_of_tasks_once(spark, tmp_path):
+    from aerolith.plans.readings import clean_readings
+    # Made-up readings, each of which comes twice.
+    raw = spark.range(400).selectExpr(
+        "id % 5 AS sensor_id", "'A' AS location_name", "'X' AS country", "'pm25' AS parameter_name", "'u' AS parameter_units",
+        "double(id % 200) AS value", "concat('2020-01-01T00:', lpad(id % 50, 2, '0'), ':00Z') AS period_datetimeFrom_utc",
+        "'e' AS period_datetimeTo_utc")
+    raw.write.parquet(str(tmp_path / "raw"))
+    raw = spark.read.parquet(str(tmp_path / "raw"))
+    dealt = clean_readings(raw, tasks=7)
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert dealt.rdd.getNumPartitions() == 7 and dealt.count() == 200
+    assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, clean_readings(raw).collect()))
