@@ -1,5 +1,6 @@
 """The corpus operators against brute-force versions, on small tables that the tests make up."""
 
+import hashlib
 import math
 import os
 import re
@@ -14,9 +15,11 @@ from aerolith.llm.exact_dedup import exact_dedup
 from aerolith.llm.line_dedup import remove_repeated_units
 from aerolith.llm.packing import default_tokenizer, in_batches, pack_documents, write_batches
 from aerolith.llm.secrets import find_credentials
+from aerolith.llm import similarity_join
 from aerolith.llm.similarity_join import connected_components, similar_groups
 from aerolith.llm.substring_dedup import remove_repeated_strings
 from aerolith.llm.toxicity import score_toxicity
+from aerolith.session import materialize
 
 RANDOM = np.random.default_rng(11)
 VOCABULARY = ["".join(RANDOM.choice(list("abcdeäé"), 5)) for _ in range(400)]
@@ -81,6 +84,17 @@ def test_components_of_a_long_chain(spark):
     assert {r.component for r in connected_components(edges).collect()} == {0}
 
 
+def test_groups_are_found_without_gathering_rows(docs, monkeypatch, capsys):
+    def watched(df, spark, name):
+        df.explain()
+        return materialize(df, spark, name)
+
+    monkeypatch.setattr(similarity_join, "materialize", watched)
+    similar_groups(docs).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 @pytest.mark.parametrize("part_rows", [20_000, 2])
 def test_long_strings(docs, empty, part_rows):
     raw, seen = [(t or "").encode() for t in TEXTS], Counter()
