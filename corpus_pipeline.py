@@ -18,12 +18,12 @@ from aerolith.llm.exact_dedup import exact_dedup
 from aerolith.llm.packing import default_tokenizer, pack_documents
 from aerolith.llm.similarity_join import similar_groups
 from aerolith.llm.toxicity import held_out, score_toxicity
-from aerolith.session import materialize, read_table
+from aerolith.session import by_shuffle, materialize, read_table
 
 
 def _join(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     ids = ids.select(F.col("doc_id").alias("judged_id")).distinct()
-    return docs.join(ids, docs["doc_id"].cast("long").eqNullSafe(ids["judged_id"]), how)
+    return docs.join(by_shuffle(ids), docs["doc_id"].cast("long").eqNullSafe(ids["judged_id"]), how)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
