@@ -121,12 +121,17 @@ def sensor_reading_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def month_series(spark: SparkSession, tables: str) -> DataFrame:
-    """Every calendar month from the first to the last clean reading, both ends included."""
+    """Every calendar month from the first to the last clean reading, both ends included.
+
+    The names ``month`` and ``Month`` differ in case only. The result therefore belongs to a session of
+    its own that tells them apart, so it can be selected from and written; the caller's stays as it is.
+    """
     clean = _clean(spark, tables)
-    bounds = clean.agg(F.min("period_datetimeFrom_utc").alias("lo"), F.max("period_datetimeFrom_utc").alias("hi"))
-    first = F.to_date(F.substring("lo", 1, 7), "yyyy-MM")
-    last = F.to_date(F.substring("hi", 1, 7), "yyyy-MM")
-    months = bounds.select(F.posexplode(F.sequence(first, last, F.expr("interval 1 month"))).alias("i", "month"))
+    bounds = clean.agg(F.min("period_datetimeFrom_utc"), F.max("period_datetimeFrom_utc")).first()
+    first, last = (F.to_date(F.substring(F.lit(x).cast("string"), 1, 7), "yyyy-MM") for x in bounds)
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    months = exact.range(1).select(F.posexplode(F.sequence(first, last, F.expr("interval 1 month"))).alias("i", "month"))
     return months.select((F.col("i") + 1).cast("int").alias("n"), "month",
                          F.year("month").alias("Year"), month_abbreviation(F.month("month")).alias("Month"))
 

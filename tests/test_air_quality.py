@@ -37,6 +37,14 @@ def test_matches_reference_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
 
 
+def test_month_series_can_be_written(spark, odd, tmp_path):
+    """Two of its columns differ in case only."""
+    months = aq.month_series(spark, odd)
+    months.write.parquet(str(tmp_path / "months"))
+    assert months.select("Month").columns == ["Month"] and months.select("month").first()["month"].day == 1
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
 def test_clean_rules_on_hand_rows(spark):
     rows = [
         # (sensor, location, country, name, units, value, from)
