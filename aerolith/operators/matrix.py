@@ -10,10 +10,14 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolith.functions.numeric import arithmetic
+from aerolith.session import ship_package
 
 
 def transpose(m: DataFrame, i: str = "i", j: str = "j") -> DataFrame:
@@ -37,22 +41,76 @@ def elementwise(a: DataFrame, b: DataFrame, keys: Sequence[str], op: str,
     return aligned(a, b, on, "_a", "_b").select(*on, arithmetic("_a", op, "_b").alias(name))
 
 
-def matmul(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _dense(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int], values: pa.ChunkedArray) -> tuple:
+    """A block's values (absent cells 0, repeated ones added), which cells are present, and which hold a null."""
+    out, present, null = np.zeros(shape), np.zeros(shape, np.float32), np.zeros(shape, np.float32)
+    missing = values.is_null().to_numpy()
+    np.add.at(out, (rows, columns), values.cast(pa.float64()).fill_null(0.0).to_numpy())
+    present[rows, columns] = 1
+    null[rows[missing], columns[missing]] = 1
+    return out, present, null
+
+
+def _block_product(keys: Sequence[str]):
+    """Multiply one block of a left matrix by one of a right; only cells with a term are returned."""
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        i, k = (t[c].combine_chunks().dictionary_encode(null_encoding="encode") for t, c in ((left, "i"), (right, "k")))
+        inner, place = np.unique(np.concatenate([left["_m"].to_numpy(), right["_m"].to_numpy()]), return_inverse=True)
+        a, has_a, null_a = _dense(i.indices.to_numpy(), place[:left.num_rows], (len(i.dictionary), len(inner)), left["_a"])
+        b, has_b, null_b = _dense(place[left.num_rows:], k.indices.to_numpy(), (len(inner), len(k.dictionary)), right["_b"])
+        if np.isfinite(a).all() and np.isfinite(b).all():
+            total = a @ b
+        else:  # an absent cell takes no part, while 0 times infinity would
+            total = np.zeros((len(a), b.shape[1]))
+            for m in range(len(inner)):
+                at = np.ix_(np.flatnonzero(has_a[:, m]), np.flatnonzero(has_b[m]))
+                total[at] += np.outer(a[at[0].ravel(), m], b[m, at[1].ravel()])
+        rows, columns = np.nonzero(has_a @ has_b)
+        null = (null_a @ has_b + has_a @ null_b)[rows, columns] > 0
+        first = pa.array(np.zeros(len(rows), np.int64))
+        return pa.table({**{key: left[key].take(first) for key in keys}, "i": i.dictionary.take(pa.array(rows)),
+                         "k": k.dictionary.take(pa.array(columns)), "_p": pa.array(total[rows, columns], mask=null)})
+    return run
+
+
+def matmul(a: DataFrame, b: DataFrame, keys: Sequence[str], size: int = 512) -> DataFrame:
     """C(i, k) = sum_j A(i, j) B(j, k); null if any present term holds a null.
 
     Only (i, k) with at least one term whose two factors are both present appear.
 
-    The join emits one row per term, far more than either input holds, so the left side is
-    hash-partitioned on the join key first: the terms are then spread over all shuffle
-    partitions even when the right side is broadcast, and a sort-merge join reuses the
-    partitioning instead of shuffling again.
+    There are far more terms than cells, so terms are never shuffled: both matrices are cut into
+    blocks of about ``size`` rows and columns, each pair of blocks that meet is multiplied within
+    a task, and only the blocks' sums are added up.
     """
-    parts = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = (a.select(*keys, "i", F.col("j").alias("_m"), F.col("value").alias("_a"))
-            .repartition(parts, *keys, "_m"))
-    right = b.select(*keys, F.col("i").alias("_m"), F.col("j").alias("k"), F.col("value").alias("_b"))
-    prod = left.join(right, on=[*keys, "_m"]).select(*keys, "i", "k", (F.col("_a") * F.col("_b")).alias("_p"))
-    return prod.groupBy(*keys, "i", "k").agg(
+    spark = a.sparkSession
+    ship_package(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    inner = F.col("_m").isNotNull()
+    named = [F.col(key).alias(key) for key in keys]  # new columns, as both sides may come from one table
+    left = a.select(*named, "i", F.col("j").cast("bigint").alias("_m"), F.col("value").alias("_a")).where(inner)
+    right = b.select(*keys, F.col("i").cast("bigint").alias("_m"), F.col("j").alias("k"), F.col("value").alias("_b")).where(inner)
+
+    def blocks(column: str):
+        return F.ceil(F.approx_count_distinct(column) / size).cast("int")
+
+    def block(column: str, count: str):
+        return F.pmod(F.xxhash64(column), F.greatest(count, F.lit(1))).cast("int")
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0), F.greatest(count, F.lit(1)) - 1))
+
+    shapes = (left.groupBy(*keys).agg(blocks("i").alias("_ni"), blocks("_m").alias("_nm"))
+              .join(right.groupBy(*keys).agg(blocks("k").alias("_nk")), list(keys)))
+    left = left.join(shapes, list(keys)).select(*keys, "i", "_m", "_a", block("i", "_ni").alias("_bi"),
+                                                block("_m", "_nm").alias("_bm"), every("_nk").alias("_bk"))
+    right = right.join(shapes, list(keys)).select(*keys, "_m", "k", "_b", every("_ni").alias("_bi"),
+                                                  block("_m", "_nm").alias("_bm"), block("k", "_nk").alias("_bk"))
+    by = [*keys, "_bi", "_bm", "_bk"]
+    schema = T.StructType([*left.select(*keys, "i").schema, right.schema["k"], T.StructField("_p", T.DoubleType())])
+    # The number of tasks is set, as the work of a task is far greater than its bytes suggest.
+    sums = (left.repartition(parts, *by).groupBy(*by).cogroup(right.repartition(parts, *by).groupBy(*by))
+            .applyInArrow(_block_product(keys), schema))
+    return sums.groupBy(*keys, "i", "k").agg(
         F.when(F.count_if(F.col("_p").isNull()) > 0, F.lit(None).cast("double")).otherwise(F.sum("_p")).alias("value"))
 
 

@@ -164,6 +164,25 @@ def test_matmul_matches_brute_force_over_pairs(spark):
     assert not any(key[0] == 3 for key in got)
 
 
+@pytest.mark.parametrize("size", [2, 512])
+def test_matmul_in_blocks(spark, size):
+    """Cells may repeat, be null, infinite or absent, whatever blocks they fall in."""
+    rng = np.random.default_rng(5)
+    a_cells, b_cells = ([(p, i, j, float(rng.integers(1, 6))) for p in (1, 2) for i in range(1, 8) for j in range(1, 8)
+                         if rng.random() < 0.5] for _ in range(2))
+    a_cells += [a_cells[0], (2, 3, 9, float("inf")), (2, 4, 9, None)]
+    b_cells += [b_cells[0], (2, 9, 1, 2.0), (2, 9, 2, None)]
+    schema = "pair_id long, i long, j long, value double"
+    terms = {}
+    for pair, i, m, x in a_cells:
+        for other, n, k, y in b_cells:
+            if (pair, m) == (other, n):
+                terms.setdefault((pair, i, k), []).append(None if x is None or y is None else x * y)
+    want = {key: None if None in found else sum(found) for key, found in terms.items()}
+    product = matmul(spark.createDataFrame(a_cells, schema), spark.createDataFrame(b_cells, schema), ["pair_id"], size)
+    assert {(r.pair_id, r.i, r.k): r.value for r in product.collect()} == want
+
+
 def test_array_slices_and_margins(spark):
     cells = [(1, i, j, k, float(1 + (i - 1) + 3 * (j - 1) + 9 * (k - 1)))
              for i in range(1, 4) for j in range(1, 4) for k in range(1, 3)]
