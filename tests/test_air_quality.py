@@ -45,6 +45,11 @@ def test_month_series_can_be_written(spark, odd, tmp_path):
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
+def test_cleaning_tasks_stay_small():
+    assert rd.cleaning_tasks(0) == 0 and rd.cleaning_tasks(1) == 1
+    assert 10**9 / rd.cleaning_tasks(10**9) <= rd.READINGS_PER_TASK
+
+
 def test_clean_rules_on_hand_rows(spark):
     rows = [
         # (sensor, location, country, name, units, value, from)
