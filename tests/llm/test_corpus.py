@@ -9,13 +9,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from aerolith.llm import language_model, pseudonyms
+from aerolith.llm import language_model, pseudonyms, similarity_join
 from aerolith.llm.decontamination import find_benchmark_words
 from aerolith.llm.exact_dedup import exact_dedup
 from aerolith.llm.line_dedup import remove_repeated_units
 from aerolith.llm.packing import default_tokenizer, in_batches, pack_documents, write_batches
 from aerolith.llm.secrets import find_credentials
-from aerolith.llm import similarity_join
 from aerolith.llm.similarity_join import connected_components, similar_groups
 from aerolith.llm.substring_dedup import remove_repeated_strings
 from aerolith.llm.toxicity import score_toxicity
@@ -95,6 +94,18 @@ def test_groups_are_found_without_gathering_rows(docs, monkeypatch, capsys):
     assert "SortMergeJoin" in plans and "Broadcast" not in plans
 
 
+def test_remaining_text_is_returned_for_every_document(docs):
+    rows = remove_repeated_strings(docs).collect()
+    assert len(rows) == len(TEXTS) and any(r.removed for r in rows) and not all(r.removed for r in rows)
+    for r in rows:
+        kept, at = b"", 0
+        whole = (TEXTS[r.doc_id] or "").encode()
+        for s in r.removed:
+            kept, at = kept + whole[at:s.start], s.end
+        assert bytes(r.text) == kept + whole[at:] and r.n_bytes == len(whole)
+        assert r.text_sha256 == hashlib.sha256(r.text).hexdigest()
+
+
 @pytest.mark.parametrize("part_rows", [20_000, 2])
 def test_long_strings(docs, empty, part_rows):
     raw, seen = [(t or "").encode() for t in TEXTS], Counter()
