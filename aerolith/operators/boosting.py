@@ -1,13 +1,16 @@
 """Gradient-boosted trees for any number of classes, trained jointly under one softmax loss.
 
-Each round grows one tree per class. Spark sums the loss's first and second derivatives by class,
-tree node, feature and bin in one job per tree level; the driver sees only these sums, whose number
-depends on classes, depth and bins, never on rows, and picks the best splits from them.
+Each round grows one tree per class. Cells that share all bins are summed beforehand, so a few
+features seldom leave more of them than one task can hold. Then each task grows the whole tree of
+one class, in one job per round. With more cells, Spark sums the loss's first and second derivatives
+by class, tree node, feature and bin in one job per tree level, and the best splits are picked from
+these sums. The driver sees only trees or sums, whose size depends on classes, depth and bins, never on rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -41,9 +44,9 @@ class Trees(NamedTuple):
         shape = classes, 2 ** (depth + 1) - 1
         return cls(np.full(shape, -1), np.zeros(shape, np.int64), *(np.zeros(shape) for _ in range(3)))
 
-    def node_of(self, bins: np.ndarray, k: int) -> np.ndarray:
-        """The node of class ``k``'s tree at which each row of bins ends."""
-        at, rows = np.zeros(len(bins), np.int64), np.arange(len(bins))
+    def node_of(self, bins: np.ndarray, k: int, at: np.ndarray | None = None) -> np.ndarray:
+        """The node of class ``k``'s tree at which each row of bins ends, going on from the nodes ``at`` if given."""
+        at, rows = np.zeros(len(bins), np.int64) if at is None else at, np.arange(len(bins))
         while True:
             feature = self.feature[k, at]
             inner = feature >= 0
@@ -72,8 +75,14 @@ class BoostedModel(NamedTuple):
         return sum(t.scores(distinct) for t in self.rounds).argmax(axis=1)[place.reshape(-1)]
 
 
-def _blocks(features: int, classes: int):
-    """Turn a partition of binned cells into one row: distinct bins, their weight by class, the classes' scores so far."""
+_BLOCK_SCHEMA = "class int, bins binary, counts binary, scores binary"
+
+
+def _blocks(features: int, classes: int, copies: int):
+    """Turn a partition of binned cells into a block: distinct bins, their weight by class, the classes' scores so far.
+
+    There are ``copies`` rows with the same block, numbered in ``class``.
+    """
     def run(batches):
         cells = pa.Table.from_batches(batches) if (batches := [b for b in batches if b.num_rows]) else None
         if cells:
@@ -81,61 +90,109 @@ def _blocks(features: int, classes: int):
             bins, place = np.unique(np.stack(bins, axis=1), axis=0, return_inverse=True)
             counts = np.zeros((len(bins), classes))
             np.add.at(counts, (place.reshape(-1), labels), weights)
-            yield _as_row((bins, counts, np.zeros_like(counts)))
+            for k in range(copies):
+                yield _as_row(k, (bins, counts, np.zeros_like(counts)))
     return run
 
 
-def _as_row(arrays: Sequence[np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays],
-                                      ["bins", "counts", "scores"])
+def _as_row(k: int, arrays: Sequence[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), *(pa.array([a.tobytes()], pa.binary()) for a in arrays)],
+                                      ["class", "bins", "counts", "scores"])
 
 
 def _read_rows(batches, features: int, classes: int):
     for batch in batches:
         for row in batch.to_pylist():
-            yield (np.frombuffer(row["bins"], np.int32).reshape(-1, features),
+            yield (row["class"], np.frombuffer(row["bins"], np.int32).reshape(-1, features),
                    *(np.frombuffer(row[c]).reshape(-1, classes) for c in ("counts", "scores")))
 
 
 def _add_scores(trees: Trees, features: int):
     def run(batches):
-        for bins, counts, scores in _read_rows(batches, features, len(trees.value)):
-            yield _as_row((bins, counts, scores + trees.scores(bins)))
+        for k, bins, counts, scores in _read_rows(batches, features, len(trees.value)):
+            yield _as_row(k, (bins, counts, scores + trees.scores(bins)))
     return run
 
 
-def _level_sums(trees: Trees, level: int, sizes: np.ndarray):
-    """Sums of the derivatives by slot: class, node of this level, then the bins of all features in a row."""
-    first, nodes, width = 2**level - 1, 2**level, int(sizes.sum())
-    offsets = np.cumsum(sizes) - sizes
+def _derivatives(counts: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The loss's first and second derivatives by the score of each class (rows x classes)."""
+    weights = counts.sum(axis=1, keepdims=True)
+    p = np.exp(scores - scores.max(axis=1, keepdims=True))
+    p /= p.sum(axis=1, keepdims=True)
+    return weights * p - counts, weights * 2 * p * (1 - p)
+
 
+def _node_sums(at: np.ndarray, bins: np.ndarray, derivatives: Sequence[np.ndarray], nodes: int, sizes: np.ndarray) -> np.ndarray:
+    """Each derivative summed by slot: node of a level, then the bins of all features in a row.
+
+    Rows whose node ``at`` is negative ended in a leaf further up and take no part.
+    """
+    here, width = at >= 0, int(sizes.sum())
+    slots = ((at[here] * width)[:, None] + (np.cumsum(sizes) - sizes) + bins[here]).ravel()
+    return np.stack([np.bincount(slots, np.repeat(d[here], len(sizes)), nodes * width) for d in derivatives])
+
+
+def _level_sums(trees: Trees, level: int, sizes: np.ndarray):
+    """The sums of a whole level, the slots of all classes in a row."""
     def run(batches):
-        classes = len(trees.value)
-        slope, curve = np.zeros((2, classes * nodes * width))
-        for bins, counts, scores in _read_rows(batches, len(sizes), classes):
-            weights = counts.sum(axis=1)
-            p = np.exp(scores - scores.max(axis=1, keepdims=True))
-            p /= p.sum(axis=1, keepdims=True)
+        classes, nodes = len(trees.value), 2**level
+        total = np.zeros((2, classes, nodes * int(sizes.sum())))
+        for _, bins, counts, scores in _read_rows(batches, len(sizes), classes):
+            g, h = _derivatives(counts, scores)
             for k in range(classes):
-                at = trees.node_of(bins, k) - first
-                here = at >= 0  # rows that ended in a leaf further up take no part
-                slots = ((k * nodes + at[here]) * width)[:, None] + offsets + bins[here]
-                g = (weights * p[:, k] - counts[:, k])[here]
-                h = (weights * 2 * p[:, k] * (1 - p[:, k]))[here]
-                slope += np.bincount(slots.ravel(), np.repeat(g, len(sizes)), len(slope))
-                curve += np.bincount(slots.ravel(), np.repeat(h, len(sizes)), len(curve))
+                total[:, k] += _node_sums(trees.node_of(bins, k) - nodes + 1, bins, (g[:, k], h[:, k]), nodes, sizes)
+        slope, curve = total.reshape(2, -1)
         used = np.flatnonzero(curve)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(slope[used]), pa.array(curve[used])],
                                          ["slot", "slope", "curve"])
     return run
 
 
-def _split(trees: Trees, level: int, sizes: np.ndarray, sums: pa.Table, rate: float, ridge: float, least_cover: float) -> bool:
+def _grow_trees(classes: int, depth: int, sizes: np.ndarray, split: Callable):
+    """Grow the whole tree of the class that a row names, on the block in that row."""
+    def run(batches):
+        for k, bins, counts, scores in _read_rows(batches, len(sizes), classes):
+            tree, at = Trees.empty(1, depth), np.zeros(len(bins), np.int64)
+            own = [d[:, k] for d in _derivatives(counts, scores)]
+            for level in range(depth):
+                if not split(tree, level, sizes, _node_sums(at - 2**level + 1, bins, own, 2**level, sizes)):
+                    break
+                at = tree.node_of(bins, 0, at)
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), *(pa.array([x[0].tolist()]) for x in tree)],
+                                             ["class", *Trees._fields])
+    return run
+
+
+_TREE_SCHEMA = ("class int, feature array<long>, cut array<long>, value array<double>, gain array<double>, "
+                "cover array<double>")
+
+
+def _round_by_class(held: DataFrame, classes: int, depth: int, sizes: np.ndarray, split: Callable) -> Trees:
+    """One round's trees, each grown in a task of its own."""
+    grown = held.mapInArrow(_grow_trees(classes, depth, sizes, split), _TREE_SCHEMA).toArrow().sort_by("class")
+    if not grown.num_rows:
+        return Trees.empty(classes, depth)
+    return Trees(*(np.array(grown[name].to_pylist()) for name in Trees._fields))
+
+
+def _round_by_level(held: DataFrame, classes: int, depth: int, sizes: np.ndarray, split: Callable) -> Trees:
+    """One round's trees, grown together level by level from sums over all blocks."""
+    trees = Trees.empty(classes, depth)
+    for level in range(depth):
+        sums = (held.mapInArrow(_level_sums(trees, level, sizes), "slot long, slope double, curve double")
+                .groupBy("slot").agg(F.sum("slope").alias("slope"), F.sum("curve").alias("curve")).toArrow())
+        total = np.zeros((2, classes * 2**level * int(sizes.sum())))
+        total[:, sums["slot"].to_numpy()] = sums["slope"].to_numpy(), sums["curve"].to_numpy()
+        if not split(trees, level, sizes, total):
+            break
+    return trees
+
+
+def _split(trees: Trees, level: int, sizes: np.ndarray, total: np.ndarray, rate: float, ridge: float,
+           least_cover: float) -> bool:
     """Split this level's nodes where that lowers the loss most; returns whether any was split."""
-    classes, nodes, width = len(trees.value), 2**level, int(sizes.sum())
-    total = np.zeros((2, classes * nodes * width))
-    total[:, sums["slot"].to_numpy()] = sums["slope"].to_numpy(), sums["curve"].to_numpy()
-    total = total.reshape(2, classes * nodes, width)
+    classes, nodes = len(trees.value), 2**level
+    total = total.reshape(2, classes * nodes, int(sizes.sum()))
     whole = total[:, :, :sizes[0]].sum(axis=2)  # every row has one bin of the first feature
 
     def worth(g, h):
@@ -186,24 +243,25 @@ def train_boosted(cells: DataFrame, features: Sequence[str], label: str, classes
     cells = materialize(cells, spark, "boosting-cells")
     model = BoostedModel(tuple(features), bin_edges(cells, features, most_bins), [])
     cells = materialize(bin_cells(cells, features, model.edges, label, weight), spark, "boosting-bins")
-    parts = max(1, -(-cells.count() // cells_per_partition))
+    parts = max(1, -(-cells.select(*cells.columns[:-2]).distinct().count() // cells_per_partition))
     sizes = np.array([len(e) + 1 for e in model.edges])
-    schema = "bins binary, counts binary, scores binary"
+    grow = _round_by_class if parts == 1 else _round_by_level
+    split = partial(_split, rate=rate, ridge=ridge, least_cover=least_cover)
+
+    def spread(blocks: DataFrame) -> DataFrame:
+        """One block, or one class, in each task."""
+        return blocks.repartitionByRange(classes, "class") if parts == 1 else blocks.repartition(parts)
+
     held = (cells.repartition(parts, *cells.columns[:-2]).sortWithinPartitions(*cells.columns)
-            .mapInArrow(_blocks(len(features), classes), schema).persist(StorageLevel.MEMORY_AND_DISK))
+            .mapInArrow(_blocks(len(features), classes, classes if parts == 1 else 1), _BLOCK_SCHEMA))
+    held = (spread(held) if parts == 1 else held).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [held]
     for done in range(1, rounds + 1):
-        trees = Trees.empty(classes, depth)
-        for level in range(depth):
-            sums = held.mapInArrow(_level_sums(trees, level, sizes), "slot long, slope double, curve double")
-            if parts > 1:
-                sums = sums.groupBy("slot").agg(F.sum("slope").alias("slope"), F.sum("curve").alias("curve"))
-            if not _split(trees, level, sizes, sums.toArrow(), rate, ridge, least_cover):
-                break
+        trees = grow(held, classes, depth, sizes, split)
         model.rounds.append(trees)
-        held = held.mapInArrow(_add_scores(trees, len(sizes)), schema)
+        held = held.mapInArrow(_add_scores(trees, len(sizes)), _BLOCK_SCHEMA)
         if done % _ROUNDS_PER_CHECKPOINT == 0 and done < rounds:
-            held = materialize(held, spark, "boosting-scores").repartition(parts)
+            held = spread(materialize(held, spark, "boosting-scores"))
             while cached:
                 cached.pop().unpersist()
         cached.append(held.persist(StorageLevel.MEMORY_AND_DISK))

@@ -71,6 +71,18 @@ def test_one_boosting_round_matches_a_search_over_all_cuts(spark):
             assert model.rounds[0].value[k, node] == pytest.approx(-0.1 * g / (h + 1))
 
 
+def test_boosting_runs_one_job_per_round_and_agrees_with_sums_by_level(spark):
+    """Trees grown whole in one task are those grown together from sums over many tasks."""
+    cells, feats = weighted_cells(_planted(spark, seed=4), ["loc", "month", "year"], "label"), ["loc", "month", "year"]
+    spark.sparkContext.setJobGroup("boosting", "boosting")
+    whole = train_boosted(cells, feats, "label", 3, rounds=9, depth=6)
+    spark.sparkContext.setJobGroup("other", "other")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")) < 9 * 6
+    parts = train_boosted(cells, feats, "label", 3, rounds=2, depth=6, cells_per_partition=100)
+    for a, b in zip(whole.rounds, parts.rounds):
+        assert (a.feature == b.feature).all() and (a.cut == b.cut).all() and np.allclose(a.value, b.value)
+
+
 def test_boosting_without_rows_or_signal(spark):
     cells = spark.createDataFrame([(1, 2, 5.0)], "x long, label int, weight double")
     for some, expected in ((cells, 2), (cells.where("false"), 0)):
