@@ -17,7 +17,7 @@ from aerolith.operators.classify import (accuracy, confusion_matrix, predict_cla
 from aerolith.operators.prepare import level_codes
 from aerolith.operators.sampling import take_first_by_hash
 from aerolith.plans.readings import clean_with_row_ids, input_version
-from aerolith.session import scratch_path
+from aerolith.session import materialize, scratch_path
 
 SEED = 42
 FOREST_FEATURES = ["location_enc", "month_enc", "Year"]
@@ -34,6 +34,7 @@ def labelled_rows(spark: SparkSession, tables: str) -> DataFrame:
     clean = clean_with_row_ids(spark, tables)
     rows = clean.where((F.col("Pollutant") == "PM25") & (F.col("AQI_Category") != "Other")).select(
         "RowID", "location_name", "Month", "Year", "AQI_Category")
+    rows = materialize(rows, spark, "aqi_rows")  # read several times below; numbering all readings is the costly part
     codes = level_codes(rows, ["location_name", "Month"], base=1)
     loc = codes.where(F.col("column") == "location_name").select(
         F.col("value").alias("location_name"), F.col("code").alias("location_enc"))
