@@ -17,7 +17,7 @@ from aerolith.operators.classify import (accuracy, confusion_matrix, predict_cla
 from aerolith.operators.prepare import level_codes
 from aerolith.operators.sampling import take_first_by_hash
 from aerolith.plans.readings import clean_with_row_ids, input_version
-from aerolith.session import materialize, scratch_path
+from aerolith.session import materialize
 
 SEED = 42
 FOREST_FEATURES = ["location_enc", "month_enc", "Year"]
@@ -47,20 +47,12 @@ def labelled_rows(spark: SparkSession, tables: str) -> DataFrame:
     return take_first_by_hash(coded, (n * 4) // 5, SEED, key=["RowID"], flag="train")
 
 
-def _split(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    rows = labelled_rows(spark, tables)
-    path = scratch_path(spark, "aqi_split")
-    rows.write.mode("error").parquet(path)
-    rows = spark.read.parquet(path)
-    return rows.where("train"), rows.where("NOT train")
-
-
 def _band(code) -> F.Column:
     return F.element_at(F.array(*[F.lit(b) for b in AQI_BANDS]), code + 1)
 
 
-# Fitted models by the version of the raw readings and their kind: several jobs read the same models,
-# and each was saved when it was trained. New readings lead to a new model.
+# Fitted models and the split they share, by the version of the raw readings and their kind: several jobs
+# read the same ones, and each was saved when it was made. New readings lead to a new model.
 _FITTED: dict[tuple, tuple] = {}
 
 
@@ -71,6 +63,12 @@ def _memo(spark: SparkSession, tables: str, kind: str, fit):
     return _FITTED[key]
 
 
+def split_rows(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """The training and the held-out rows, written once for both models."""
+    rows = _memo(spark, tables, "split", lambda: materialize(labelled_rows(spark, tables), spark, "aqi_split"))
+    return rows.where("train"), rows.where("NOT train")
+
+
 def fitted_forest(spark: SparkSession, tables: str):
     return _memo(spark, tables, "forest", lambda: _fit_forest(spark, tables))
 
@@ -80,12 +78,12 @@ def fitted_boosted(spark: SparkSession, tables: str):
 
 
 def _fit_forest(spark: SparkSession, tables: str):
-    train, test = _split(spark, tables)
+    train, test = split_rows(spark, tables)
     return train_forest(weighted_cells(train, FOREST_FEATURES, "label"), FOREST_FEATURES, "label", seed=SEED), test
 
 
 def _fit_boosted(spark: SparkSession, tables: str):
-    train, test = _split(spark, tables)
+    train, test = split_rows(spark, tables)
     cells = weighted_cells(train, FOREST_FEATURES, "label")
     return train_boosted(cells, FOREST_FEATURES, "label", len(AQI_BANDS)), test
 

@@ -9,6 +9,7 @@ import pytest
 from aerolith.operators.classify import split_importance
 from aerolith.operators.stats import box_stats
 from aerolith.plans import air_quality, games, readings
+from aerolith.plans.classify import split_rows
 from aerolith.session import scratch_path
 
 GAMES = ("Name string, Platform string, Year double, Genre string, Publisher string, NA_Sales double, EU_Sales double, "
@@ -42,6 +43,12 @@ def reading_folder(spark):
     return folder
 
 
+def test_band_models_share_one_written_split(spark, reading_folder):
+    (train, held_out), again = split_rows(spark, reading_folder), split_rows(spark, reading_folder)
+    assert train.inputFiles() == again[0].inputFiles()
+    assert (train.count(), held_out.count()) == (1600, 400)
+
+
 def test_fill_values(spark, game_folder):
     got = {r["column"]: (r.method, r.num_value, r.text_value, r.n_missing)
            for r in games.game_fill_values(spark, game_folder).collect()}
