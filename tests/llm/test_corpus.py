@@ -106,6 +106,12 @@ def test_remaining_text_is_returned_for_every_document(docs):
         assert r.text_sha256 == hashlib.sha256(r.text).hexdigest()
 
 
+def test_repeated_strings_meet_their_texts_by_shuffling(docs):
+    """Spans grow with the texts, so they are never gathered on the driver."""
+    plan = remove_repeated_strings(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("part_rows", [20_000, 2])
 def test_long_strings(docs, empty, part_rows):
     raw, seen = [(t or "").encode() for t in TEXTS], Counter()
