@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 
 def bin_edges(cells: DataFrame, features: Sequence[str], most_bins: int) -> list[np.ndarray]:
-    """Quantiles of each feature's distinct values: every value has its own bin while there are enough."""
+    """Quantiles of each feature's distinct values: every value has its own bin while there are enough.
+
+    The cells are read once for all features.
+    """
     shares = [i / most_bins for i in range(1, most_bins + 1)]
-    edges = []
-    for name in features:
-        value = F.col(name).cast("double")
-        found = (cells.select(value.alias("v")).where("v IS NOT NULL AND NOT isnan(v)").distinct()
-                 .agg(F.percentile_approx("v", shares, 100 * most_bins)).first()[0])
-        edges.append(np.unique(np.array(found or [], np.float64)))
-    return edges
+    values = F.explode(F.array(*(F.struct(F.lit(i).alias("i"), F.col(f).cast("double").alias("v"))
+                                 for i, f in enumerate(features))))
+    found = (cells.select(values.alias("x")).select("x.*").where("v IS NOT NULL AND NOT isnan(v)").distinct()
+             .groupBy("i").agg(F.percentile_approx("v", shares, 100 * most_bins).alias("edges")).collect())
+    known = {row["i"]: row["edges"] for row in found}
+    return [np.unique(np.array(known.get(i, []), np.float64)) for i in range(len(features))]
 
 
 def bins_of(edges: Sequence[np.ndarray], columns: Sequence[np.ndarray]) -> np.ndarray:

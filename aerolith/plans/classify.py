@@ -43,7 +43,7 @@ def labelled_rows(spark: SparkSession, tables: str) -> DataFrame:
     bands = F.array(*[F.lit(b) for b in AQI_BANDS])
     coded = (rows.join(loc, "location_name").join(F.broadcast(mon), "Month")
              .withColumn("label", (F.array_position(bands, F.col("AQI_Category")) - 1).cast("int")))
-    n = coded.count()
+    n = rows.dropna(subset=["location_name", "Month"]).count()  # every place and month has a code
     return take_first_by_hash(coded, (n * 4) // 5, SEED, key=["RowID"], flag="train")
 
 
@@ -129,7 +129,7 @@ def forest_importance(spark: SparkSession, tables: str) -> DataFrame:
     model, _ = fitted_forest(spark, tables)
     nodes = spark.read.parquet(model.path)
     imp = split_importance(nodes, FOREST_FEATURES, regression_trees=False)
-    names = spark.createDataFrame([(f,) for f in FOREST_FEATURES], "feature string")
+    names = spark.range(1).select(F.explode(F.array(*[F.lit(f) for f in FOREST_FEATURES])).alias("feature"))
     out = names.join(imp, "feature", "left").select(
         F.element_at(F.create_map(*[x for k, v in FEATURE_LABELS.items() for x in (F.lit(k), F.lit(v))]),
                      F.col("feature")).alias("feature"),

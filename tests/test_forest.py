@@ -44,3 +44,14 @@ def test_forest_with_thousands_of_levels(spark):
     share = {r.feature: r.gain_total for r in
              split_importance(spark.read.parquet(model.path), ["place", "month"], regression_trees=False).collect()}
     assert share["place"] > 5 * share.get("month", 0.0)
+
+
+def test_bin_edges_of_more_features_take_no_more_jobs(spark):
+    cells = spark.range(900).selectExpr("id % 70 AS a", "CAST(NULL AS int) AS b", "IF(id % 2 = 0, id / 3, NULL) AS c")
+    jobs, context = [], spark.sparkContext
+    for features in (["a"], ["a", "b", "c"]):
+        context.setJobGroup(f"edges-{len(features)}", "")
+        edges = bin_edges(cells, features, 500)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"edges-{len(features)}")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert [len(e) for e in edges] == [70, 0, 450] and jobs[0] == jobs[1] > 0
